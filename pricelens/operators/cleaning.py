@@ -110,6 +110,7 @@ def stage_flags(deduped: DataFrame) -> DataFrame:
 
 
 ITEM_ID_PATTERN = r"^v1\|[0-9]+\|[0-9]+$"
+BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*$"
 
 
 def validate_raw_listings(raw: DataFrame, condition_codes: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def validate_raw_listings(raw: DataFrame, condition_codes: DataFrame) -> DataFra
     reason = (
         F.when(~F.coalesce(F.col("item_id").rlike(ITEM_ID_PATTERN), F.lit(False)), F.lit("bad_item_id"))
         .when(price.isNull() | F.isnan(price) | (price == 0.0), F.lit("no_price"))
-        .when(F.col("title").isNull() | (F.trim(F.col("title"), " \t\n\r\f\u000b") == ""), F.lit("no_title"))
+        .when(F.col("title").isNull() | F.col("title").rlike(BLANK_PATTERN), F.lit("no_title"))
         .when(F.col("condition_id").isNotNull() & F.col("_known_id").isNull(), F.lit("unknown_condition"))
     )
     return joined.select(*[F.col(c) for c in raw.columns], reason.isNull().alias("valid"), reason.alias("reason"))

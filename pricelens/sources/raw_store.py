@@ -72,3 +72,4 @@ def mark_committed(spark: SparkSession, store: str, labels) -> None:
         path = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{COMMITTED}/{label}")
         fs = path.getFileSystem(jsc.hadoopConfiguration())
         fs.create(path, True).close()
+
