@@ -109,8 +109,8 @@ def stage_flags(deduped: DataFrame) -> DataFrame:
     )
 
 
-ITEM_ID_PATTERN = r"^v1\|[0-9]+\|[0-9]+$"
-BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*$"
+ITEM_ID_PATTERN = r"^v1\|[0-9]+\|[0-9]+\z"
+BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*\z"
 
 
 def validate_raw_listings(raw: DataFrame, condition_codes: DataFrame) -> DataFrame:
