@@ -1,10 +1,12 @@
 """Search-page ingestion: parse landed responses, apply the stop rule, flatten.
 
-The stop rule is decided on a page *outline* (ids, page number, status, item
-count and page size, a few dozen bytes per page) with windows per
-(snapshot, keyword). Its result is a per-group table of the last page taken
-plus the list of repeat landings to ignore; both are small and are applied to
-the landed bodies as filters, so the bodies themselves are never shuffled.
+Each landed body is parsed exactly once, in a narrow pass that writes a
+columnar staging table (``stage``): one row per item with its page's status,
+item count and limit. The stop rule is then decided on the page *outline*
+(a few dozen bytes per page) with windows per (snapshot, keyword); its result
+is a per-group table of the last page taken plus the list of repeat landings
+to ignore. Both are small and are applied to the staged rows as filters, so
+the page bodies are never shuffled by key.
 
 Page rules, per (snapshot, keyword), pages in order from 0:
 
@@ -33,21 +35,62 @@ GROUP = ("snapshot", "keyword")
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def page_outline(pages: DataFrame) -> DataFrame:
-    """Per landed page: ids, status ('ok', 'failed', 'empty'), items and limit."""
-    j = F.from_json(F.col("body"), schemas.SEARCH_BODY_OUTLINE)
-    parsed = pages.select("page_id", "snapshot", "keyword", "page", j.alias("_j"))
-    items = F.col("_j.itemSummaries")
+def spread(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread pages over at least ``min_partitions`` tasks (default: the cores).
+
+    A landing of many files already scans in parallel and is left alone; only
+    a scan that yields fewer partitions than the cluster has cores (one large
+    row group, say) is redistributed round-robin before the JSON parse.
+    """
+    want = min_partitions or pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(want) if pages.rdd.getNumPartitions() < want else pages
+
+
+def _page_fields(j: Column) -> list[Column]:
+    items = j.itemSummaries
     status = F.when(items.isNull(), F.lit("failed")).when(F.size(items) == 0, F.lit("empty")).otherwise(F.lit("ok"))
-    return parsed.select(
+    return [
+        status.alias("status"),
+        F.coalesce(F.size(items), F.lit(0)).alias("n_items"),
+        F.coalesce(j.limit, F.lit(DEFAULT_LIMIT)).alias("limit"),
+    ]
+
+
+PAGE_COLUMNS = ("page_id", "snapshot", "keyword", "page", "status", "n_items", "limit")
+
+
+def stage(pages: DataFrame, materialize_to_work_dir: bool = True) -> DataFrame:
+    """Parse every landed body once into a columnar staging table.
+
+    One row per item (``position`` 0-based) and one row with a null position
+    for a page without items; every row carries its page's status, item count
+    and limit, the normalised raw fields and a ``malformed`` flag for an
+    unusable price. The stop rule, flattening, normalising and the run log
+    all read this table, so no body is parsed twice.
+    """
+    j = F.from_json(F.col("body"), schemas.SEARCH_BODY)
+    parsed = spread(pages).select("page_id", "snapshot", "keyword", "page", "fetched_at", j.alias("_j"))
+    exploded = parsed.select(
         "page_id",
         "snapshot",
         "keyword",
         "page",
-        status.alias("status"),
-        F.coalesce(F.size(items), F.lit(0)).alias("n_items"),
-        F.coalesce(F.col("_j.limit"), F.lit(DEFAULT_LIMIT)).alias("limit"),
-    )
+        "fetched_at",
+        *_page_fields(F.col("_j")),
+        F.posexplode_outer(F.col("_j.itemSummaries")).alias("position", "it"),
+    ).withColumn("position", F.col("position").cast("int"))
+    staged = _normalized(exploded)
+    if materialize_to_work_dir:
+        from pricelens.session import materialize
+
+        staged = materialize(staged, "page-staging")
+    return staged
+
+
+def staged_outline(staged: DataFrame) -> DataFrame:
+    """One row per landed page, from the staging table."""
+    first = F.col("position").isNull() | (F.col("position") == 0)
+    return staged.where(first).select(*PAGE_COLUMNS)
 
 
 def page_decisions(outline: DataFrame) -> DataFrame:
@@ -109,49 +152,37 @@ def stop_table(decisions: DataFrame) -> DataFrame:
     )
 
 
-def taken_pages(pages: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The landed pages the stop rule takes, bodies included.
+def taken_rows(staged: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Staged item rows of the pages the stop rule takes.
 
     Filters by the small per-group stop table and anti-joins the repeat
-    landings; both sides are broadcast after their sizes are checked.
+    landings; both are broadcast only after their sizes are checked.
     """
     stops = broadcast_if_small(stop_table(decisions).where(F.col("last_page") >= 0).select(*GROUP, "last_page"))
     repeats = broadcast_if_small(decisions.where(~F.col("first_landing")).select("page_id"))
-    within = pages.join(stops, list(GROUP)).where((F.col("page") >= 0) & (F.col("page") <= F.col("last_page")))
+    items = staged.where(F.col("position").isNotNull())
+    within = items.join(stops, list(GROUP)).where((F.col("page") >= 0) & (F.col("page") <= F.col("last_page")))
     return within.join(repeats, "page_id", "left_anti").drop("last_page")
 
 
-def page_items(pages: DataFrame) -> DataFrame:
-    """One row per element of ``itemSummaries``, with its 0-based position."""
-    j = F.from_json(F.col("body"), schemas.SEARCH_BODY)
-    parsed = pages.select("page_id", "snapshot", "keyword", "page", "fetched_at", j.alias("_j"))
-    return parsed.select(
-        "page_id",
-        "snapshot",
-        "keyword",
-        "page",
-        "fetched_at",
-        F.posexplode(F.col("_j.itemSummaries")).alias("position", "it"),
-    ).withColumn("position", F.col("position").cast("int"))
-
-
-def flatten(pages: DataFrame) -> DataFrame:
-    """Items of the pages taken by the stop rule (repeats across pages stay)."""
-    decisions = page_decisions(page_outline(pages))
-    return page_items(taken_pages(pages, decisions))
+def decisions_of(staged: DataFrame) -> DataFrame:
+    return page_decisions(staged_outline(staged))
 
 
 def _amount(value: Column) -> Column:
     return F.when(value.rlike(PLAIN_DECIMAL), value.try_cast("double"))
 
 
-def normalize(items: DataFrame) -> DataFrame:
-    """Flatten each item into the raw listing fields.
+RAW_FIELDS = tuple(c for c in schemas.RAW_COLUMNS if c != "snapshot")
+
+
+def _normalized(exploded: DataFrame) -> DataFrame:
+    """Raw listing fields of each exploded item, plus the ``malformed`` flag.
 
     price is ``price.value`` when a ``price`` object is present (0.0 when it
-    has no value), otherwise ``currentBidPrice.value``; a chosen amount that is
-    not a plain decimal drops the item. currency is ``price.currency`` when
-    present, else 'USD' (so bid-only items are labelled USD).
+    has no value), otherwise ``currentBidPrice.value``; an amount that is not
+    a plain decimal marks the item malformed. currency is ``price.currency``
+    when present, else 'USD' (so bid-only items are labelled USD).
     """
     it = F.col("it")
     has_price_obj = it.price.isNotNull()
@@ -159,14 +190,11 @@ def normalize(items: DataFrame) -> DataFrame:
     price = F.when(has_price_obj, F.when(it.price.value.isNull(), F.lit(0.0)).otherwise(_amount(it.price.value))).otherwise(
         _amount(it.currentBidPrice.value)
     )
-    malformed = chosen.isNotNull() & ~chosen.rlike(PLAIN_DECIMAL)
+    malformed = F.coalesce(chosen.isNotNull() & ~chosen.rlike(PLAIN_DECIMAL), F.lit(False))
     currency = F.when(has_price_obj & it.price.currency.isNotNull(), it.price.currency).otherwise(F.lit("USD"))
-    out = items.where(~F.coalesce(malformed, F.lit(False))).select(
-        "page_id",
+    return exploded.select(
+        *PAGE_COLUMNS,
         "position",
-        "snapshot",
-        "keyword",
-        "page",
         it.itemId.alias("item_id"),
         it.title.alias("title"),
         price.alias("price"),
@@ -181,8 +209,43 @@ def normalize(items: DataFrame) -> DataFrame:
         it.itemWebUrl.alias("item_web_url"),
         it.shippingOptions.alias("shipping_options"),
         "fetched_at",
+        malformed.alias("malformed"),
     )
-    return out
+
+
+NORMALIZED_COLUMNS = (
+    "page_id",
+    "position",
+    "snapshot",
+    "keyword",
+    "page",
+    "item_id",
+    "title",
+    "price",
+    "currency",
+    "condition",
+    "condition_id",
+    "category_path",
+    "item_location",
+    "seller_username",
+    "seller_feedback_score",
+    "image_url",
+    "item_web_url",
+    "shipping_options",
+    "fetched_at",
+)
+
+
+def normalize(staged: DataFrame) -> DataFrame:
+    """Every well-formed item of every parsable page (no stop rule)."""
+    rows = staged.where(F.col("position").isNotNull() & ~F.col("malformed"))
+    return rows.select(*NORMALIZED_COLUMNS)
+
+
+def flatten(staged: DataFrame, decisions: DataFrame | None = None) -> DataFrame:
+    """Items of the pages taken by the stop rule (repeats across pages stay)."""
+    decisions = decisions_of(staged) if decisions is None else decisions
+    return taken_rows(staged, decisions)
 
 
 def priced(rows: DataFrame) -> DataFrame:
@@ -190,22 +253,18 @@ def priced(rows: DataFrame) -> DataFrame:
     return rows.where(has_price(F.col("price")))
 
 
-def ingested_rows(pages: DataFrame) -> DataFrame:
+def ingested_rows(staged: DataFrame, decisions: DataFrame | None = None) -> DataFrame:
     """Priced raw listing rows of the taken pages, with their provenance."""
-    rows = priced(normalize(flatten(pages)))
+    rows = priced(flatten(staged, decisions).where(~F.col("malformed")))
     return rows.select(*schemas.INGESTED_LISTING.fieldNames())
 
 
-def run_log(pages: DataFrame, search_terms: DataFrame) -> DataFrame:
+def run_log(staged: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Per (snapshot, keyword): pages landed and taken, items read and kept,
     the stop reason, and whether the keyword is still configured."""
-    decisions = page_decisions(page_outline(pages))
+    decisions = decisions_of(staged)
     stops = stop_table(decisions)
-    kept = (
-        priced(normalize(page_items(taken_pages(pages, decisions))))
-        .groupBy(*GROUP)
-        .agg(F.count(F.lit(1)).alias("kept"))
-    )
+    kept = ingested_rows(staged, decisions).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("kept"))
     terms = broadcast_if_small(search_terms.select("keyword", "active"))
     return (
         stops.join(kept, list(GROUP), "left")

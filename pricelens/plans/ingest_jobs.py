@@ -22,13 +22,13 @@ log = logging.getLogger("pricelens")
 
 def flattened_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per item of every page the stop rule takes."""
-    items = ingest.flatten(search_pages(spark, folder))
-    return items.select("page_id", "position", "snapshot", "keyword", "page", F.col("it.itemId").alias("item_id"))
+    items = ingest.flatten(ingest.stage(search_pages(spark, folder)))
+    return items.select("page_id", "position", "snapshot", "keyword", "page", "item_id")
 
 
 def normalized_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every item of every parsable page flattened to the raw listing fields."""
-    return ingest.normalize(ingest.page_items(search_pages(spark, folder)))
+    return ingest.normalize(ingest.stage(search_pages(spark, folder)))
 
 
 def priced_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def write_ingested(rows: DataFrame, store: str, log_path: str | None = None) ->
 def ingest_pages(pages: DataFrame, store: str) -> DataFrame:
     """Ingest landed pages into the raw store and return the stored rows."""
     spark = pages.sparkSession
-    write_ingested(ingest.ingested_rows(pages), store, f"{store}/_ingest_log")
+    write_ingested(ingest.ingested_rows(ingest.stage(pages)), store, f"{store}/_ingest_log")
     return raw_store.read_snapshots(spark, store, schema=schemas.INGESTED_LISTING)
 
 
@@ -76,7 +76,7 @@ def resume_ingest(pages: DataFrame, store: str) -> DataFrame:
     """
     spark = pages.sparkSession
     done = raw_store.committed_snapshots(spark, store)
-    rows = ingest.ingested_rows(pages)
+    rows = ingest.ingested_rows(ingest.stage(pages))
     todo = rows.where(~F.col("snapshot").isin(sorted(done))) if done else rows
     (
         todo.write.mode("overwrite")
@@ -95,7 +95,7 @@ def resume_ingest(pages: DataFrame, store: str) -> DataFrame:
 def keyword_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """Pages landed and taken, items read and kept, and the stop reason per
     snapshot and keyword, with the keyword's configured state."""
-    return ingest.run_log(search_pages(spark, folder), read_table(spark, folder, "search_terms"))
+    return ingest.run_log(ingest.stage(search_pages(spark, folder)), read_table(spark, folder, "search_terms"))
 
 
 def price_run_from_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Streaming ingestion of landed search pages.
 
 Pages arrive in any order and any batch split. The stop rule needs every page
-of a (snapshot, keyword) up to its stop point, so each micro-batch first lands
-its pages in a page store, then emits the rows of every group whose stop
+of a (snapshot, keyword) up to its stop point, so each micro-batch first
+parses its pages once into the staging layout of ``pricelens.operators.ingest``
+and lands them in a page store, then emits the rows of every group whose stop
 point is now known (a failed, empty or short page, or page 199, with all pages
 before it present) and that no earlier batch emitted. Groups that end at a
 missing page can only be decided once the input is exhausted; ``finish``
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelens import schemas
 from pricelens.operators import ingest
+from pricelens.operators.joins import broadcast_if_small
 
 FINAL_TAG = "final"
 
@@ -33,10 +35,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def landed_pages(spark: SparkSession, state: str) -> DataFrame:
+def landed_pages(spark: SparkSession, state: str) -> DataFrame | None:
+    """All staged page rows landed so far (None before the first batch)."""
     if not _exists(spark, f"{state}/landed"):
-        return spark.createDataFrame([], schemas.SEARCH_PAGE)
-    return spark.read.schema(schemas.SEARCH_PAGE).parquet(f"{state}/landed/batch=*")
+        return None
+    return spark.read.parquet(f"{state}/landed/batch=*")
 
 
 def emitted_rows(spark: SparkSession, out: str, exclude: str | None = None) -> DataFrame:
@@ -55,18 +58,19 @@ def emitted_rows(spark: SparkSession, out: str, exclude: str | None = None) -> D
 
 def emit_decided(spark: SparkSession, state: str, out: str, tag: str, final: bool = False) -> None:
     """Write the rows of newly decided groups to ``out/emit=<tag>``."""
-    pages = landed_pages(spark, state)
-    decisions = ingest.page_decisions(ingest.page_outline(pages))
+    staged = landed_pages(spark, state)
+    if staged is None:
+        return
+    decisions = ingest.decisions_of(staged)
     stops = ingest.stop_table(decisions)
     decided = stops if final else stops.where(F.col("stop") != "missing")
     done = spark.read.parquet(f"{state}/decided") if _exists(spark, f"{state}/decided") else None
     if done is not None:
         done = done.where(F.col("tag") != tag).select(*ingest.GROUP)
         decided = decided.join(done, list(ingest.GROUP), "left_anti")
-    groups = decided.select(*ingest.GROUP)
-    new_pages = pages.join(groups, list(ingest.GROUP), "left_semi")
-    rows = ingest.priced(ingest.normalize(ingest.page_items(ingest.taken_pages(new_pages, decisions))))
-    rows = rows.select(*schemas.INGESTED_LISTING.fieldNames())
+    groups = broadcast_if_small(decided.select(*ingest.GROUP))
+    new_rows = staged.join(groups, list(ingest.GROUP), "left_semi")
+    rows = ingest.ingested_rows(new_rows, decisions)
     (
         rows.write.mode("overwrite")
         .partitionBy("snapshot")
@@ -92,7 +96,7 @@ def start(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = f"b{batch_id:08d}"
-        batch.write.mode("overwrite").parquet(f"{state}/landed/batch={tag}")
+        ingest.stage(batch, materialize_to_work_dir=False).write.mode("overwrite").parquet(f"{state}/landed/batch={tag}")
         emit_decided(batch.sparkSession, state, out, tag)
 
     return (

@@ -26,7 +26,7 @@ def pages_df(spark, pages):
 
 
 def flat_ids(spark, pages):
-    out = ingest.flatten(pages_df(spark, pages)).select("keyword", "page_id", "position", "it.itemId").collect()
+    out = ingest.flatten(ingest.stage(pages_df(spark, pages))).select("keyword", "page_id", "position", "item_id").collect()
     return sorted((r[0], r[1], r[2], r[3]) for r in out)
 
 
@@ -52,7 +52,7 @@ def test_missing_page_and_repeat_landing(spark):
     ]
     got = flat_ids(spark, pages)
     assert {r[1] for r in got} == {4, 6}
-    log = {r["keyword"]: r for r in ingest.stop_table(ingest.page_decisions(ingest.page_outline(pages_df(spark, pages)))).collect()}
+    log = {r["keyword"]: r for r in ingest.stop_table(ingest.decisions_of(ingest.stage(pages_df(spark, pages)))).collect()}
     assert log["k"]["stop"] == "missing" and log["k"]["pages_taken"] == 2 and log["k"]["pages_landed"] == 3
     assert log["j"]["stop"] == "failed" and log["m"]["stop"] == "failed" and log["n"]["stop"] == "empty"
 
@@ -61,7 +61,7 @@ def test_page_199_is_the_last(spark):
     pages = [(p + 1, "k", p, body([item(p)], limit=1)) for p in range(201)]
     got = flat_ids(spark, pages)
     assert len(got) == 200
-    stops = ingest.stop_table(ingest.page_decisions(ingest.page_outline(pages_df(spark, pages)))).first()
+    stops = ingest.stop_table(ingest.decisions_of(ingest.stage(pages_df(spark, pages)))).first()
     assert stops["stop"] == "max_pages"
 
 
@@ -74,14 +74,14 @@ def test_normalize_prices_and_currency(spark):
         {"itemId": "ok", "price": {"value": "12.5"}, "seller": {"username": "u", "feedbackScore": 7}},
     ]
     df = pages_df(spark, [(1, "k", 0, body(items, limit=200))])
-    rows = {r["item_id"]: r for r in ingest.normalize(ingest.page_items(df)).collect()}
+    rows = {r["item_id"]: r for r in ingest.normalize(ingest.stage(df)).collect()}
     assert (rows["bid"]["price"], rows["bid"]["currency"]) == (80.0, "USD")
     assert rows["novalue"]["price"] == 0.0
     assert "comma" not in rows
     assert rows["nulls"]["price"] is None and rows["nulls"]["seller_username"] is None
     assert json.loads(rows["nulls"]["shipping_options"]) == [{"a": 1}]
     assert (rows["ok"]["price"], rows["ok"]["currency"], rows["ok"]["seller_feedback_score"]) == (12.5, "USD", 7)
-    kept = {r["item_id"] for r in ingest.priced(ingest.normalize(ingest.page_items(df))).collect()}
+    kept = {r["item_id"] for r in ingest.priced(ingest.normalize(ingest.stage(df))).collect()}
     assert kept == {"bid", "ok"}
 
 
@@ -107,5 +107,6 @@ def test_taken_items_equal_a_python_walk(spark, data_dir, sf):
             if len(items) < (b.get("limit") if isinstance(b.get("limit"), int) else 200):
                 break
             page += 1
-    got = ingest.flatten(spark.read.parquet(f"{data_dir}/{sf}/search_pages.parquet")).select("page_id", "position").collect()
+    staged = ingest.stage(spark.read.parquet(f"{data_dir}/{sf}/search_pages.parquet"))
+    got = ingest.flatten(staged).select("page_id", "position").collect()
     assert {(r[0], r[1]) for r in got} == expected

@@ -26,11 +26,11 @@ def test_page_stream_equals_batch_across_restarts(spark, data_dir):
     ingest_stream.finish(spark, state, out)
     cols = schemas.INGESTED_LISTING.fieldNames()
     got = rows_of(ingest_stream.emitted_rows(spark, out), cols)
-    want = rows_of(ingest.ingested_rows(pages), cols)
+    want = rows_of(ingest.ingested_rows(ingest.stage(pages)), cols)
     assert got == want
 
     counts = hourly_counts.run_to_end(spark, f"{out}/emit=*/snapshot=*", f"{work}/counts")
-    batch = ingest.ingested_rows(pages).groupBy("keyword", F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
+    batch = ingest.ingested_rows(ingest.stage(pages)).groupBy("keyword", F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("items"), F.count_distinct("page_id").alias("pages")
     )
     assert rows_of(counts, ["keyword", "window_start", "items", "pages"]) == rows_of(
