@@ -136,19 +136,25 @@ def storage_gb_of(
     tb_pattern: str = STORAGE_TB_PATTERN,
     gb_pattern: str = STORAGE_GB_PATTERN,
 ) -> Column:
-    """Storage in GB: the first terabyte figure times 1024, else the first GB figure."""
+    """Storage in GB: the first terabyte figure times 1024, else the first GB figure.
+
+    The digit group never matches empty text, so an empty extract means the
+    pattern did not match; each pattern is evaluated once per title.
+    """
     t = _col(title)
-    tb = F.try_multiply(_first_int(t, tb_pattern), F.lit(1024))
-    return F.when(t.rlike(tb_pattern), tb).otherwise(_first_int(t, gb_pattern))
+    tb = F.regexp_extract(t, tb_pattern, 1)
+    in_gb = F.try_multiply(tb.try_cast("int"), F.lit(1024))
+    return F.when(tb != "", in_gb).otherwise(_first_int(t, gb_pattern))
 
 
 def ram_gb_of(title: Column | str, patterns: Sequence[str] = RAM_PATTERNS) -> Column:
     """RAM in GB from the first pattern that matches."""
     t = _col(title)
     expr = None
-    for pattern in patterns:
-        value = _first_int(t, pattern)
-        expr = F.when(t.rlike(pattern), value) if expr is None else expr.when(t.rlike(pattern), value)
+    for pattern in reversed(patterns):
+        found = F.regexp_extract(t, pattern, 1)
+        value = found.try_cast("int")
+        expr = value if expr is None else F.when(found != "", value).otherwise(expr)
     return expr
 
 

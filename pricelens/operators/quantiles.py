@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import broadcast_if_small
+from pricelens.session import materialize
 
 
 def _target_ranks(n, q: float, interpolation: str):
@@ -74,7 +75,8 @@ def exact_quantiles(
     v = F.col(value).cast("double")
     source = df if user_keys else df.withColumn("_all", F.lit(0))
     base = source.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    distinct = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).persist()
+    # Written once to the shared work folder: it is scanned two or three times.
+    distinct = materialize(base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")), "distinct-values")
     n_distinct = distinct.count()
 
     if n_distinct <= direct_max:

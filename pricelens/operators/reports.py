@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators.quantiles import exact_quantiles
 from pricelens.operators.regression import metric_aggs
+from pricelens.session import materialize
 
 ERROR_BUCKETS = (
     ("$0-50", 0.0),
@@ -302,12 +303,11 @@ def error_cdf(scored: DataFrame, buckets: int = 64, chunk: int = 1_000_000) -> D
     """
     spark = scored.sparkSession
     errs = scored.select(F.col("error").cast("double").alias("e")).where(F.col("e").isNotNull())
-    distinct = errs.groupBy("e").agg(F.count(F.lit(1)).alias("c")).persist()
+    distinct = materialize(errs.groupBy("e").agg(F.count(F.lit(1)).alias("c")), "error-values")
     splits = [i / buckets for i in range(1, buckets)]
     row = distinct.agg(F.percentile_approx("e", splits, 10000).alias("b"), F.sum("c").alias("n")).first()
     n = int(row["n"] or 0)
     if n == 0:
-        distinct.unpersist()
         return spark.createDataFrame(
             [], "position bigint, error double, cum_percent double, is_median boolean, is_p90 boolean"
         )

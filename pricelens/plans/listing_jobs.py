@@ -249,9 +249,26 @@ def _specs(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.cleaned_specs(raw_listings(spark, folder))
 
 
+def _imputation_report(specs: DataFrame, approximate: bool) -> DataFrame:
+    """Fit the medians (failing on an all-null column, by name), fill the
+    listing rows with them, and report per column the median and how many
+    nulls were filled. The report is counted on the filled rows."""
+    columns = list(features.SPEC_COLUMNS)
+    medians = features.fit_medians(specs, approximate=approximate)
+    flagged = specs.withColumns({f"_was_null_{c}": F.col(c).isNull() for c in columns})
+    filled = features.impute(flagged, medians)
+    counts = filled.agg(
+        *[F.count_if(F.col(f"_was_null_{c}") & F.col(c).isNotNull()).alias(c) for c in columns]
+    )
+    entries = ", ".join(f"'{c}', CAST({medians[c]!r} AS DOUBLE), `{c}`" for c in columns)
+    return counts.selectExpr(f"stack({len(columns)}, {entries}) as (column, median, filled)").select(
+        "column", "median", F.col("filled").cast("bigint")
+    )
+
+
 def spec_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Lower median of each spec column and how many nulls it fills."""
-    return features.median_table(_specs(spark, folder))
+    return _imputation_report(_specs(spark, folder), approximate=False)
 
 
 SPEC_MEDIANS_SQL = (
@@ -266,7 +283,7 @@ SPEC_MEDIANS_SQL = (
 
 def approximate_spec_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate medians (rank error at most 1%) of each spec column."""
-    return features.median_table(_specs(spark, folder), approximate=True)
+    return _imputation_report(_specs(spark, folder), approximate=True)
 
 
 def _filled(spark: SparkSession, folder: str) -> DataFrame:
