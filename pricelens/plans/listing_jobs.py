@@ -476,3 +476,88 @@ SPEC_SAMPLE_SQL = (
     f"WITH {_CLEAN_CTE} SELECT item_id, storage_gb, ram_gb, price FROM derived "
     "ORDER BY md5('42:' || item_id), item_id LIMIT 500"
 )
+
+
+# ------------------------------------------------------------ landing health
+
+
+def seller_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct items and share of all raw rows per seller.
+
+    Shows how concentrated the landed data is on a few sellers. The grouped
+    counts combine map-side, so a seller holding a large share of the rows
+    does not load one task.
+    """
+    raw = raw_listings(spark, folder).select("seller_username", "item_id")
+    total = raw.count()
+    per = raw.groupBy("seller_username").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("item_id").alias("items")
+    )
+    return per.select(
+        "seller_username",
+        F.col("rows").cast("bigint"),
+        F.col("items").cast("bigint"),
+        (F.lit(100.0) * F.col("rows") / F.lit(total)).alias("row_share"),
+    )
+
+
+SELLER_SHARES_SQL = (
+    "SELECT seller_username, count(*) AS rows, count(DISTINCT item_id) AS items, "
+    "100.0 * count(*) / (SELECT count(*) FROM raw_listings) AS row_share FROM raw_listings GROUP BY seller_username"
+)
+
+
+def late_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot: rows, rows fetched before the snapshot's run started
+    (landed late, in a later run), and their share. A label that is not a
+    ``yyyyMMdd_HHmmss`` time gives null late counts."""
+    raw = raw_listings(spark, folder).select("snapshot", "fetched_at")
+    start = F.try_to_timestamp(F.col("snapshot"), F.lit("yyyyMMdd_HHmmss"))
+    late = F.col("fetched_at") < start
+    per = raw.groupBy("snapshot").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.when(F.count(start) > 0, F.count_if(late)).alias("late_rows"),
+    )
+    return per.select(
+        "snapshot",
+        F.col("rows").cast("bigint"),
+        F.col("late_rows").cast("bigint"),
+        (F.lit(100.0) * F.col("late_rows") / F.col("rows")).alias("late_share"),
+    )
+
+
+LATE_LANDINGS_SQL = (
+    "WITH r AS (SELECT snapshot, fetched_at, try_strptime(snapshot, '%Y%m%d_%H%M%S')::TIMESTAMPTZ AS start FROM raw_listings) "
+    "SELECT snapshot, count(*) AS rows, CASE WHEN count(start) > 0 THEN count(*) FILTER (WHERE fetched_at < start) END AS late_rows, "
+    "100.0 * (CASE WHEN count(start) > 0 THEN count(*) FILTER (WHERE fetched_at < start) END) / count(*) AS late_share "
+    "FROM r GROUP BY snapshot"
+)
+
+
+def snapshot_brand_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and quartiles of cleaned phone prices per brand in each landing
+    snapshot, to follow prices from run to run.
+
+    Within a snapshot an item counts once (its latest fetch there); the title
+    and price filters then apply as in cleaning. Quartiles are exact and
+    interpolated.
+    """
+    from pricelens.operators.cleaning import latest_per_key
+    from pricelens.operators.quantiles import exact_quantiles
+
+    raw = raw_listings(spark, folder).select("snapshot", "item_id", "fetched_at", "title", "price")
+    keyed = raw.withColumn("_key", F.concat_ws("\u0000", "snapshot", "item_id"))
+    latest = latest_per_key(keyed.select("_key", "fetched_at", "title", "price", "snapshot"), "_key", "fetched_at")
+    kept = cleaning.price_range_filter(cleaning.phone_include(cleaning.accessory_exclude(latest)))
+    branded = kept.withColumn("brand", brand_of("title"))
+    q = exact_quantiles(branded, "price", [0.25, 0.5, 0.75], ["q1", "median", "q3"], keys=["snapshot", "brand"])
+    return q.select("snapshot", "brand", F.col("n").alias("listings"), "q1", "median", "q3")
+
+
+SNAPSHOT_BRAND_PRICES_SQL = (
+    "WITH l AS (SELECT snapshot, item_id, title, price FROM raw_listings QUALIFY row_number() OVER "
+    "(PARTITION BY snapshot, item_id ORDER BY fetched_at DESC, title DESC NULLS LAST, price DESC NULLS LAST) = 1), "
+    f"c AS (SELECT snapshot, price, {_BRAND_SQL} AS brand FROM l WHERE {_TITLE_OK_SQL} AND {_PRICE_OK_SQL}) "
+    "SELECT snapshot, brand, count(*) AS listings, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median, "
+    "quantile_cont(price, 0.75) AS q3 FROM c GROUP BY snapshot, brand"
+)

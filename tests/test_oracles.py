@@ -30,6 +30,9 @@ CASES = [
     (L.price_distribution, L.PRICE_DISTRIBUTION_SQL),
     (L.price_box, L.PRICE_BOX_SQL),
     (L.spec_sample, L.SPEC_SAMPLE_SQL),
+    (L.seller_shares, L.SELLER_SHARES_SQL),
+    (L.late_landings, L.LATE_LANDINGS_SQL),
+    (L.snapshot_brand_prices, L.SNAPSHOT_BRAND_PRICES_SQL),
 ]
 
 # Where tied latest fetches differ, any survivor is right; compare keys only.
