@@ -376,15 +376,18 @@ def run_summary(processed: DataFrame, scored: DataFrame, n_features: int, iterat
 def price_change_across_fetches(raw: DataFrame) -> DataFrame:
     """First and latest observed price of items fetched at two or more times.
 
-    One grouped aggregate: min/max of ``(fetched_at, price)`` structs give the
-    prices at the first and last fetch, and the distinct fetch count is
-    planned by Spark as a two-level aggregate, so a heavily re-fetched item is
-    combined map-side rather than collected into one task.
+    Two grouped aggregates, both combined map-side: the first folds repeats
+    of one (item, fetch time) into its lowest and highest price with a
+    fixed-width hash aggregate; the second takes, per item, the earliest and
+    latest fetch time with their prices and counts the distinct times. A
+    heavily re-fetched item is never collected into one task.
     """
     priced = raw.where(F.col("price").isNotNull() & ~F.isnan("price"))
-    fp = F.struct(F.col("fetched_at").alias("t"), F.col("price").alias("p"))
-    agg = priced.groupBy("item_id").agg(
-        F.min(fp).alias("_first"), F.max(fp).alias("_last"), F.count_distinct("fetched_at").alias("fetches")
+    per_time = priced.groupBy("item_id", "fetched_at").agg(F.min("price").alias("lo"), F.max("price").alias("hi"))
+    first = F.struct(F.col("fetched_at").alias("t"), F.col("lo").alias("p"))
+    last = F.struct(F.col("fetched_at").alias("t"), F.col("hi").alias("p"))
+    agg = per_time.groupBy("item_id").agg(
+        F.min(first).alias("_first"), F.max(last).alias("_last"), F.count(F.lit(1)).alias("fetches")
     )
     change = F.col("_last.p") - F.col("_first.p")
     return agg.where(F.col("fetches") >= 2).select(
