@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelens import schemas
 from pricelens.operators.cleaning import has_price
@@ -58,6 +59,22 @@ def _page_fields(j: Column) -> list[Column]:
 
 PAGE_COLUMNS = ("page_id", "snapshot", "keyword", "page", "status", "n_items", "limit")
 
+# Layout of the staging table written by ``stage``.
+STAGED = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("snapshot", T.StringType()),
+        T.StructField("keyword", T.StringType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("n_items", T.IntegerType()),
+        T.StructField("limit", T.IntegerType()),
+        T.StructField("position", T.IntegerType()),
+    ]
+    + [f for f in schemas.RAW_LISTING.fields if f.name != "snapshot"]
+    + [T.StructField("malformed", T.BooleanType())]
+)
+
 
 def stage(pages: DataFrame, materialize_to_work_dir: bool = True) -> DataFrame:
     """Parse every landed body once into a columnar staging table.

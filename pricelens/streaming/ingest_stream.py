@@ -35,11 +35,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+LANDED = T.StructType(ingest.STAGED.fields + [T.StructField("batch", T.StringType())])
+
+# Newly decided groups are listed on the driver (for folder pruning) up to this many.
+PRUNE_MAX_GROUPS = 1_000
+
+
 def landed_pages(spark: SparkSession, state: str) -> DataFrame | None:
-    """All staged page rows landed so far (None before the first batch)."""
+    """All staged page rows landed so far (None before the first batch).
+
+    Stored as ``batch=<tag>/snapshot=<label>/keyword=<kw>`` folders, so a
+    filter on (snapshot, keyword) reads only those groups' files.
+    """
     if not _exists(spark, f"{state}/landed"):
         return None
-    return spark.read.parquet(f"{state}/landed/batch=*")
+    return spark.read.schema(LANDED).option("basePath", f"{state}/landed").parquet(f"{state}/landed")
 
 
 def emitted_rows(spark: SparkSession, out: str, exclude: str | None = None) -> DataFrame:
@@ -68,8 +78,15 @@ def emit_decided(spark: SparkSession, state: str, out: str, tag: str, final: boo
     if done is not None:
         done = done.where(F.col("tag") != tag).select(*ingest.GROUP)
         decided = decided.join(done, list(ingest.GROUP), "left_anti")
-    groups = broadcast_if_small(decided.select(*ingest.GROUP))
-    new_rows = staged.join(groups, list(ingest.GROUP), "left_semi")
+    groups = decided.select(*ingest.GROUP)
+    listed = groups.limit(PRUNE_MAX_GROUPS + 1).collect()
+    if len(listed) <= PRUNE_MAX_GROUPS:
+        wanted = F.lit(False)
+        for g in listed:
+            wanted = wanted | ((F.col("snapshot") == g["snapshot"]) & (F.col("keyword") == g["keyword"]))
+        new_rows = staged.where(wanted)
+    else:
+        new_rows = staged.join(broadcast_if_small(groups), list(ingest.GROUP), "left_semi")
     rows = ingest.ingested_rows(new_rows, decisions)
     (
         rows.write.mode("overwrite")
@@ -96,7 +113,8 @@ def start(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = f"b{batch_id:08d}"
-        ingest.stage(batch, materialize_to_work_dir=False).write.mode("overwrite").parquet(f"{state}/landed/batch={tag}")
+        staged = ingest.stage(batch, materialize_to_work_dir=False)
+        staged.write.mode("overwrite").partitionBy("snapshot", "keyword").parquet(f"{state}/landed/batch={tag}")
         emit_decided(batch.sparkSession, state, out, tag)
 
     return (
