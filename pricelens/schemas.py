@@ -119,17 +119,6 @@ SEARCH_BODY = T.StructType(
     ]
 )
 
-# Only what the page stop rule needs: the page size and how many items landed.
-SEARCH_BODY_OUTLINE = T.StructType(
-    [
-        T.StructField("limit", T.IntegerType()),
-        T.StructField(
-            "itemSummaries",
-            T.ArrayType(T.StructType([T.StructField("itemId", T.StringType())])),
-        ),
-    ]
-)
-
 PROCESSED_LISTING = T.StructType(
     [
         T.StructField("item_id", T.StringType()),
