@@ -22,6 +22,14 @@ def vector_to_text(features: Column | str) -> Column:
     return F.coalesce(F.array_join(F.transform(v, lambda x: x.cast("string")), ","), F.lit(""))
 
 
+# A decimal or scientific literal, or NaN / Infinity as Spark renders them.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"
+
+
+def _number(tok: Column) -> Column:
+    return F.when(tok.rlike(NUMBER_PATTERN), tok.try_cast("double"))
+
+
 def text_to_vector(text: Column | str, mode: str = "strict") -> Column:
     """Parse comma-joined numbers back to ``array<double>``.
 
@@ -36,12 +44,12 @@ def text_to_vector(text: Column | str, mode: str = "strict") -> Column:
         parsed = F.transform(
             tokens,
             lambda tok: F.when(
-                tok.try_cast("double").isNull(),
-                F.raise_error(F.concat(F.lit("not a number in feature text: "), tok)),
-            ).otherwise(tok.try_cast("double")),
+                _number(tok).isNull(),
+                F.raise_error(F.concat(F.lit("not a number in feature text: "), F.coalesce(tok, F.lit("")))),
+            ).otherwise(_number(tok)),
         )
     else:
-        parsed = F.transform(tokens, lambda tok: F.coalesce(tok.try_cast("double"), F.lit(0.0)))
+        parsed = F.transform(tokens, lambda tok: F.coalesce(_number(tok), F.lit(0.0)))
     return F.when(t == "", F.array().cast("array<double>")).otherwise(parsed)
 
 

@@ -100,12 +100,6 @@ def preprocess(
     return Preprocessed(processed, state, funnel)
 
 
-def write_processed(pre: Preprocessed, path: str) -> None:
-    from pricelens.sources.processed_store import write_splits
-
-    write_splits(pre.processed, path)
-
-
 @dataclass
 class FittedModel:
     weights: np.ndarray

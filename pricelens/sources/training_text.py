@@ -37,7 +37,8 @@ def read_training_text(spark: SparkSession, path: str, mode: str = "strict") ->
     """
     fields = F.split(F.col("value"), "\t")
     lines = spark.read.text(path).select(fields.alias("f"))
-    kept = lines.where((F.size("f") >= 2) & (F.trim(F.col("f")[0]) != ""))
+    blank_id = F.col("f")[0].rlike(r"^[ \t\n\x0B\f\r]*$")
+    kept = lines.where((F.size("f") >= 2) & ~blank_id)
     return kept.select(
         F.col("f")[0].alias("item_id"),
         text_to_vector(F.col("f")[1], mode).alias("features"),

@@ -101,3 +101,13 @@ def test_merge_equals_dedup_and_replay_is_a_no_op(spark, odd_raw):
     last = odd_raw.select("snapshot").distinct().orderBy(F.col("snapshot").desc()).first()[0]
     merge.merge_batch(spark, table, odd_raw.where(F.col("snapshot") == last))
     assert rows_of(merge.current(spark, table)) == before
+
+
+def test_text_to_vector_rejects_non_numbers(spark):
+    from pricelens.functions.vectors import text_to_vector
+
+    df = spark.createDataFrame([("1.5,-2e-3,NaN,12d, 7",)], "t string")
+    assert df.select(text_to_vector("t", "lenient")).first()[0][:2] == [1.5, -0.002]
+    assert df.select(text_to_vector("t", "lenient")).first()[0][3:] == [0.0, 0.0]
+    with pytest.raises(Exception, match="not a number"):
+        df.select(text_to_vector("t", "strict")).collect()
