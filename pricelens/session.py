@@ -22,10 +22,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="pricelens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+    # The setting cannot change in a running session; register the folder
+    # with the context instead.
+    configured = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="pricelens-ckpt-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
