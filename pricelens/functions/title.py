@@ -82,11 +82,31 @@ RAM_PATTERNS = (rf"({DIGITS}+){WS}*GB{WS}*RAM", rf"RAM{WS}*({DIGITS}+){WS}*GB")
 CAMERA_PATTERN = rf"({DIGITS}+){WS}*MP"
 SCREEN_PATTERN = rf"({DIGITS}+\.?{DIGITS}*){WS}*(\"|'|inch)"
 
+# Literal text every match of each default pattern contains (any one of a
+# tuple): a title without it cannot match, so the regex is skipped.
+GUARDS = {
+    STORAGE_TB_PATTERN: ("TB",),
+    STORAGE_GB_PATTERN: ("GB",),
+    RAM_PATTERNS[0]: ("RAM",),
+    RAM_PATTERNS[1]: ("RAM",),
+    CAMERA_PATTERN: ("MP",),
+    SCREEN_PATTERN: ('"', "'", "inch"),
+}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_lower(title: Column | str, fn) -> Column:
+    """``fn(lower(title))`` with the lower-case title computed once per row.
+
+    Catalyst would otherwise copy ``lower(title)`` into every term test; a
+    one-element ``transform`` binds it like a local variable.
+    """
+    return F.transform(F.array(F.lower(_col(title))), fn)[0]
+
+
 def mentions_any(title: Column | str, terms: Iterable[str], whole_words: bool = False) -> Column:
     """True when the lower-case title contains any term.
 
@@ -94,17 +114,20 @@ def mentions_any(title: Column | str, terms: Iterable[str], whole_words: bool =
     ``whole_words`` a term must stand between word boundaries. A null title
     gives null, which a filter treats as false.
     """
-    lowered = F.lower(_col(title))
     terms = list(terms)
     if not terms:
         return F.lit(False)
     if whole_words:
         pattern = r"\b(" + "|".join(re.escape(t) for t in terms) + r")\b"
-        return lowered.rlike(pattern)
-    cond = lowered.contains(terms[0])
-    for term in terms[1:]:
-        cond = cond | lowered.contains(term)
-    return cond
+        return F.lower(_col(title)).rlike(pattern)
+
+    def any_term(lowered: Column) -> Column:
+        cond = lowered.contains(terms[0])
+        for term in terms[1:]:
+            cond = cond | lowered.contains(term)
+        return cond
+
+    return with_lower(title, any_term)
 
 
 def brand_of(
@@ -115,20 +138,37 @@ def brand_of(
 ) -> Column:
     """Brand by the first matching rule on the lower-case title."""
     t = _col(title)
-    lowered = F.lower(t)
-    expr = F.when(t.isNull(), F.lit(unknown))
-    for brand, needles in rules:
-        cond = lowered.contains(needles[0])
-        for needle in needles[1:]:
-            cond = cond | lowered.contains(needle)
-        expr = expr.when(cond, F.lit(brand))
-    return expr.otherwise(F.lit(other))
+
+    def first_rule(lowered: Column) -> Column:
+        expr = None
+        for brand, needles in rules:
+            cond = lowered.contains(needles[0])
+            for needle in needles[1:]:
+                cond = cond | lowered.contains(needle)
+            expr = F.when(cond, F.lit(brand)) if expr is None else expr.when(cond, F.lit(brand))
+        return F.lit(other) if expr is None else expr.otherwise(F.lit(other))
+
+    return F.when(t.isNull(), F.lit(unknown)).otherwise(with_lower(t, first_rule))
 
 
 def _first_int(title: Column, pattern: str) -> Column:
     # regexp_extract yields '' on no match; try_cast turns that, and numbers
     # beyond a 32-bit integer, into null instead of failing under ANSI mode.
-    return F.regexp_extract(title, pattern, 1).try_cast("int")
+    return _extract(title, pattern, 1).try_cast("int")
+
+
+def _extract(title: Column, pattern: str, group: int) -> Column:
+    """``regexp_extract`` run only on titles holding a literal that every
+    match of a default pattern contains; others give '' exactly as a failed
+    match would. Patterns without a known literal always run the regex."""
+    needles = GUARDS.get(pattern, ())
+    found = F.regexp_extract(title, pattern, group)
+    if not needles:
+        return found
+    cond = title.contains(needles[0])
+    for n in needles[1:]:
+        cond = cond | title.contains(n)
+    return F.when(cond, found).otherwise(F.lit(""))
 
 
 def storage_gb_of(
@@ -142,7 +182,7 @@ def storage_gb_of(
     pattern did not match; each pattern is evaluated once per title.
     """
     t = _col(title)
-    tb = F.regexp_extract(t, tb_pattern, 1)
+    tb = _extract(t, tb_pattern, 1)
     in_gb = F.try_multiply(tb.try_cast("int"), F.lit(1024))
     return F.when(tb != "", in_gb).otherwise(_first_int(t, gb_pattern))
 
@@ -152,7 +192,7 @@ def ram_gb_of(title: Column | str, patterns: Sequence[str] = RAM_PATTERNS) -> Co
     t = _col(title)
     expr = None
     for pattern in reversed(patterns):
-        found = F.regexp_extract(t, pattern, 1)
+        found = _extract(t, pattern, 1)
         value = found.try_cast("int")
         expr = value if expr is None else F.when(found != "", value).otherwise(expr)
     return expr
@@ -172,7 +212,7 @@ def screen_inches_of(
     gives null. ``accept_inch`` reads the number in that case too.
     """
     t = _col(title)
-    unit = F.regexp_extract(t, pattern, 2)
-    number = F.regexp_extract(t, pattern, 1).try_cast("double")
+    unit = _extract(t, pattern, 2)
+    number = _extract(t, pattern, 1).try_cast("double")
     accepted = unit.isin('"', "'", "inch") if accept_inch else unit.isin('"', "'")
     return F.when(accepted, number)
