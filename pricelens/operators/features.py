@@ -177,10 +177,11 @@ def assemble(df: DataFrame, labels: dict[str, list[str]], out: str = "features_r
     """
     slots = [F.col(c).cast("double") for c in NUMERIC_FEATURES]
     vec = F.concat(F.array(*slots), one_hot("brand", labels["brand"]), one_hot("condition", labels["condition"]))
-    checked = F.when(
-        F.exists(vec, lambda x: x.isNull()),
-        F.raise_error(F.concat(F.lit("null feature for item "), F.coalesce(F.col("item_id"), F.lit("?")))),
-    ).otherwise(vec)
+    failure = F.raise_error(F.concat(F.lit("null feature for item "), F.coalesce(F.col("item_id"), F.lit("?"))))
+    # The vector is built once per row and then checked (not built twice).
+    checked = F.transform(
+        F.array(vec), lambda v: F.when(F.exists(v, lambda x: x.isNull()), failure).otherwise(v)
+    )[0]
     return df.withColumn(out, checked)
 
 
