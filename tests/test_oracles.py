@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same tables."""
+"""Jobs compared with SQL statements of the same results, run by DuckDB over the same tables."""
 
 import math
 
