@@ -249,18 +249,25 @@ def _test_scored(spark: SparkSession, folder: str, keep=()) -> DataFrame:
 
 
 def error_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative share of test rows by absolute error, with the median and
+    90th-percentile positions marked."""
     return reports.error_cdf(_test_scored(spark, folder))
 
 
 def best(spark: SparkSession, folder: str) -> DataFrame:
+    """The five test predictions with the smallest absolute error."""
     return reports.best_predictions(_test_scored(spark, folder))
 
 
 def worst(spark: SparkSession, folder: str) -> DataFrame:
+    """The five test predictions with the largest absolute error, listed in
+    ascending order of error."""
     return reports.worst_predictions(_test_scored(spark, folder))
 
 
 def first_predictions(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The first ``n`` test predictions by item id (20 for a console view,
+    500 for a scatter view)."""
     return reports.prediction_sample(_test_scored(spark, folder), n)
 
 
@@ -278,10 +285,12 @@ def largest_weights(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
 
 
 def summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, RMSE, MAE and MAPE of the scored test rows."""
     return reports.prediction_summary(_test_scored(spark, folder))
 
 
 def buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of absolute errors in six dollar ranges, empty ranges listed."""
     return reports.error_buckets(_test_scored(spark, folder))
 
 
@@ -299,18 +308,24 @@ def abs_errors(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
 
 
 def price_band_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean absolute error of test predictions by band of actual price."""
     return reports.error_by_price_band(_test_scored(spark, folder))
 
 
 def fit_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of predicted on actual price, with the joint range
+    and error figures for a scatter view."""
     return reports.actual_vs_predicted_fit(_test_scored(spark, folder))
 
 
 def graded_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Test RMSE, MAE and R² graded good, fair or poor; RMSE's distance from 500."""
     return reports.metric_bands(_test_scored(spark, folder))
 
 
 def training_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One record of a training run: test metrics, row counts and shares,
+    feature count and iterations."""
     pre, model, scored = _scored(spark, folder)
     return reports.run_summary(pre.processed, scored, pre.features.width, regression.ITERATIONS)
 
