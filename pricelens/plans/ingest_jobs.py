@@ -129,3 +129,100 @@ def price_run_from_pages(spark: SparkSession, folder: str, out: str | None = Non
     preds = predictions_store.load_predictions(spark, f"{out}/predictions")
     write_reports(preds, f"{out}/reports")
     return preds
+
+
+# Page outline and stop rule in SQL: status, item count and limit per landed
+# page; first landing per page number; pages taken in order from 0.
+_PAGE_DECISIONS_SQL = """
+WITH p AS (
+  SELECT page_id, snapshot, keyword, page,
+    CASE WHEN body IS NOT NULL AND coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT'
+         THEN json_extract(body, '$.itemSummaries') END AS arr,
+    CASE WHEN body IS NOT NULL AND coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT'
+          AND json_type(json_extract(body, '$.limit')) IN ('INTEGER', 'UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract_string(body, '$.limit') AS INTEGER) END AS lim
+  FROM search_pages),
+o AS (
+  SELECT page_id, snapshot, keyword, page, arr, coalesce(lim, 200) AS lim,
+    CASE WHEN arr IS NULL OR json_type(arr) <> 'ARRAY' THEN 'failed'
+         WHEN json_array_length(arr) = 0 THEN 'empty' ELSE 'ok' END AS status,
+    CASE WHEN json_type(arr) = 'ARRAY' THEN json_array_length(arr) ELSE 0 END AS n_items
+  FROM p),
+once AS (
+  SELECT * FROM o WHERE page >= 0
+  QUALIFY row_number() OVER (PARTITION BY snapshot, keyword, page ORDER BY page_id) = 1),
+f AS (SELECT *, row_number() OVER (PARTITION BY snapshot, keyword ORDER BY page) - 1 AS rn FROM once),
+d AS (
+  SELECT *,
+    max(CASE WHEN page <> rn OR status <> 'ok' OR page > 199 THEN 1 ELSE 0 END)
+      OVER (PARTITION BY snapshot, keyword ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS bad,
+    coalesce(max(CASE WHEN n_items < lim THEN 1 ELSE 0 END)
+      OVER (PARTITION BY snapshot, keyword ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS short_before
+  FROM f),
+taken AS (SELECT * FROM d WHERE bad = 0 AND short_before = 0)
+"""
+
+TAKEN_ITEMS_SQL = (
+    _PAGE_DECISIONS_SQL
+    + """
+SELECT page_id, CAST(pos AS INTEGER) AS position, snapshot, keyword, page,
+       json_extract_string(arr, '$[' || pos || '].itemId') AS item_id
+FROM taken, range(CAST(n_items AS BIGINT)) AS r(pos)
+"""
+)
+
+KEYWORD_RUN_LOG_PAGES_SQL = (
+    _PAGE_DECISIONS_SQL
+    + """
+, landed AS (SELECT snapshot, keyword, count(DISTINCT page) AS pages_landed FROM search_pages GROUP BY ALL),
+t AS (SELECT snapshot, keyword, count(*) AS pages_taken, sum(n_items) AS items, max(page) AS last_page,
+             arg_max(n_items < lim, page) AS last_short FROM taken GROUP BY ALL),
+nxt AS (SELECT d.snapshot, d.keyword, min(d.page) AS next_page FROM d WHERE NOT (bad = 0 AND short_before = 0) GROUP BY ALL),
+g AS (
+  SELECT l.snapshot, l.keyword, l.pages_landed, coalesce(t.pages_taken, 0) AS pages_taken, coalesce(t.items, 0) AS items,
+    CASE WHEN t.last_short THEN 'short'
+         WHEN t.last_page = 199 THEN 'max_pages'
+         WHEN s.status IN ('failed', 'empty') AND s.page = coalesce(t.pages_taken, 0) THEN s.status
+         ELSE 'missing' END AS stop
+  FROM landed l
+  LEFT JOIN t USING (snapshot, keyword)
+  LEFT JOIN nxt USING (snapshot, keyword)
+  LEFT JOIN d AS s ON s.snapshot = l.snapshot AND s.keyword = l.keyword AND s.page = nxt.next_page)
+SELECT snapshot, keyword, pages_landed, pages_taken, items, stop FROM g
+"""
+)
+
+# Item price rules in SQL: a present ``price`` object gives its value (0 when
+# it has none), else the bid; an amount that is not a plain decimal drops the
+# item; a missing, NaN or zero price is not kept.
+_KEPT_SQL = """
+, elems AS (SELECT snapshot, keyword, json_extract(arr, '$[' || pos || ']') AS e
+            FROM taken, range(CAST(n_items AS BIGINT)) AS r(pos)),
+priced AS (
+  SELECT snapshot, keyword,
+    coalesce(json_type(json_extract(e, '$.price')) = 'OBJECT', false) AS has_price,
+    json_extract_string(e, '$.price.value') AS pv,
+    json_extract_string(e, '$.currentBidPrice.value') AS bv
+  FROM elems),
+valued AS (
+  SELECT snapshot, keyword,
+    CASE WHEN has_price THEN pv ELSE bv END AS chosen,
+    CASE WHEN has_price THEN CASE WHEN pv IS NULL THEN 0.0 ELSE TRY_CAST(pv AS DOUBLE) END
+         ELSE TRY_CAST(bv AS DOUBLE) END AS price
+  FROM priced),
+kept AS (
+  SELECT snapshot, keyword, count(*) AS kept FROM valued
+  WHERE (chosen IS NULL OR regexp_full_match(chosen, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+    AND price IS NOT NULL AND NOT isnan(price) AND price <> 0
+  GROUP BY ALL)
+"""
+
+KEYWORD_RUN_LOG_SQL = (
+    KEYWORD_RUN_LOG_PAGES_SQL.replace("SELECT snapshot, keyword, pages_landed, pages_taken, items, stop FROM g", "")
+    + _KEPT_SQL
+    + """
+SELECT g.snapshot, g.keyword, g.pages_landed, g.pages_taken, g.items, coalesce(k.kept, 0) AS kept, g.stop,
+       st.active
+FROM g LEFT JOIN kept k USING (snapshot, keyword) LEFT JOIN search_terms st ON st.keyword = g.keyword
+"""
+)

@@ -5,6 +5,7 @@ import math
 import duckdb
 import pytest
 
+from pricelens.plans import ingest_jobs as I
 from pricelens.plans import listing_jobs as L
 
 CASES = [
@@ -33,6 +34,8 @@ CASES = [
     (L.seller_shares, L.SELLER_SHARES_SQL),
     (L.late_landings, L.LATE_LANDINGS_SQL),
     (L.snapshot_brand_prices, L.SNAPSHOT_BRAND_PRICES_SQL),
+    (I.flattened_pages, I.TAKEN_ITEMS_SQL),
+    (I.keyword_run_log, I.KEYWORD_RUN_LOG_SQL),
 ]
 
 # Where tied latest fetches differ, any survivor is right; compare keys only.
