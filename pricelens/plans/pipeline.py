@@ -48,7 +48,10 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
     The dedup aggregate also counts the rows it folds, so the loaded count
     comes from the same pass.
     """
-    others = [c for c in raw.columns if c not in ("item_id", "fetched_at")]
+    # The stages need only title and price; the struct carries the column
+    # prefix through them, which picks the same values as the full row.
+    order = [c for c in raw.columns if c not in ("item_id", "fetched_at")]
+    others = order[: max(order.index("title"), order.index("price")) + 1]
     packed = F.struct(F.col("fetched_at").alias("fetched_at"), *[F.col(c) for c in others])
     deduped = raw.groupBy("item_id").agg(F.max(packed).alias("_latest"), F.count(F.lit(1)).alias("_rows"))
     flat = deduped.select("item_id", "_rows", "_latest.*")
