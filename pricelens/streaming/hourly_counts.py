@@ -5,7 +5,9 @@ The stream reads the emitted listing rows, keeps per-batch partial counts per
 rolls them up to (keyword, window_start) with the number of distinct pages.
 Nothing is dropped for lateness: a page that lands days late adds to the
 window of its own fetch time whenever it arrives. Partial counts are written
-per batch id, so a replayed batch overwrites its own contribution.
+per batch id, so a replayed batch overwrites its own contribution; each batch
+also writes the refreshed totals of the windows it touched under
+``updates/batch=<id>``.
 """
 
 from __future__ import annotations
@@ -38,7 +40,14 @@ def start(spark: SparkSession, source_glob: str, state: str) -> StreamingQuery:
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        hourly(batch).write.mode("overwrite").parquet(f"{state}/partials/batch={batch_id:08d}")
+        tag = f"{batch_id:08d}"
+        partial = hourly(batch)
+        partial.write.mode("overwrite").parquet(f"{state}/partials/batch={tag}")
+        # Emit the refreshed totals of the windows this batch touched.
+        spark_ = batch.sparkSession
+        touched = spark_.read.parquet(f"{state}/partials/batch={tag}").select("keyword", "window_start").distinct()
+        updated = current_counts(spark_, state).join(touched, ["keyword", "window_start"], "left_semi")
+        updated.write.mode("overwrite").parquet(f"{state}/updates/batch={tag}")
 
     return (
         rows.writeStream.foreachBatch(process)
