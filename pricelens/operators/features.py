@@ -112,13 +112,33 @@ def impute(df: DataFrame, medians: dict[str, float]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(m)) for c, m in medians.items()})
 
 
-def with_derived(df: DataFrame) -> DataFrame:
+# Alternative derived features described for the model in its documentation:
+# a log-scaled camera score and graded condition codes (new 5, refurbished 3,
+# used 1). Off by default; the defaults above are what the model is fitted on.
+LOG_CAMERA = "log1p"
+GRADED_CONDITION_SCORES = (("New", 5.0), ("Refurbished", 3.0), ("Used", 1.0))
+
+
+def with_derived(df: DataFrame, camera: str = "linear", condition_scores=None) -> DataFrame:
+    """price_per_gb, camera_score and condition_score on imputed specs.
+
+    ``camera='log1p'`` uses log(camera_mp + 1) for the camera score, and
+    ``condition_scores`` replaces the label scores (for example
+    ``GRADED_CONDITION_SCORES``, with 0.0 for anything else).
+    """
+    if camera == LOG_CAMERA:
+        cam = F.log1p(F.greatest(F.col("camera_mp").cast("double"), F.lit(0.0)))
+    elif camera == "linear":
+        cam = camera_score("camera_mp")
+    else:
+        raise ValueError(f"camera must be 'linear' or {LOG_CAMERA!r}")
+    cond = (
+        condition_score("condition")
+        if condition_scores is None
+        else condition_score("condition", condition_scores, default=0.0)
+    )
     return df.withColumns(
-        {
-            "price_per_gb": price_per_gb("price", "storage_gb"),
-            "camera_score": camera_score("camera_mp"),
-            "condition_score": condition_score("condition"),
-        }
+        {"price_per_gb": price_per_gb("price", "storage_gb"), "camera_score": cam, "condition_score": cond}
     )
 
 
@@ -246,6 +266,8 @@ class ListingFeatures:
     labels: dict[str, list[str]]
     means: list[float] = field(default_factory=list)
     stds: list[float] = field(default_factory=list)
+    camera: str = "linear"
+    condition_scores: tuple | None = None
 
     @property
     def slots(self) -> list[str]:
@@ -256,7 +278,13 @@ class ListingFeatures:
         return len(self.slots)
 
     @classmethod
-    def fit(cls, cleaned: DataFrame, approximate_medians: bool = False) -> ListingFeatures:
+    def fit(
+        cls,
+        cleaned: DataFrame,
+        approximate_medians: bool = False,
+        camera: str = "linear",
+        condition_scores: tuple | None = None,
+    ) -> ListingFeatures:
         """Fit on cleaned listings that already carry the title specs.
 
         Three small aggregates: the medians, the label counts, and the mean and
@@ -265,8 +293,8 @@ class ListingFeatures:
         """
         medians = fit_medians(cleaned, approximate=approximate_medians)
         labels, counts = fit_labels(cleaned, with_counts=True)
-        state = cls(medians, labels)
-        n, means, stds = numeric_stats(with_derived(impute(cleaned, medians)))
+        state = cls(medians, labels, camera=camera, condition_scores=condition_scores)
+        n, means, stds = numeric_stats(with_derived(impute(cleaned, medians), camera, condition_scores))
         for c in CATEGORICAL_COLUMNS:
             for k in counts[c]:
                 m, s = indicator_stats(k, n)
@@ -276,7 +304,7 @@ class ListingFeatures:
         return state
 
     def unscaled(self, cleaned: DataFrame) -> DataFrame:
-        return assemble(with_derived(impute(cleaned, self.medians)), self.labels)
+        return assemble(with_derived(impute(cleaned, self.medians), self.camera, self.condition_scores), self.labels)
 
     def transform(self, cleaned: DataFrame) -> DataFrame:
         return scale(self.unscaled(cleaned), self.means, self.stds)

@@ -91,13 +91,19 @@ def preprocess(
     approximate_medians: bool = False,
     accept_inch: bool = False,
     log_counts: bool = False,
+    camera: str = "linear",
+    condition_scores: tuple | None = None,
 ) -> Preprocessed:
     """Clean, extract, impute, derive, encode, assemble, scale and split.
 
     Every fitted statistic is taken over all cleaned rows before the split.
+    ``camera`` and ``condition_scores`` select the alternative derived
+    features (see ``pricelens.operators.features``).
     """
     specs = cleaned_specs(raw, checkpoint=checkpoint, accept_inch=accept_inch)
-    state = ListingFeatures.fit(specs, approximate_medians=approximate_medians)
+    state = ListingFeatures.fit(
+        specs, approximate_medians=approximate_medians, camera=camera, condition_scores=condition_scores
+    )
     processed = state.transform(specs).withColumn("split", train_test_label("item_id")).select(*PROCESSED_COLUMNS)
     funnel = log_funnel(cleaning_funnel(raw)) if log_counts else {}
     return Preprocessed(processed, state, funnel)

@@ -62,3 +62,15 @@ def test_assemble_fails_on_null(spark):
     out = features.assemble(df, {"brand": ["A"], "condition": ["New"]})
     with pytest.raises(Exception, match="null feature"):
         out.collect()
+
+
+def test_documented_feature_variants(spark):
+    df = spark.createDataFrame(
+        [(100.0, 128.0, 9.0, "Like New"), (50.0, 0.0, 0.0, "Good - Refurbished"), (80.0, 64.0, 12.0, "Used")],
+        "price double, storage_gb double, camera_mp double, condition string",
+    )
+    default = features.with_derived(df).collect()
+    assert [r["camera_score"] for r in default] == [0.09, 0.0, 0.12]
+    alt = features.with_derived(df, camera="log1p", condition_scores=features.GRADED_CONDITION_SCORES).collect()
+    assert [r["camera_score"] for r in alt] == pytest.approx([math.log(10.0), 0.0, math.log(13.0)])
+    assert [r["condition_score"] for r in alt] == [5.0, 3.0, 1.0]
