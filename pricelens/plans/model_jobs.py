@@ -352,3 +352,28 @@ def mispriced(spark: SparkSession, folder: str, threshold: float = 3.0) -> DataF
         "item_id", "split", "price", dot_with("features", model.weights).alias("predicted_price")
     )
     return reports.mispriced_listings(predicted, threshold)
+
+
+def forest_price_model(
+    spark: SparkSession, folder: str, trees: int = 40, depth: int = 8, seed: int = 42
+) -> DataFrame:
+    """A random-forest price model on the same features and split, with the
+    linear model's test figures beside it for comparison.
+
+    Trained with MLlib's distributed random forest on the train split; rows
+    are ``model, rmse, mae, r2, n`` for 'random_forest' and 'linear_gd'.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import RandomForestRegressor
+
+    pre, model = _trained(spark, folder)
+    data = pre.processed.select("item_id", "split", "price", array_to_vector("features").alias("fv"))
+    train = data.where(F.col("split") == "train")
+    test = data.where(F.col("split") == "test")
+    forest = RandomForestRegressor(
+        featuresCol="fv", labelCol="price", numTrees=trees, maxDepth=depth, seed=seed, predictionCol="predicted_price"
+    ).fit(train)
+    scored = forest.transform(test).select(F.col("price").alias("actual_price"), "predicted_price")
+    rf = scored.agg(*regression.metric_aggs()).select(F.lit("random_forest").alias("model"), "*")
+    linear = pipeline.score_split(pre.processed, model.weights, "test").agg(*regression.metric_aggs())
+    return rf.unionByName(linear.select(F.lit("linear_gd").alias("model"), "*"))
