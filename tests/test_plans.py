@@ -24,3 +24,22 @@ def test_preprocess_plan_has_no_python_udf_or_global_window(spark, data_dir):
     assert "SinglePartition" not in text
     funnel = plan_text(pipeline.cleaning_funnel(raw_listings(spark, f"{data_dir}/sf0.001")))
     assert "Window" not in funnel
+
+
+def test_dedup_combines_before_the_shuffle(spark):
+    from datetime import datetime, timedelta
+
+    from pricelens import schemas
+    from pricelens.operators.cleaning import listing_dedup
+
+    # One made-up item holds a third of the rows; every other item appears twice.
+    t0 = datetime(2026, 1, 1)
+    rows = [("hot", f"iPhone {k}", float(k), t0 + timedelta(seconds=k)) for k in range(300)]
+    rows += [(f"i{k % 300}", "Pixel", 1.0, t0 + timedelta(seconds=k)) for k in range(600)]
+    full = [(i, t, p, None, None, None, None, None, None, None, None, None, None, ts, "s") for i, t, p, ts in rows]
+    df = spark.createDataFrame(full, schemas.RAW_LISTING).repartition(6)
+    out = listing_dedup(df)
+    text = plan_text(out)
+    assert text.index("partial_max") > text.index("Exchange")  # partial aggregate sits below the shuffle
+    got = {r["item_id"]: r["title"] for r in out.collect()}
+    assert got["hot"] == "iPhone 299" and len(got) == 301
