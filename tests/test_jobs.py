@@ -28,3 +28,21 @@ def test_metric_jobs_agree(spark, folder):
     assert metrics["mae"] == pytest.approx(summary["mae"])
     history = [r["rmse"] for r in model_jobs.training_curve(spark, folder).orderBy("iteration").collect()]
     assert len(history) == 50 and all(a >= b for a, b in zip(history, history[1:]))
+
+
+def test_end_to_end_run_matches_the_in_memory_chain(spark, data_dir):
+    from pricelens import schemas
+    from pricelens.operators import ingest
+    from pricelens.plans import ingest_jobs, pipeline
+    from pricelens.sources.tables import search_pages
+
+    folder = f"{data_dir}/sf0.001"
+    stored = {r["item_id"]: r for r in ingest_jobs.price_run_from_pages(spark, folder).collect()}
+    raw = ingest.ingested_rows(ingest.stage(search_pages(spark, folder))).select(*schemas.RAW_COLUMNS)
+    pre = pipeline.preprocess(raw)
+    model = pipeline.fit_price_model(pre.processed, pre.features.width, pre.features.slots)
+    direct = {r["item_id"]: r for r in pipeline.score_split(pre.processed, model.weights, "test").collect()}
+    assert set(stored) == set(direct) and stored
+    for item_id, row in direct.items():
+        assert stored[item_id]["actual_price"] == row["actual_price"]
+        assert stored[item_id]["predicted_price"] == pytest.approx(row["predicted_price"], rel=1e-9, abs=1e-9)

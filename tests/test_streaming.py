@@ -47,3 +47,30 @@ def test_upsert_stream_equals_dedup(spark, data_dir):
     assert rows_of(table, ["item_id", "fetched_at"]) == rows_of(expected, ["item_id", "fetched_at"])
     again = upsert_stream.run_to_end(spark, f"{work}/src", f"{work}/table", f"{work}/ckpt", max_files=1)
     assert rows_of(again, schemas.RAW_COLUMNS) == rows_of(table, schemas.RAW_COLUMNS)
+
+
+def test_hourly_counts_take_pages_that_land_days_late(spark):
+    import json
+    from datetime import datetime, timedelta
+
+    work = run_dir(spark, "test-late-pages")
+    t0 = datetime(2026, 3, 1, 10, 15)
+
+    def body(ids):
+        # Made-up search results.
+        items = [{"itemId": f"v1|{i}|0", "title": "iPhone", "price": {"value": "10.00"}} for i in ids]
+        return json.dumps({"limit": 2, "itemSummaries": items})
+
+    first = [(1, "s1", "k", 0, t0, body([1, 2])), (2, "s1", "k", 1, t0, body([3]))]
+    late = [(3, "s2", "k", 0, t0 - timedelta(days=9), body([4]))]
+    spark.createDataFrame(first, schemas.SEARCH_PAGE).coalesce(1).write.mode("append").parquet(f"{work}/src")
+    state, out = f"{work}/state", f"{work}/out"
+    ingest_stream.run_to_end(spark, f"{work}/src", state, out)
+    counts1 = hourly_counts.run_to_end(spark, f"{out}/emit=*/snapshot=*", f"{work}/counts")
+    assert rows_of(counts1, ["items", "pages"]) == [(3, 2)]
+    # The late page lands later as a new file, nine days behind in event time;
+    # both streams resume from their checkpoints.
+    spark.createDataFrame(late, schemas.SEARCH_PAGE).coalesce(1).write.mode("append").parquet(f"{work}/src")
+    ingest_stream.run_to_end(spark, f"{work}/src", state, out)
+    counts2 = hourly_counts.run_to_end(spark, f"{out}/emit=*/snapshot=*", f"{work}/counts")
+    assert sorted(rows_of(counts2, ["items", "pages"])) == [(1, 1), (3, 2)]
