@@ -35,6 +35,9 @@ NUMERIC_FEATURES = (
     "camera_score",
     "condition_score",
 )
+# price_per_gb is computed from the listing price, so it carries the label
+# into the features; it is in the default list, and this list leaves it out.
+NUMERIC_FEATURES_WITHOUT_PRICE = tuple(c for c in NUMERIC_FEATURES if c != "price_per_gb")
 CATEGORICAL_COLUMNS = ("brand", "condition")
 
 # Label lists are part of the model (one feature slot per label), so they are
@@ -190,12 +193,15 @@ def one_hot(col: str, labels: list[str]):
 # --------------------------------------------------------- assembly, scaling
 
 
-def assemble(df: DataFrame, labels: dict[str, list[str]], out: str = "features_raw") -> DataFrame:
-    """Seven numeric features, then brand slots, then condition slots.
+def assemble(
+    df: DataFrame, labels: dict[str, list[str]], out: str = "features_raw", numeric=NUMERIC_FEATURES
+) -> DataFrame:
+    """The numeric features (seven by default), then brand slots, then
+    condition slots.
 
     A null in any slot fails the job rather than training on a hole.
     """
-    slots = [F.col(c).cast("double") for c in NUMERIC_FEATURES]
+    slots = [F.col(c).cast("double") for c in numeric]
     vec = F.concat(F.array(*slots), one_hot("brand", labels["brand"]), one_hot("condition", labels["condition"]))
     failure = F.raise_error(F.concat(F.lit("null feature for item "), F.coalesce(F.col("item_id"), F.lit("?"))))
     # The vector is built once per row and then checked (not built twice).
@@ -205,9 +211,9 @@ def assemble(df: DataFrame, labels: dict[str, list[str]], out: str = "features_r
     return df.withColumn(out, checked)
 
 
-def slot_names(labels: dict[str, list[str]]) -> list[str]:
+def slot_names(labels: dict[str, list[str]], numeric=NUMERIC_FEATURES) -> list[str]:
     return (
-        list(NUMERIC_FEATURES)
+        list(numeric)
         + [f"brand={b}" for b in labels["brand"]]
         + [f"condition={c}" for c in labels["condition"]]
     )
@@ -268,10 +274,11 @@ class ListingFeatures:
     stds: list[float] = field(default_factory=list)
     camera: str = "linear"
     condition_scores: tuple | None = None
+    numeric: tuple = NUMERIC_FEATURES
 
     @property
     def slots(self) -> list[str]:
-        return slot_names(self.labels)
+        return slot_names(self.labels, self.numeric)
 
     @property
     def width(self) -> int:
@@ -284,6 +291,7 @@ class ListingFeatures:
         approximate_medians: bool = False,
         camera: str = "linear",
         condition_scores: tuple | None = None,
+        numeric: tuple = NUMERIC_FEATURES,
     ) -> ListingFeatures:
         """Fit on cleaned listings that already carry the title specs.
 
@@ -293,8 +301,8 @@ class ListingFeatures:
         """
         medians = fit_medians(cleaned, approximate=approximate_medians)
         labels, counts = fit_labels(cleaned, with_counts=True)
-        state = cls(medians, labels, camera=camera, condition_scores=condition_scores)
-        n, means, stds = numeric_stats(with_derived(impute(cleaned, medians), camera, condition_scores))
+        state = cls(medians, labels, camera=camera, condition_scores=condition_scores, numeric=tuple(numeric))
+        n, means, stds = numeric_stats(with_derived(impute(cleaned, medians), camera, condition_scores), numeric)
         for c in CATEGORICAL_COLUMNS:
             for k in counts[c]:
                 m, s = indicator_stats(k, n)
@@ -304,7 +312,8 @@ class ListingFeatures:
         return state
 
     def unscaled(self, cleaned: DataFrame) -> DataFrame:
-        return assemble(with_derived(impute(cleaned, self.medians), self.camera, self.condition_scores), self.labels)
+        derived = with_derived(impute(cleaned, self.medians), self.camera, self.condition_scores)
+        return assemble(derived, self.labels, numeric=self.numeric)
 
     def transform(self, cleaned: DataFrame) -> DataFrame:
         return scale(self.unscaled(cleaned), self.means, self.stds)

@@ -93,16 +93,21 @@ def preprocess(
     log_counts: bool = False,
     camera: str = "linear",
     condition_scores: tuple | None = None,
+    numeric_features: tuple | None = None,
 ) -> Preprocessed:
     """Clean, extract, impute, derive, encode, assemble, scale and split.
 
     Every fitted statistic is taken over all cleaned rows before the split.
     ``camera`` and ``condition_scores`` select the alternative derived
-    features (see ``pricelens.operators.features``).
+    features, and ``numeric_features`` the numeric slots — for example
+    ``NUMERIC_FEATURES_WITHOUT_PRICE``, which drops ``price_per_gb`` (a
+    feature computed from the label itself; see
+    ``pricelens.operators.features``).
     """
     specs = cleaned_specs(raw, checkpoint=checkpoint, accept_inch=accept_inch)
+    extra = {"numeric": numeric_features} if numeric_features is not None else {}
     state = ListingFeatures.fit(
-        specs, approximate_medians=approximate_medians, camera=camera, condition_scores=condition_scores
+        specs, approximate_medians=approximate_medians, camera=camera, condition_scores=condition_scores, **extra
     )
     processed = state.transform(specs).withColumn("split", train_test_label("item_id")).select(*PROCESSED_COLUMNS)
     funnel = log_funnel(cleaning_funnel(raw)) if log_counts else {}

@@ -74,3 +74,16 @@ def test_documented_feature_variants(spark):
     alt = features.with_derived(df, camera="log1p", condition_scores=features.GRADED_CONDITION_SCORES).collect()
     assert [r["camera_score"] for r in alt] == pytest.approx([math.log(10.0), 0.0, math.log(13.0)])
     assert [r["condition_score"] for r in alt] == [5.0, 3.0, 1.0]
+
+
+def test_features_without_the_price_derived_slot(spark, data_dir):
+    from pricelens.plans import pipeline
+    from pricelens.sources.tables import raw_listings
+
+    raw = raw_listings(spark, f"{data_dir}/sf0.001")
+    full = pipeline.preprocess(raw)
+    lean = pipeline.preprocess(raw, numeric_features=features.NUMERIC_FEATURES_WITHOUT_PRICE)
+    assert "price_per_gb" in full.features.slots and "price_per_gb" not in lean.features.slots
+    assert lean.features.width == full.features.width - 1
+    widths = {len(r["features"]) for r in lean.processed.select("features").collect()}
+    assert widths == {lean.features.width}
