@@ -94,10 +94,13 @@ def preprocess(
     camera: str = "linear",
     condition_scores: tuple | None = None,
     numeric_features: tuple | None = None,
+    fit_on: str = "all",
 ) -> Preprocessed:
     """Clean, extract, impute, derive, encode, assemble, scale and split.
 
-    Every fitted statistic is taken over all cleaned rows before the split.
+    By default every fitted statistic is taken over all cleaned rows before
+    the split (so test rows influence them); ``fit_on='train'`` fits them on
+    the train rows only and applies them to both splits.
     ``camera`` and ``condition_scores`` select the alternative derived
     features, and ``numeric_features`` the numeric slots — for example
     ``NUMERIC_FEATURES_WITHOUT_PRICE``, which drops ``price_per_gb`` (a
@@ -105,9 +108,12 @@ def preprocess(
     ``pricelens.operators.features``).
     """
     specs = cleaned_specs(raw, checkpoint=checkpoint, accept_inch=accept_inch)
+    if fit_on not in ("all", "train"):
+        raise ValueError("fit_on must be 'all' or 'train'")
+    fit_rows = specs if fit_on == "all" else specs.where(train_test_label("item_id") == "train")
     extra = {"numeric": numeric_features} if numeric_features is not None else {}
     state = ListingFeatures.fit(
-        specs, approximate_medians=approximate_medians, camera=camera, condition_scores=condition_scores, **extra
+        fit_rows, approximate_medians=approximate_medians, camera=camera, condition_scores=condition_scores, **extra
     )
     processed = state.transform(specs).withColumn("split", train_test_label("item_id")).select(*PROCESSED_COLUMNS)
     funnel = log_funnel(cleaning_funnel(raw)) if log_counts else {}

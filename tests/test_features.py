@@ -87,3 +87,16 @@ def test_features_without_the_price_derived_slot(spark, data_dir):
     assert lean.features.width == full.features.width - 1
     widths = {len(r["features"]) for r in lean.processed.select("features").collect()}
     assert widths == {lean.features.width}
+
+
+def test_fitting_on_train_rows_only(spark, data_dir):
+    from pricelens.functions.scores import train_test_label
+    from pricelens.plans import pipeline
+    from pricelens.sources.tables import raw_listings
+
+    raw = raw_listings(spark, f"{data_dir}/sf0.01")
+    pre = pipeline.preprocess(raw, fit_on="train")
+    specs = pipeline.cleaned_specs(raw)
+    train_only = features.ListingFeatures.fit(specs.where(train_test_label("item_id") == "train"))
+    assert pre.features.medians == train_only.medians and pre.features.means == train_only.means
+    assert pre.processed.where(F.col("split") == "test").count() > 0
