@@ -1,7 +1,7 @@
 """Upserting raw snapshots into a current-listings table keyed by item id.
 
 The table is stored as versioned Parquet folders (``v00001``, ``v00002``, …);
-each merge reads the current version and the incoming batch, keeps each
+each merge reads the current version and the incoming rows, keeps each
 item's latest fetch, and writes the next version. A version is only read once
 its ``_SUCCESS`` marker exists, so an interrupted merge leaves the previous
 version current. Because a stored row is replaced only by a strictly later
@@ -58,13 +58,34 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, version: int
     return target
 
 
+def merged_labels(spark: SparkSession, table: str) -> set[str]:
+    fs, root = _fs(spark, f"{table}/_merged")
+    if not fs.exists(root):
+        return set()
+    return {status.getPath().getName() for status in fs.listStatus(root)}
+
+
+def _mark_merged(spark: SparkSession, table: str, labels) -> None:
+    for label in labels:
+        fs, path = _fs(spark, f"{table}/_merged/{label}")
+        fs.create(path, True).close()
+
+
 def merge_snapshots_in_order(raw: DataFrame, table: str) -> DataFrame:
-    """Merge each snapshot of ``raw`` in ascending label order; return the table.
+    """Upsert every snapshot of ``raw`` not merged before; return the table.
 
-    Snapshot labels are one per landing run, so the list of labels is small.
+    Keeping the later fetch per item is a maximum, so merging the pending
+    snapshots one at a time in label order gives the same table as merging
+    them together; they are merged in one pass (one shuffle, one rewrite)
+    instead of one rewrite per snapshot. Merged labels are recorded, so
+    merging a snapshot again changes nothing. Snapshot labels are one per
+    landing run, so the label list is small.
     """
     spark = raw.sparkSession
-    labels = [r["snapshot"] for r in raw.select("snapshot").distinct().orderBy("snapshot").collect()]
-    for i, label in enumerate(labels, start=1):
-        merge_batch(spark, table, raw.where(F.col("snapshot") == label), version=i)
+    labels = sorted(r["snapshot"] for r in raw.select("snapshot").distinct().collect())
+    done = merged_labels(spark, table)
+    pending = [label for label in labels if label not in done]
+    if pending:
+        merge_batch(spark, table, raw.where(F.col("snapshot").isin(pending)))
+        _mark_merged(spark, table, pending)
     return current(spark, table)

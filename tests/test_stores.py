@@ -98,6 +98,9 @@ def test_merge_equals_dedup_and_replay_is_a_no_op(spark, odd_raw):
     exp_latest = {r["item_id"]: r["fetched_at"] for r in expected.collect()}
     assert {r["item_id"]: r["fetched_at"] for r in merged.collect()} == exp_latest
     before = rows_of(merge.current(spark, table))
+    n_versions = len(merge.versions(spark, table))
+    assert rows_of(merge.merge_snapshots_in_order(odd_raw, table)) == before
+    assert len(merge.versions(spark, table)) == n_versions
     last = odd_raw.select("snapshot").distinct().orderBy(F.col("snapshot").desc()).first()[0]
     merge.merge_batch(spark, table, odd_raw.where(F.col("snapshot") == last))
     assert rows_of(merge.current(spark, table)) == before
