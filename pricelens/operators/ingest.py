@@ -182,8 +182,18 @@ def taken_rows(staged: DataFrame, decisions: DataFrame) -> DataFrame:
     return within.join(repeats, "page_id", "left_anti").drop("last_page")
 
 
-def decisions_of(staged: DataFrame) -> DataFrame:
-    return page_decisions(staged_outline(staged))
+def decisions_of(staged: DataFrame, write: bool = True) -> DataFrame:
+    """Page decisions of the staged pages, written once as a small table.
+
+    They feed the two size-checked broadcasts and the final filter; writing
+    them keeps the windows from being recomputed for each use.
+    """
+    decisions = page_decisions(staged_outline(staged))
+    if not write:
+        return decisions
+    from pricelens.session import materialize
+
+    return materialize(decisions, "page-decisions")
 
 
 def _amount(value: Column) -> Column:
