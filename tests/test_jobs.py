@@ -46,3 +46,16 @@ def test_end_to_end_run_matches_the_in_memory_chain(spark, data_dir):
     for item_id, row in direct.items():
         assert stored[item_id]["actual_price"] == row["actual_price"]
         assert stored[item_id]["predicted_price"] == pytest.approx(row["predicted_price"], rel=1e-9, abs=1e-9)
+
+
+def test_validation_routes_rows_and_keeps_them_all(spark, data_dir, tmp_path):
+    from pricelens.plans import store_jobs
+
+    folder = f"{data_dir}/odd"
+    out = str(tmp_path / "validated")
+    checked = store_jobs.validate_and_route(spark, folder, out)
+    clean = spark.read.parquet(f"{out}/routed/valid=true")
+    quarantine = spark.read.parquet(f"{out}/routed/valid=false")
+    total = spark.read.parquet(f"{folder}/raw_listings.parquet").count()
+    assert clean.count() + quarantine.count() == total == checked.count()
+    assert quarantine.where("reason IS NULL").count() == 0 and clean.where("reason IS NOT NULL").count() == 0
