@@ -166,7 +166,7 @@ FUNNEL_COUNTS_SQL = (
 )
 
 
-def raw_listing_checks(spark: SparkSession, folder: str) -> DataFrame:
+def validated_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row marked valid or with the first rule it breaks; also
     writes the valid rows and the quarantined rows (with reasons) and logs the
     count per reason."""

@@ -24,7 +24,7 @@ CASES = [
     (L.listing_price_per_gb, L.PRICE_PER_GB_SQL),
     (L.label_index, L.LABEL_INDEX_SQL),
     (L.split_assignment, L.SPLIT_ASSIGNMENT_SQL),
-    (L.raw_listing_checks, L.VALIDATION_SQL),
+    (L.validated_listings, L.VALIDATION_SQL),
     (L.brand_prices, L.BRAND_PRICES_SQL),
     (L.price_outliers_removed, L.PRICE_OUTLIERS_REMOVED_SQL),
     (L.price_changes, L.PRICE_CHANGES_SQL),
