@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -14,17 +15,20 @@ log = logging.getLogger("pricelens")
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system (HDFS, object store); the
-    session's setting is used as is. Only when nothing is configured (a local
-    test session) is a fresh local folder created and registered.
+    On a cluster the setting must name a shared file system (HDFS, object
+    store); without it this raises, since a folder on one machine's disk would
+    be invisible to the others. A local session without the setting gets a
+    fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    # The setting cannot change in a running session; register the folder
-    # with the context instead.
-    configured = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="pricelens-ckpt-")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="pricelens-ckpt-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
