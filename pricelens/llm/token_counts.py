@@ -23,9 +23,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.batches import in_pieces
+
 WORD_START = "▁"
 #: Counted words that a worker remembers, before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 class UnigramCounter:
@@ -92,13 +94,16 @@ def count_tokens(documents: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, known = _counter(model_path)
         for batch in batches:
-            split = [(text or "").split() for text in batch.column("text").to_pylist()]
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            known.update(counter.counts({word for words in split for word in words if word not in known}))
-            totals = [sum(map(known.__getitem__, words)) for words in split]
+            sizes, totals = [], []
+            for piece in in_pieces(batch.column("text").to_pylist()):
+                split = [text.split() for text in piece]
+                if len(known) > REMEMBERED_WORDS:
+                    known.clear()
+                known.update(counter.counts({word for words in split for word in words if word not in known}))
+                sizes += map(len, split)
+                totals += [sum(map(known.__getitem__, words)) for words in split]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, split), pa.int64()), pa.array(totals, pa.int64())],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(totals, pa.int64())],
                 ["doc_id", "n_words", "n_tokens"],
             )
 

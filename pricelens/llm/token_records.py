@@ -29,8 +29,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pricelens.llm.batches import in_pieces
+
 #: Encoded words that a worker remembers, before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 #: Stands for a null doc_id in a file.
 NO_ID = -(2**63)
 
@@ -121,7 +123,7 @@ def write_records(documents: DataFrame, path: str, tokenizer_path: str, end_id:
         end = end_id.to_bytes(encoder.width, "little")
         for batch in batches:
             keys = [NO_ID if k is None else k for k in batch.column("doc_id").to_pylist()]
-            ids = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
+            ids = [i for piece in in_pieces(batch.column("text").to_pylist()) for i in encoder.encode(piece)]
             records = [frame(struct.pack(ID, k) + i + end) for k, i in zip(keys, ids, strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
