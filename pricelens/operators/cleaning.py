@@ -118,14 +118,10 @@ def validate_raw_listings(raw: DataFrame, condition_codes: DataFrame) -> DataFra
 
     Rules, in order: ``bad_item_id`` (not ``v1|<digits>|<digits>``),
     ``no_price`` (null, NaN or 0), ``no_title`` (null or blank) and
-    ``unknown_condition`` (a condition id missing from the code table). The
-    code table is joined with a broadcast hint only after its size is checked.
+    ``unknown_condition`` (a condition id missing from the code table). Spark
+    broadcasts the code table when its size allows.
     """
-    from pricelens.operators.joins import broadcast_if_small
-
-    codes = broadcast_if_small(
-        condition_codes.select(F.col("condition_id").alias("_known_id")).distinct()
-    )
+    codes = condition_codes.select(F.col("condition_id").alias("_known_id")).distinct()
     joined = raw.join(codes, raw["condition_id"] == codes["_known_id"], "left")
     price = F.col("price")
     reason = (

@@ -40,10 +40,6 @@ NUMERIC_FEATURES = (
 NUMERIC_FEATURES_WITHOUT_PRICE = tuple(c for c in NUMERIC_FEATURES if c != "price_per_gb")
 CATEGORICAL_COLUMNS = ("brand", "condition")
 
-# Label lists are part of the model (one feature slot per label), so they are
-# collected to the driver; a column with more labels than this is refused.
-MAX_LABELS = 10_000
-
 
 def with_title_specs(df: DataFrame, accept_inch: bool = False) -> DataFrame:
     """Add brand and the four raw (un-imputed) specification columns."""
@@ -167,15 +163,16 @@ def category_index(df: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:
 
 
 def fit_labels(df: DataFrame, columns=CATEGORICAL_COLUMNS, with_counts: bool = False):
-    """Real labels per column in index order (and their row counts)."""
-    rows = category_index(df, columns).where(F.col("label").isNotNull()).limit(MAX_LABELS * len(columns) + 1).collect()
+    """Real labels per column in index order (and their row counts).
+
+    The lists are part of the model: a feature vector has a slot for each label.
+    """
+    rows = category_index(df, columns).where(F.col("label").isNotNull()).collect()
     found: dict[str, list[tuple[int, str, int]]] = {c: [] for c in columns}
     for r in rows:
         found[r["column"]].append((r["idx"], r["label"], int(r["rows"])))
     labels, counts = {}, {}
     for c in columns:
-        if len(found[c]) > MAX_LABELS:
-            raise ValueError(f"column {c!r} has more than {MAX_LABELS} labels")
         ordered = sorted(found[c])
         labels[c] = [label for _, label, _ in ordered]
         counts[c] = [n for _, _, n in ordered]
@@ -184,10 +181,10 @@ def fit_labels(df: DataFrame, columns=CATEGORICAL_COLUMNS, with_counts: bool = F
 
 def one_hot(col: str, labels: list[str]):
     """k slots for k labels; a null or unseen label is all zeros."""
-    c = F.col(col)
-    return F.array(*[F.when(c == F.lit(label), F.lit(1.0)).otherwise(F.lit(0.0)) for label in labels]).cast(
-        "array<double>"
-    )
+    if not labels:
+        return F.array().cast("array<double>")
+    place = F.array_position(F.lit(labels), F.col(col)) - 1
+    return F.transform(F.sequence(F.lit(0), F.lit(len(labels) - 1)), lambda i: F.when(i == place, 1.0).otherwise(0.0))
 
 
 # --------------------------------------------------------- assembly, scaling

@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 
 from pricelens import schemas
 from pricelens.operators.cleaning import has_price
-from pricelens.operators.joins import broadcast_if_small
 
 DEFAULT_LIMIT = 200
 MAX_PAGE = 199
@@ -173,10 +172,10 @@ def taken_rows(staged: DataFrame, decisions: DataFrame) -> DataFrame:
     """Staged item rows of the pages the stop rule takes.
 
     Filters by the small per-group stop table and anti-joins the repeat
-    landings; both are broadcast only after their sizes are checked.
+    landings; Spark broadcasts them when their size allows.
     """
-    stops = broadcast_if_small(stop_table(decisions).where(F.col("last_page") >= 0).select(*GROUP, "last_page"))
-    repeats = broadcast_if_small(decisions.where(~F.col("first_landing")).select("page_id"))
+    stops = stop_table(decisions).where(F.col("last_page") >= 0).select(*GROUP, "last_page")
+    repeats = decisions.where(~F.col("first_landing")).select("page_id")
     items = staged.where(F.col("position").isNotNull())
     within = items.join(stops, list(GROUP)).where((F.col("page") >= 0) & (F.col("page") <= F.col("last_page")))
     return within.join(repeats, "page_id", "left_anti").drop("last_page")
@@ -185,7 +184,7 @@ def taken_rows(staged: DataFrame, decisions: DataFrame) -> DataFrame:
 def decisions_of(staged: DataFrame, write: bool = True) -> DataFrame:
     """Page decisions of the staged pages, written once as a small table.
 
-    They feed the two size-checked broadcasts and the final filter; writing
+    They feed two joins and the final filter; writing
     them keeps the windows from being recomputed for each use.
     """
     decisions = page_decisions(staged_outline(staged))
@@ -292,7 +291,7 @@ def run_log(staged: DataFrame, search_terms: DataFrame) -> DataFrame:
     decisions = decisions_of(staged)
     stops = stop_table(decisions)
     kept = ingested_rows(staged, decisions).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("kept"))
-    terms = broadcast_if_small(search_terms.select("keyword", "active"))
+    terms = search_terms.select("keyword", "active")
     return (
         stops.join(kept, list(GROUP), "left")
         .join(terms, "keyword", "left")

@@ -4,8 +4,8 @@ The table is stored as versioned Parquet folders (``v00001``, ``v00002``, …);
 each merge reads the current version and the incoming rows, keeps each
 item's latest fetch, and writes the next version. A version is only read once
 its ``_SUCCESS`` marker exists, so an interrupted merge leaves the previous
-version current. Because a stored row is replaced only by a strictly later
-fetch, merging the same snapshot again reproduces the same rows.
+version current. A stored row is replaced only by a strictly later fetch, so
+merging the same rows again changes nothing and writes nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelens import schemas
 from pricelens.operators.cleaning import latest_per_key
+from pricelens.session import materialize
 
 
 def _fs(spark: SparkSession, path: str):
@@ -45,47 +46,37 @@ def current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_LISTING).parquet(f"{table}/v{done[-1]:05d}")
 
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, version: int | None = None) -> int:
-    """Upsert one batch; returns the version written (or already present)."""
-    done = versions(spark, table)
-    target = version if version is not None else (done[-1] + 1 if done else 1)
-    if target in done:
-        return target
-    base = current(spark, table)
-    incoming = batch.select(*schemas.RAW_COLUMNS)
-    merged = latest_per_key(base.unionByName(incoming), "item_id", "fetched_at")
-    merged.write.mode("overwrite").parquet(f"{table}/v{target:05d}")
-    return target
-
-
-def merged_labels(spark: SparkSession, table: str) -> set[str]:
-    fs, root = _fs(spark, f"{table}/_merged")
-    if not fs.exists(root):
-        return set()
-    return {status.getPath().getName() for status in fs.listStatus(root)}
-
+def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> int:
+    """Upsert ``batch``; returns the version that holds its rows (0 for none).
 
-def _mark_merged(spark: SparkSession, table: str, labels) -> None:
-    for label in labels:
-        fs, path = _fs(spark, f"{table}/_merged/{label}")
-        fs.create(path, True).close()
+    Only new items and later fetches count. If there are none, as when a batch
+    is merged again, no version is written.
+    """
+    done = versions(spark, table)
+    version = done[-1] if done else 0
+    stored = current(spark, table)
+    latest = latest_per_key(batch.select(*schemas.RAW_COLUMNS), "item_id", "fetched_at")
+    known = stored.select(F.col("item_id").alias("_item"), F.col("fetched_at").alias("_fetched"))
+    newer = (
+        latest.join(known, F.col("item_id").eqNullSafe(F.col("_item")), "left")
+        .where(F.col("_fetched").isNull() | (F.col("fetched_at") > F.col("_fetched")))
+        .select(*schemas.RAW_COLUMNS)
+    )
+    newer = materialize(newer, "newer-listings")
+    if newer.isEmpty():
+        return version
+    kept = stored.join(newer.select(F.col("item_id").alias("_item")), F.col("item_id").eqNullSafe(F.col("_item")), "left_anti")
+    kept.unionByName(newer).write.mode("overwrite").parquet(f"{table}/v{version + 1:05d}")
+    return version + 1
 
 
 def merge_snapshots_in_order(raw: DataFrame, table: str) -> DataFrame:
-    """Upsert every snapshot of ``raw`` not merged before; return the table.
-
-    Keeping the later fetch per item is a maximum, so merging the pending
-    snapshots one at a time in label order gives the same table as merging
-    them together; they are merged in one pass (one shuffle, one rewrite)
-    instead of one rewrite per snapshot. Merged labels are recorded, so
-    merging a snapshot again changes nothing. Snapshot labels are one per
-    landing run, so the label list is small.
+    """Upsert the snapshots of ``raw``; return the table.
+
+    Keeping the later fetch per item is a maximum, so all snapshots merged
+    together give the same table as one after another in label order. Rows
+    appended to a snapshot that was merged before are merged like any others.
     """
     spark = raw.sparkSession
-    labels = sorted(r["snapshot"] for r in raw.select("snapshot").distinct().collect())
-    done = merged_labels(spark, table)
-    pending = [label for label in labels if label not in done]
-    if pending:
-        merge_batch(spark, table, raw.where(F.col("snapshot").isin(pending)))
-        _mark_merged(spark, table, pending)
+    merge_batch(spark, table, raw)
     return current(spark, table)

@@ -6,8 +6,8 @@ Neither survives a column of billions of distinct prices. This operator finds
 exact ranks in four distributed steps:
 
 1. Count rows per distinct value (partial aggregation absorbs hot values).
-2. Cut each group's distinct values into ``buckets`` ranges by approximate
-   quantile bounds, and sum the row counts per range (a tiny table).
+2. Cut each group's distinct values into ranges by approximate quantile
+   bounds, as many as the data needs, and sum the row counts per range (a tiny table).
 3. Running sums over those ranges locate the range holding each target rank.
 4. Only the ranges holding a target are sorted, each in its own task.
 
@@ -22,7 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.operators.joins import broadcast_if_small
 from pricelens.session import materialize
 
 
@@ -51,9 +50,8 @@ def exact_quantiles(
     names: Sequence[str],
     keys: Sequence[str] = (),
     interpolation: str = "linear",
-    buckets: int = 64,
+    range_values: int = 1_000_000,
     accuracy: int = 10000,
-    direct_max: int = 2_000_000,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys``.
 
@@ -62,31 +60,25 @@ def exact_quantiles(
     floor(q·n)+1). Nulls and NaN are ignored. Output: ``keys``, ``n`` and one
     column per name. Groups with no values are absent.
 
-    When there are at most ``direct_max`` distinct (group, value) pairs, they
-    are ranked in one window pass per group; beyond that, the bucketed search
-    described in the module notes bounds the size of every sorted partition.
+    A null key is a group like any other. No range holds many more than
+    ``range_values`` distinct values, so the sorted pieces stay small.
     """
     user_keys = list(keys)
     if len(probs) != len(names):
         raise ValueError("probs and names differ in length")
-    # Ungrouped input is one group under a constant key.
-    keys = user_keys or ["_all"]
     v = F.col(value).cast("double")
-    source = df if user_keys else df.withColumn("_all", F.lit(0))
-    base = source.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    # One text per group, never null, so that groups with null keys can be joined.
+    group = F.to_json(F.struct(F.lit(0).alias("_"), *user_keys), {"ignoreNullFields": "false"})
+    base = df.select(group.alias("_group"), *user_keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     # Written once to the shared work folder: it is scanned two or three times.
-    distinct = materialize(base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")), "distinct-values")
-    n_distinct = distinct.count()
-
-    if n_distinct <= direct_max:
-        grouped = distinct.withColumns({"_bucket": F.lit(0), "_start": F.lit(0).cast("bigint")})
-        grouped = grouped.withColumn("n", F.sum("_c").over(Window.partitionBy(*keys)))
-        wanted = _targets(grouped, keys + ["_v", "_c", "_bucket", "_start"], probs, interpolation)
-        result = _pick(wanted, keys)
-    else:
-        result = _bucketed(distinct, keys, probs, interpolation, buckets, accuracy)
-    out = result.groupBy(*keys, "n").pivot("_q", list(range(len(probs)))).agg(F.first("_value"))
-    return out.select(*user_keys, F.col("n").cast("bigint"), *[F.col(str(i)).alias(name) for i, name in enumerate(names)])
+    distinct = materialize(base.groupBy("_group", *user_keys, "_v").agg(F.count(F.lit(1)).alias("_c")), "distinct-values")
+    ranges = distinct.count() // range_values + 1
+    result = _bucketed(distinct.drop(*user_keys), ["_group"], probs, interpolation, ranges, accuracy)
+    wide = result.groupBy("_group", "n").pivot("_q", list(range(len(probs)))).agg(F.first("_value"))
+    groups = distinct.select("_group", *user_keys).distinct()
+    return wide.join(groups, "_group").select(
+        *user_keys, F.col("n").cast("bigint"), *[F.col(str(i)).alias(name) for i, name in enumerate(names)]
+    )
 
 
 def _targets(df: DataFrame, carry: list[str], probs, interpolation: str) -> DataFrame:
@@ -116,12 +108,12 @@ def _pick(cand: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _bucketed(distinct: DataFrame, keys: list[str], probs, interpolation: str, buckets: int, accuracy: int):
-    splits = [i / buckets for i in range(1, buckets)]
+    splits = [i / buckets for i in range(1, buckets)] or [1.0]
     group_stats = distinct.groupBy(*keys).agg(
         F.sum("_c").alias("n"),
         F.percentile_approx("_v", splits, accuracy).alias("_bounds"),
     )
-    group_stats = broadcast_if_small(group_stats)
+    group_stats = group_stats
     bucketed = distinct.join(group_stats.select(*keys, "_bounds"), keys).select(
         *keys, "_v", "_c", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_bucket")
     )
@@ -134,5 +126,5 @@ def _bucketed(distinct: DataFrame, keys: list[str], probs, interpolation: str, b
     located = wanted.join(per_bucket, keys).where(
         (F.col("_rank") > F.col("_start")) & (F.col("_rank") <= F.col("_end"))
     ).select(*keys, "n", "_q", "_part", "_rank", "_w", "_bucket", "_start")
-    cand = bucketed.join(broadcast_if_small(located), [*keys, "_bucket"])
+    cand = bucketed.join(located, [*keys, "_bucket"])
     return _pick(cand, keys)

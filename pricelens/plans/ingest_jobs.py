@@ -70,25 +70,30 @@ def ingested_listings(spark: SparkSession, folder: str, store: str | None = None
 def resume_ingest(pages: DataFrame, store: str) -> DataFrame:
     """Finish an interrupted ingestion into ``store``.
 
-    Snapshots with a commit marker are left untouched; every other snapshot
-    present in ``pages`` is rewritten whole (dynamic partition overwrite
-    replaces a partial folder), then marked. Running it again changes nothing.
+    Snapshots with a commit marker are left untouched and their pages aren't
+    parsed. Of the others, those stored in full only get their marker; the rest
+    are rewritten whole. Running it again changes nothing.
     """
     spark = pages.sparkSession
     done = raw_store.committed_snapshots(spark, store)
-    rows = ingest.ingested_rows(ingest.stage(pages))
-    todo = rows.where(~F.col("snapshot").isin(sorted(done))) if done else rows
-    (
-        todo.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .option("ignoreNullFields", "false")
-        .json(store)
-    )
-    labels = [r["snapshot"] for r in todo.select("snapshot").distinct().collect()]
-    raw_store.mark_committed(spark, store, labels)
-    log.info("resumed ingestion: kept %d committed snapshots, wrote %d", len(done), len(labels))
+    rows = ingest.ingested_rows(ingest.stage(pages.where(~F.col("snapshot").isin(sorted(done))) if done else pages))
+    wanted = rows.groupBy("snapshot").agg(F.count(F.lit(1)).alias("wanted"))
+    stored = raw_store.read_snapshots(spark, store, schema=schemas.INGESTED_LISTING)
+    stored = stored.groupBy("snapshot").agg(F.count(F.lit(1)).alias("stored"))
+    counts = wanted.join(stored, "snapshot", "left").collect()
+    partial = [r["snapshot"] for r in counts if r["wanted"] != r["stored"]]
+    if partial:
+        (
+            rows.where(F.col("snapshot").isin(partial))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot")
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .option("ignoreNullFields", "false")
+            .json(store)
+        )
+    raw_store.mark_committed(spark, store, [r["snapshot"] for r in counts])
+    log.info("resumed ingestion: kept %d snapshots, wrote %d", len(done) + len(counts) - len(partial), len(partial))
     return raw_store.read_snapshots(spark, store, schema=schemas.INGESTED_LISTING)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.scores import condition_score as condition_score_of
-from pricelens.functions.scores import train_test_label
+from pricelens.functions.scores import price_per_gb, train_test_label
 from pricelens.functions.title import (
     ACCESSORY_TERMS,
     BRAND_RULES,
@@ -378,7 +378,9 @@ def feature_text_parsed(spark: SparkSession, folder: str) -> DataFrame:
 def brand_prices(spark: SparkSession, folder: str) -> DataFrame:
     """What each brand's phones cost: listings, price range, mean price and
     mean price per GB over cleaned listings."""
-    filled = _filled(spark, folder)
+    specs = _specs(spark, folder)
+    filled = features.impute(specs, features.fit_medians(specs, columns=("storage_gb",)))
+    filled = filled.withColumn("price_per_gb", price_per_gb("price", "storage_gb"))
     return filled.groupBy("brand").agg(
         F.count(F.lit(1)).alias("listings"),
         F.avg("price").alias("avg_price"),
@@ -512,7 +514,7 @@ def late_landings(spark: SparkSession, folder: str) -> DataFrame:
     (landed late, in a later run), and their share. A label that is not a
     ``yyyyMMdd_HHmmss`` time gives null late counts."""
     raw = raw_listings(spark, folder).select("snapshot", "fetched_at")
-    start = F.try_to_timestamp(F.col("snapshot"), F.lit("yyyyMMdd_HHmmss"))
+    start = F.try_to_timestamp(F.concat("snapshot", F.lit(" +0000")), F.lit("yyyyMMdd_HHmmss xx"))  # labels are in UTC
     late = F.col("fetched_at") < start
     per = raw.groupBy("snapshot").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -237,7 +237,6 @@ def stored_predictions(spark: SparkSession, folder: str) -> DataFrame:
     _, _, scored = _scored(spark, folder)
     path = run_dir(spark, "predictions")
     predictions_store.save_predictions(scored, path)
-    predictions_store.save_predictions(scored, path)
     return predictions_store.load_predictions(spark, path)
 
 

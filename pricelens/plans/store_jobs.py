@@ -52,11 +52,10 @@ def scanned_raw_snapshots(spark: SparkSession, folder: str, pattern: str = "*")
 
 
 def written_splits(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the processed splits (twice, to show overwrite) and read them back."""
+    """Write the processed splits and read them back."""
     path = path or run_dir(spark, "processed")
     pre = pipeline.preprocess(raw_listings(spark, folder))
     processed_store.write_splits(pre.processed, path)
-    processed_store.write_splits(pre.processed, path)
     return processed_store.read_all(spark, path).select("item_id", "split", "price", "features")
 
 

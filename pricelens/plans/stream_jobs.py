@@ -1,8 +1,8 @@
 """Streaming jobs run to the end of their input, returning the final table.
 
-The input folder is watched as a file stream source; only the files of the
-table a job reads are picked up (``pathGlobFilter``), so the same landing
-folder can hold several tables.
+A table is one Parquet file or a folder of part files. A file stream takes
+folders or patterns, so its source is a pattern that matches just the table,
+which covers both.
 """
 
 from __future__ import annotations
@@ -13,24 +13,25 @@ from pricelens.session import run_dir
 from pricelens.streaming import hourly_counts, ingest_stream, upsert_stream
 
 
+def stream_source(folder: str, table: str) -> str:
+    """A path pattern that matches the table ``table`` of ``folder`` and nothing else."""
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
+
+
 def streamed_ingestion(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the landed pages as a stream; the emitted raw listing rows."""
     work = run_dir(spark, "page-stream")
-    return ingest_stream.run_to_end(spark, folder, f"{work}/state", f"{work}/out", file_glob="search_pages.parquet")
+    return ingest_stream.run_to_end(spark, stream_source(folder, "search_pages"), f"{work}/state", f"{work}/out")
 
 
 def streamed_current_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert raw listings read as a stream into the current-listings table."""
     work = run_dir(spark, "listing-stream")
-    return upsert_stream.run_to_end(
-        spark, folder, f"{work}/table", f"{work}/checkpoint", file_glob="raw_listings.parquet"
-    )
+    return upsert_stream.run_to_end(spark, stream_source(folder, "raw_listings"), f"{work}/table", f"{work}/checkpoint")
 
 
 def streamed_keyword_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Listings per keyword and hour, counted from the streamed ingestion."""
     work = run_dir(spark, "hourly-stream")
-    ingest_stream.run_to_end(
-        spark, folder, f"{work}/ingest-state", f"{work}/rows", file_glob="search_pages.parquet"
-    )
-    return hourly_counts.run_to_end(spark, f"{work}/rows/emit=*/snapshot=*", f"{work}/count-state")
+    ingest_stream.run_to_end(spark, stream_source(folder, "search_pages"), f"{work}/ingest-state", f"{work}/rows")
+    return hourly_counts.run_to_end(spark, f"{work}/rows", f"{work}/count-state")

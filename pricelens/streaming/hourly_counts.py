@@ -1,13 +1,12 @@
 """Hourly listing counts per keyword from the streamed ingestion output.
 
-The stream reads the emitted listing rows, keeps per-batch partial counts per
-(keyword, UTC hour, page) in a state table written under the checkpoint, and
-rolls them up to (keyword, window_start) with the number of distinct pages.
-Nothing is dropped for lateness: a page that lands days late adds to the
-window of its own fetch time whenever it arrives. Partial counts are written
-per batch id, so a replayed batch overwrites its own contribution; each batch
-also writes the refreshed totals of the windows it touched under
-``updates/batch=<id>``.
+The stream reads the emitted listing rows and keeps partial counts per emission
+and page, written per batch id, so a replayed batch overwrites its own. A total
+adds up the partial counts of each group's newest emission, so a group emitted
+again after a late page replaces what it counted before. Nothing is dropped for
+lateness: a page that lands days late counts in the window of its own fetch
+time. Each batch also writes the refreshed totals of the windows it touched
+under ``updates/batch=<id>``.
 """
 
 from __future__ import annotations
@@ -17,12 +16,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelens import schemas
+from pricelens.streaming import ingest_stream
+
+
+PARTIAL = "snapshot string, keyword string, emit string, window_start timestamp, page_id bigint, items bigint"
 
 
 def hourly(rows: DataFrame) -> DataFrame:
-    """(keyword, window_start, page_id, items) partial counts."""
-    w = F.window("fetched_at", "1 hour")
-    return rows.groupBy("keyword", w.start.alias("window_start"), "page_id").agg(F.count(F.lit(1)).alias("items"))
+    """Partial counts per emission, window and page; emission and snapshot are in the files' paths."""
+    path = F.url_decode(F.col("_metadata.file_path"))
+    return rows.groupBy(
+        F.regexp_extract(path, "/snapshot=([^/]*)/", 1).alias("snapshot"),
+        "keyword",
+        F.regexp_extract(path, "/emit=([^/]*)/", 1).alias("emit"),
+        F.window("fetched_at", "1 hour").start.alias("window_start"),
+        "page_id",
+    ).agg(F.count(F.lit(1)).alias("items"))
 
 
 def roll_up(partials: DataFrame) -> DataFrame:
@@ -32,22 +41,23 @@ def roll_up(partials: DataFrame) -> DataFrame:
     )
 
 
-def start(spark: SparkSession, source_glob: str, state: str) -> StreamingQuery:
+def start(spark: SparkSession, emitted: str, state: str) -> StreamingQuery:
+    """Count the rows that the ingestion stream emits to the folder ``emitted``."""
     rows = (
         spark.readStream.schema(schemas.INGESTED_LISTING)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
-        .json(source_glob)
+        .json(f"{emitted}/emit=*/snapshot=*")
+        .select("*", "_metadata")
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{batch_id:08d}"
-        partial = hourly(batch)
-        partial.write.mode("overwrite").parquet(f"{state}/partials/batch={tag}")
-        # Emit the refreshed totals of the windows this batch touched.
-        spark_ = batch.sparkSession
-        touched = spark_.read.parquet(f"{state}/partials/batch={tag}").select("keyword", "window_start").distinct()
-        updated = current_counts(spark_, state).join(touched, ["keyword", "window_start"], "left_semi")
-        updated.write.mode("overwrite").parquet(f"{state}/updates/batch={tag}")
+        tag, session = f"{batch_id:08d}", batch.sparkSession
+        hourly(batch).write.mode("overwrite").parquet(f"{state}/partials/batch={tag}")
+        partials = session.read.schema(PARTIAL).parquet(f"{state}/partials/batch=*")
+        groups = session.read.schema(PARTIAL).parquet(f"{state}/partials/batch={tag}").select("snapshot", "keyword").distinct()
+        windows = partials.join(groups, ["snapshot", "keyword"], "left_semi").select("keyword", "window_start").distinct()
+        touched = partials.join(windows, ["keyword", "window_start"], "left_semi")
+        roll_up(_newest(touched, emitted)).write.mode("overwrite").parquet(f"{state}/updates/batch={tag}")
 
     return (
         rows.writeStream.foreachBatch(process)
@@ -57,16 +67,18 @@ def start(spark: SparkSession, source_glob: str, state: str) -> StreamingQuery:
     )
 
 
-def current_counts(spark: SparkSession, state: str) -> DataFrame:
-    partials = spark.read.schema("keyword string, window_start timestamp, page_id bigint, items bigint").parquet(
-        f"{state}/partials/batch=*"
-    )
-    return roll_up(partials)
+def _newest(partials: DataFrame, emitted: str) -> DataFrame:
+    newest = ingest_stream.newest_emissions(partials.sparkSession, emitted)
+    return partials.join(newest, ["snapshot", "keyword", "emit"], "left_semi")
+
+
+def current_counts(spark: SparkSession, emitted: str, state: str) -> DataFrame:
+    return roll_up(_newest(spark.read.schema(PARTIAL).parquet(f"{state}/partials/batch=*"), emitted))
 
 
-def run_to_end(spark: SparkSession, source_glob: str, state: str) -> DataFrame:
-    q = start(spark, source_glob, state)
+def run_to_end(spark: SparkSession, emitted: str, state: str) -> DataFrame:
+    q = start(spark, emitted, state)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return current_counts(spark, state)
+    return current_counts(spark, emitted, state)

@@ -1,18 +1,17 @@
 """Streaming ingestion of landed search pages.
 
 Pages arrive in any order and any batch split. The stop rule needs every page
-of a (snapshot, keyword) up to its stop point, so each micro-batch first
-parses its pages once into the staging layout of ``pricelens.operators.ingest``
-and lands them in a page store, then emits the rows of every group whose stop
-point is now known (a failed, empty or short page, or page 199, with all pages
-before it present) and that no earlier batch emitted. Groups that end at a
-missing page can only be decided once the input is exhausted; ``finish``
-emits them.
-
-Exactly once: a batch writes its landed pages and its emitted rows to folders
-named by the batch id, overwriting, and decides what is new against the
-emissions of *other* batches only. A batch replayed after a crash therefore
-recomputes and rewrites the same output instead of adding to it.
+of a (snapshot, keyword) up to its stop point, so each micro-batch parses its
+pages once into the staging layout of ``pricelens.operators.ingest``, lands
+them in a page store, and then decides the groups it touched anew. A group
+whose stop point is known (a failed, empty or short page, or page 199, with all
+pages before it present) is emitted whole. If a later landing touches it again,
+it is emitted again, and its newest emission replaces the earlier ones. Groups
+that end at a missing page can only be decided once the input is exhausted;
+``finish`` emits them.
+
+Emissions are folders named by batch, listed in ``decided`` once complete. A
+complete emission is never rewritten, so jobs may read the folders as a stream.
 """
 
 from __future__ import annotations
@@ -24,9 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelens import schemas
 from pricelens.operators import ingest
-from pricelens.operators.joins import broadcast_if_small
 
-FINAL_TAG = "final"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -37,9 +34,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 LANDED = T.StructType(ingest.STAGED.fields + [T.StructField("batch", T.StringType())])
 
-# Newly decided groups are listed on the driver (for folder pruning) up to this many.
-PRUNE_MAX_GROUPS = 1_000
-
 
 def landed_pages(spark: SparkSession, state: str) -> DataFrame | None:
     """All staged page rows landed so far (None before the first batch).
@@ -52,61 +46,54 @@ def landed_pages(spark: SparkSession, state: str) -> DataFrame | None:
     return spark.read.schema(LANDED).option("basePath", f"{state}/landed").parquet(f"{state}/landed")
 
 
-def emitted_rows(spark: SparkSession, out: str, exclude: str | None = None) -> DataFrame:
-    if not _exists(spark, out):
+def newest_emissions(spark: SparkSession, out: str) -> DataFrame:
+    """Which emission counts for each group emitted so far: ``snapshot``, ``keyword``, ``emit``."""
+    if not _exists(spark, f"{out}/_decided"):
+        return spark.createDataFrame([], "snapshot string, keyword string, emit string")
+    decided = spark.read.schema("snapshot string, keyword string, emit string").parquet(f"{out}/_decided/*")
+    return decided.groupBy(*ingest.GROUP).agg(F.max("emit").alias("emit"))
+
+
+def emitted_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The rows of each group's newest emission."""
+    if not _exists(spark, f"{out}/_decided"):
         return spark.createDataFrame([], schemas.INGESTED_LISTING)
-    df = (
+    rows = (
         spark.read.schema(T.StructType(schemas.INGESTED_LISTING.fields + [T.StructField("emit", T.StringType())]))
         .option("basePath", out)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
         .json(f"{out}/emit=*")
     )
-    if exclude is not None:
-        df = df.where(F.col("emit") != exclude)
-    return df
+    return rows.join(newest_emissions(spark, out), [*ingest.GROUP, "emit"], "left_semi")
 
 
-def emit_decided(spark: SparkSession, state: str, out: str, tag: str, final: bool = False) -> None:
-    """Write the rows of newly decided groups to ``out/emit=<tag>``."""
-    staged = landed_pages(spark, state)
-    if staged is None:
+def _emit(spark: SparkSession, state: str, out: str, tag: str, groups: DataFrame, missing: bool) -> None:
+    """Emit those of ``groups`` that can be decided; with ``missing`` also those that end at a missing page."""
+    if _exists(spark, f"{out}/_decided/{tag}/_SUCCESS"):
         return
+    staged = landed_pages(spark, state).join(groups, list(ingest.GROUP), "left_semi")
     decisions = ingest.decisions_of(staged)
-    stops = ingest.stop_table(decisions)
-    decided = stops if final else stops.where(F.col("stop") != "missing")
-    done = spark.read.parquet(f"{state}/decided") if _exists(spark, f"{state}/decided") else None
-    if done is not None:
-        done = done.where(F.col("tag") != tag).select(*ingest.GROUP)
-        decided = decided.join(done, list(ingest.GROUP), "left_anti")
-    groups = decided.select(*ingest.GROUP)
-    listed = groups.limit(PRUNE_MAX_GROUPS + 1).collect()
-    if len(listed) <= PRUNE_MAX_GROUPS:
-        wanted = F.lit(False)
-        for g in listed:
-            wanted = wanted | ((F.col("snapshot") == g["snapshot"]) & (F.col("keyword") == g["keyword"]))
-        new_rows = staged.where(wanted)
-    else:
-        new_rows = staged.join(broadcast_if_small(groups), list(ingest.GROUP), "left_semi")
-    rows = ingest.ingested_rows(new_rows, decisions)
-    (
-        rows.write.mode("overwrite")
-        .partitionBy("snapshot")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .option("ignoreNullFields", "false")
-        .json(f"{out}/emit={tag}")
-    )
-    # Record the decided groups last: a crash before this line replays the batch.
-    groups.withColumn("tag", F.lit(tag)).write.mode("overwrite").parquet(f"{state}/decided/tag={tag}")
+    decided = ingest.stop_table(decisions)
+    if not missing:
+        decided = decided.where(F.col("stop") != "missing")
+    decided = decided.select(*ingest.GROUP)
+    if not _exists(spark, f"{out}/emit={tag}/_SUCCESS"):
+        rows = ingest.ingested_rows(staged.join(decided, list(ingest.GROUP), "left_semi"), decisions)
+        (
+            rows.write.mode("overwrite")
+            .partitionBy("snapshot")
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .option("ignoreNullFields", "false")
+            .json(f"{out}/emit={tag}")
+        )
+    decided.withColumn("emit", F.lit(tag)).write.mode("overwrite").parquet(f"{out}/_decided/{tag}")
 
 
 def start(
-    spark: SparkSession, source: str, state: str, out: str, max_files: int | None = None, file_glob: str | None = None
+    spark: SparkSession, source: str, state: str, out: str, max_files: int | None = None
 ) -> StreamingQuery:
-    """Start the ingestion stream over the Parquet page files in folder ``source``
-    (only files matching ``file_glob`` when given)."""
+    """Start the ingestion stream over the Parquet page files that ``source`` names."""
     reader = spark.readStream.schema(schemas.SEARCH_PAGE)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     pages = reader.parquet(source)
@@ -115,7 +102,8 @@ def start(
         tag = f"b{batch_id:08d}"
         staged = ingest.stage(batch, materialize_to_work_dir=False)
         staged.write.mode("overwrite").partitionBy("snapshot", "keyword").parquet(f"{state}/landed/batch={tag}")
-        emit_decided(batch.sparkSession, state, out, tag)
+        touched = landed_pages(batch.sparkSession, state).where(F.col("batch") == tag).select(*ingest.GROUP).distinct()
+        _emit(batch.sparkSession, state, out, tag, touched, missing=False)
 
     return (
         pages.writeStream.foreachBatch(process)
@@ -126,14 +114,27 @@ def start(
 
 
 def finish(spark: SparkSession, state: str, out: str) -> None:
-    """After the input is exhausted, emit the groups still waiting."""
-    emit_decided(spark, state, out, FINAL_TAG, final=True)
+    """After the input is exhausted, emit the groups still waiting for a page.
+
+    Those are the groups that have had pages since they were last emitted, if
+    ever. Finishing again without new pages does nothing.
+    """
+    landed = landed_pages(spark, state)
+    if landed is None:
+        return
+    last = landed.groupBy(*ingest.GROUP).agg(F.max("batch").alias("batch"))
+    emitted = newest_emissions(spark, out)
+    waiting = last.join(emitted, list(ingest.GROUP), "left").where(F.col("emit").isNull() | (F.col("emit") < F.col("batch")))
+    if waiting.isEmpty():
+        return
+    tag = last.agg(F.max("batch")).first()[0] + "-end"
+    _emit(spark, state, out, tag, waiting.select(*ingest.GROUP), missing=True)
 
 
 def run_to_end(
-    spark: SparkSession, source: str, state: str, out: str, max_files: int | None = None, file_glob: str | None = None
+    spark: SparkSession, source: str, state: str, out: str, max_files: int | None = None
 ) -> DataFrame:
-    q = start(spark, source, state, out, max_files, file_glob)
+    q = start(spark, source, state, out, max_files)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -1,9 +1,8 @@
 """Streaming upsert of raw listings into the current-listings table.
 
 Each micro-batch is merged by item id into the versioned table of
-``pricelens.operators.merge`` with the batch id as the version number, so a
-batch replayed after a restart finds its version already written and changes
-nothing; a stored row is only replaced by a later fetch.
+``pricelens.operators.merge``, which may exist already. A stored row is only
+replaced by a later fetch, so a batch replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -16,17 +15,15 @@ from pricelens.operators import merge
 
 
 def start(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None, file_glob: str | None = None
+    spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None
 ) -> StreamingQuery:
     reader = spark.readStream.schema(schemas.RAW_LISTING)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     rows = reader.parquet(source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_batch(batch.sparkSession, table, batch, version=batch_id + 1)
+        merge.merge_batch(batch.sparkSession, table, batch)
 
     return (
         rows.writeStream.foreachBatch(process)
@@ -37,9 +34,9 @@ def start(
 
 
 def run_to_end(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None, file_glob: str | None = None
+    spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    q = start(spark, source, table, checkpoint, max_files, file_glob)
+    q = start(spark, source, table, checkpoint, max_files)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -100,3 +100,9 @@ def test_fitting_on_train_rows_only(spark, data_dir):
     train_only = features.ListingFeatures.fit(specs.where(train_test_label("item_id") == "train"))
     assert pre.features.medians == train_only.medians and pre.features.means == train_only.means
     assert pre.processed.where(F.col("split") == "test").count() > 0
+
+
+def test_one_hot_of_more_than_ten_thousand_labels(spark):
+    labels = [f"label {i}" for i in range(10_001)]
+    rows = spark.createDataFrame([("label 10000",), ("other",), (None,)], "c string").select(features.one_hot("c", labels)).collect()
+    assert [(len(r[0]), sum(r[0])) for r in rows] == [(10_001, 1.0), (10_001, 0.0), (10_001, 0.0)] and rows[0][0][10_000] == 1.0

@@ -84,7 +84,7 @@ def test_bucket_and_histogram_counts_add_up(spark, errors):
 def test_exact_quantiles_law(spark, values, direct):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     present = np.array([v for v in values if v is not None])
-    out = exact_quantiles(df, "v", [0.0, 0.3, 0.5, 1.0], ["a", "b", "c", "d"], direct_max=10**6 if direct else 0, buckets=3).collect()
+    out = exact_quantiles(df, "v", [0.0, 0.3, 0.5, 1.0], ["a", "b", "c", "d"], range_values=10**6 if direct else 2).collect()
     if present.size == 0:
         assert out == []
         return

@@ -114,3 +114,11 @@ def test_text_to_vector_rejects_non_numbers(spark):
     assert df.select(text_to_vector("t", "lenient")).first()[0][3:] == [0.0, 0.0]
     with pytest.raises(Exception, match="not a number"):
         df.select(text_to_vector("t", "strict")).collect()
+
+
+def test_rows_appended_to_a_merged_snapshot_are_merged(spark, odd_raw):
+    table = run_dir(spark, "test-appended")
+    some = odd_raw.where(F.crc32("item_id") % 2 == 0)
+    merge.merge_snapshots_in_order(some, table)
+    merged = merge.merge_snapshots_in_order(odd_raw, table)
+    assert rows_of(merged.select("item_id", "fetched_at")) == rows_of(listing_dedup(odd_raw).select("item_id", "fetched_at"))

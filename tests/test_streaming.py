@@ -29,7 +29,7 @@ def test_page_stream_equals_batch_across_restarts(spark, data_dir):
     want = rows_of(ingest.ingested_rows(ingest.stage(pages)), cols)
     assert got == want
 
-    counts = hourly_counts.run_to_end(spark, f"{out}/emit=*/snapshot=*", f"{work}/counts")
+    counts = hourly_counts.run_to_end(spark, out, f"{work}/counts")
     batch = ingest.ingested_rows(ingest.stage(pages)).groupBy("keyword", F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("items"), F.count_distinct("page_id").alias("pages")
     )
@@ -66,11 +66,43 @@ def test_hourly_counts_take_pages_that_land_days_late(spark):
     spark.createDataFrame(first, schemas.SEARCH_PAGE).coalesce(1).write.mode("append").parquet(f"{work}/src")
     state, out = f"{work}/state", f"{work}/out"
     ingest_stream.run_to_end(spark, f"{work}/src", state, out)
-    counts1 = hourly_counts.run_to_end(spark, f"{out}/emit=*/snapshot=*", f"{work}/counts")
+    counts1 = hourly_counts.run_to_end(spark, out, f"{work}/counts")
     assert rows_of(counts1, ["items", "pages"]) == [(3, 2)]
     # The late page lands later as a new file, nine days behind in event time;
     # both streams resume from their checkpoints.
     spark.createDataFrame(late, schemas.SEARCH_PAGE).coalesce(1).write.mode("append").parquet(f"{work}/src")
     ingest_stream.run_to_end(spark, f"{work}/src", state, out)
-    counts2 = hourly_counts.run_to_end(spark, f"{out}/emit=*/snapshot=*", f"{work}/counts")
+    counts2 = hourly_counts.run_to_end(spark, out, f"{work}/counts")
     assert sorted(rows_of(counts2, ["items", "pages"])) == [(1, 1), (3, 2)]
+
+
+def test_streams_read_a_file_and_a_folder_of_parts_alike(spark, data_dir):
+    from pricelens.plans.stream_jobs import stream_source
+
+    work = run_dir(spark, "test-layouts")
+    raw = spark.read.parquet(f"{data_dir}/odd/raw_listings.parquet").select(*schemas.RAW_COLUMNS)
+    raw.repartition(3).write.parquet(f"{work}/raw_listings.parquet")
+    for folder, name in ((work, "parts"), (f"{data_dir}/odd", "file")):
+        table = upsert_stream.run_to_end(spark, stream_source(folder, "raw_listings"), f"{work}/{name}", f"{work}/{name}-state")
+        assert rows_of(table, ["item_id", "fetched_at"]) == rows_of(listing_dedup(raw), ["item_id", "fetched_at"])
+
+
+def test_a_later_landing_corrects_its_group(spark):
+    import json
+    from datetime import datetime
+
+    work = run_dir(spark, "test-corrections")
+    # Made-up search results: the second landing repeats page 0 under a smaller page_id.
+    item = {"itemId": "v1|1|0", "title": "iPhone", "price": {"value": "10.00"}}
+    body = json.dumps({"limit": 2, "itemSummaries": [item]})
+    state, out = f"{work}/state", f"{work}/out"
+    landings = [(9, datetime(2026, 3, 1, 12, 5)), (3, datetime(2026, 3, 1, 10, 5))]
+    for at, (page_id, fetched) in enumerate(landings):
+        page = spark.createDataFrame([(page_id, "s1", "k", 0, fetched, body)], schemas.SEARCH_PAGE)
+        page.coalesce(1).write.mode("append").parquet(f"{work}/src")
+        rows = ingest_stream.run_to_end(spark, f"{work}/src", state, out)
+        ingest_stream.finish(spark, state, out)
+        batch = ingest.ingested_rows(ingest.stage(spark.read.parquet(f"{work}/src")))
+        assert rows_of(rows, ["page_id", "item_id"]) == rows_of(batch, ["page_id", "item_id"]) == [(landings[at][0], "v1|1|0")]
+        counts = hourly_counts.run_to_end(spark, out, f"{work}/counts")
+        assert rows_of(counts, ["items", "pages"]) == [(1, 1)]
