@@ -289,6 +289,7 @@ class ListingFeatures:
         camera: str = "linear",
         condition_scores: tuple | None = None,
         numeric: tuple = NUMERIC_FEATURES,
+        median_fallback: dict[str, float] | None = None,
     ) -> ListingFeatures:
         """Fit on cleaned listings that already carry the title specs.
 
@@ -296,7 +297,7 @@ class ListingFeatures:
         deviation of the seven numeric features after imputation. One-hot slot
         statistics follow exactly from the label counts.
         """
-        medians = fit_medians(cleaned, approximate=approximate_medians)
+        medians = fit_medians(cleaned, approximate=approximate_medians, fallback=median_fallback)
         labels, counts = fit_labels(cleaned, with_counts=True)
         state = cls(medians, labels, camera=camera, condition_scores=condition_scores, numeric=tuple(numeric))
         n, means, stds = numeric_stats(with_derived(impute(cleaned, medians), camera, condition_scores), numeric)

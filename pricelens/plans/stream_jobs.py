@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelens.plans import pipeline
 from pricelens.session import run_dir
-from pricelens.streaming import hourly_counts, ingest_stream, upsert_stream
+from pricelens.sources import model_store
+from pricelens.sources.tables import raw_listings
+from pricelens.streaming import hourly_counts, ingest_stream, price_alerts, price_scoring, upsert_stream
 
 
 def stream_source(folder: str, table: str) -> str:
@@ -35,3 +38,25 @@ def streamed_keyword_hourly_counts(spark: SparkSession, folder: str) -> DataFram
     work = run_dir(spark, "hourly-stream")
     ingest_stream.run_to_end(spark, stream_source(folder, "search_pages"), f"{work}/ingest-state", f"{work}/rows")
     return hourly_counts.run_to_end(spark, f"{work}/rows", f"{work}/count-state")
+
+
+def streamed_price_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Phones whose price fell by a tenth or more between two fetches, from listings read as a stream."""
+    work = run_dir(spark, "price-alerts")
+    return price_alerts.run_to_end(spark, stream_source(folder, "raw_listings"), f"{work}/state", f"{work}/alerts")
+
+
+def save_price_model(spark: SparkSession, raw: DataFrame, path: str) -> None:
+    """Train the price model on raw listings; save its weights and feature state under ``path``."""
+    prepared = pipeline.preprocess(raw)
+    fitted = pipeline.fit_price_model(prepared.processed, prepared.features.width, prepared.features.slots)
+    model_store.save_model(spark, fitted.weights, fitted.slots, f"{path}/weights")
+    model_store.save_feature_state(spark, prepared.features, f"{path}/features")
+
+
+def streamed_price_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save a price model, then score every phone on the search pages as they stream in."""
+    work = run_dir(spark, "price-scoring")
+    save_price_model(spark, raw_listings(spark, folder), f"{work}/model")
+    pages = stream_source(folder, "search_pages")
+    return price_scoring.run_to_end(spark, pages, f"{work}/model", f"{work}/checkpoint", f"{work}/scored")

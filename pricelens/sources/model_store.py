@@ -1,14 +1,17 @@
-"""The fitted price model as one small JSON document, and its coefficient table."""
+"""The fitted price model and its feature state as small JSON documents, and the coefficient table."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens import schemas
+from pricelens.operators.features import ListingFeatures
 
 
 def save_model(spark: SparkSession, weights: Sequence[float], slot_names: Sequence[str], path: str) -> str:
@@ -45,3 +48,12 @@ def load_weights(spark: SparkSession, path: str) -> list[float]:
     if row is None:
         raise ValueError(f"no model at {path}")
     return list(row["weights"])
+
+
+def save_feature_state(spark: SparkSession, state: ListingFeatures, path: str) -> None:
+    """Overwrite the fitted feature state that belongs to a model."""
+    spark.createDataFrame([(json.dumps(asdict(state)),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def load_feature_state(spark: SparkSession, path: str) -> ListingFeatures:
+    return ListingFeatures(**json.loads(spark.read.text(path, wholetext=True).first()[0]))

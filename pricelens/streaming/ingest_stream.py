@@ -23,14 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelens import schemas
 from pricelens.operators import ingest
-
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
+from pricelens.session import path_exists
 
 LANDED = T.StructType(ingest.STAGED.fields + [T.StructField("batch", T.StringType())])
 
@@ -41,14 +34,14 @@ def landed_pages(spark: SparkSession, state: str) -> DataFrame | None:
     Stored as ``batch=<tag>/snapshot=<label>/keyword=<kw>`` folders, so a
     filter on (snapshot, keyword) reads only those groups' files.
     """
-    if not _exists(spark, f"{state}/landed"):
+    if not path_exists(spark, f"{state}/landed"):
         return None
     return spark.read.schema(LANDED).option("basePath", f"{state}/landed").parquet(f"{state}/landed")
 
 
 def newest_emissions(spark: SparkSession, out: str) -> DataFrame:
     """Which emission counts for each group emitted so far: ``snapshot``, ``keyword``, ``emit``."""
-    if not _exists(spark, f"{out}/_decided"):
+    if not path_exists(spark, f"{out}/_decided"):
         return spark.createDataFrame([], "snapshot string, keyword string, emit string")
     decided = spark.read.schema("snapshot string, keyword string, emit string").parquet(f"{out}/_decided/*")
     return decided.groupBy(*ingest.GROUP).agg(F.max("emit").alias("emit"))
@@ -56,7 +49,7 @@ def newest_emissions(spark: SparkSession, out: str) -> DataFrame:
 
 def emitted_rows(spark: SparkSession, out: str) -> DataFrame:
     """The rows of each group's newest emission."""
-    if not _exists(spark, f"{out}/_decided"):
+    if not path_exists(spark, f"{out}/_decided"):
         return spark.createDataFrame([], schemas.INGESTED_LISTING)
     rows = (
         spark.read.schema(T.StructType(schemas.INGESTED_LISTING.fields + [T.StructField("emit", T.StringType())]))
@@ -69,7 +62,7 @@ def emitted_rows(spark: SparkSession, out: str) -> DataFrame:
 
 def _emit(spark: SparkSession, state: str, out: str, tag: str, groups: DataFrame, missing: bool) -> None:
     """Emit those of ``groups`` that can be decided; with ``missing`` also those that end at a missing page."""
-    if _exists(spark, f"{out}/_decided/{tag}/_SUCCESS"):
+    if path_exists(spark, f"{out}/_decided/{tag}/_SUCCESS"):
         return
     staged = landed_pages(spark, state).join(groups, list(ingest.GROUP), "left_semi")
     decisions = ingest.decisions_of(staged)
@@ -77,7 +70,7 @@ def _emit(spark: SparkSession, state: str, out: str, tag: str, groups: DataFrame
     if not missing:
         decided = decided.where(F.col("stop") != "missing")
     decided = decided.select(*ingest.GROUP)
-    if not _exists(spark, f"{out}/emit={tag}/_SUCCESS"):
+    if not path_exists(spark, f"{out}/emit={tag}/_SUCCESS"):
         rows = ingest.ingested_rows(staged.join(decided, list(ingest.GROUP), "left_semi"), decisions)
         (
             rows.write.mode("overwrite")

@@ -7,6 +7,7 @@ import pytest
 
 from pricelens.plans import ingest_jobs as I
 from pricelens.plans import listing_jobs as L
+from pricelens.plans import market_jobs as M
 
 CASES = [
     (L.latest_listings, L.LATEST_LISTINGS_SQL),
@@ -36,6 +37,11 @@ CASES = [
     (L.snapshot_brand_prices, L.SNAPSHOT_BRAND_PRICES_SQL),
     (I.flattened_pages, I.TAKEN_ITEMS_SQL),
     (I.keyword_run_log, I.KEYWORD_RUN_LOG_SQL),
+    (M.listing_history, M.LISTING_HISTORY_SQL),
+    (M.brand_index, M.BRAND_INDEX_SQL),
+    (M.keyword_quality, M.KEYWORD_QUALITY_SQL),
+    (M.listing_context, M.LISTING_CONTEXT_SQL),
+    (M.seller_advice, M.SELLER_ADVICE_SQL),
 ]
 
 # Where tied latest fetches differ, any survivor is right; compare keys only.
@@ -53,7 +59,7 @@ def norm(v):
 def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("raw_listings", "search_pages", "search_terms", "condition_codes"):
+    for t in ("raw_listings", "search_pages", "search_terms", "condition_codes", "keyword_brands"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
