@@ -216,18 +216,6 @@ def slot_names(labels: dict[str, list[str]], numeric=NUMERIC_FEATURES) -> list[s
     )
 
 
-def fit_scaler(df: DataFrame, width: int, col: str = "features_raw") -> tuple[list[float], list[float]]:
-    """Mean and sample standard deviation of every slot of an assembled vector."""
-    v = F.col(col)
-    aggs = []
-    for j in range(width):
-        aggs += [F.avg(v[j]).alias(f"m{j}"), F.stddev_samp(v[j]).alias(f"s{j}")]
-    row = df.agg(*aggs).first()
-    means = [float(row[f"m{j}"]) if row[f"m{j}"] is not None else 0.0 for j in range(width)]
-    stds = [float(row[f"s{j}"]) if row[f"s{j}"] is not None else 0.0 for j in range(width)]
-    return means, stds
-
-
 def numeric_stats(df: DataFrame, columns=NUMERIC_FEATURES) -> tuple[int, list[float], list[float]]:
     """Row count, mean and sample deviation of each numeric feature column."""
     aggs = [F.count(F.lit(1)).alias("_n")]

@@ -31,8 +31,8 @@ DEFAULT_LIMIT = 200
 MAX_PAGE = 199
 GROUP = ("snapshot", "keyword")
 
-# A money amount must be a plain decimal number to be used.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A money amount must be a decimal number, perhaps with an exponent and white space around it, to be used.
+AMOUNT = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 
 
 def spread(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -196,7 +196,7 @@ def decisions_of(staged: DataFrame, write: bool = True) -> DataFrame:
 
 
 def _amount(value: Column) -> Column:
-    return F.when(value.rlike(PLAIN_DECIMAL), value.try_cast("double"))
+    return F.regexp_extract(value, AMOUNT, 1).try_cast("double")
 
 
 RAW_FIELDS = tuple(c for c in schemas.RAW_COLUMNS if c != "snapshot")
@@ -207,7 +207,7 @@ def _normalized(exploded: DataFrame) -> DataFrame:
 
     price is ``price.value`` when a ``price`` object is present (0.0 when it
     has no value), otherwise ``currentBidPrice.value``; an amount that is not
-    a plain decimal marks the item malformed. currency is ``price.currency``
+    a number marks the item malformed. currency is ``price.currency``
     when present, else 'USD' (so bid-only items are labelled USD).
     """
     it = F.col("it")
@@ -216,7 +216,7 @@ def _normalized(exploded: DataFrame) -> DataFrame:
     price = F.when(has_price_obj, F.when(it.price.value.isNull(), F.lit(0.0)).otherwise(_amount(it.price.value))).otherwise(
         _amount(it.currentBidPrice.value)
     )
-    malformed = F.coalesce(chosen.isNotNull() & ~chosen.rlike(PLAIN_DECIMAL), F.lit(False))
+    malformed = F.coalesce(chosen.isNotNull() & ~chosen.rlike(AMOUNT), F.lit(False))
     currency = F.when(has_price_obj & it.price.currency.isNotNull(), it.price.currency).otherwise(F.lit("USD"))
     return exploded.select(
         *PAGE_COLUMNS,

@@ -141,8 +141,8 @@ def gradient_descent(
     """Full-batch descent from zero; returns final weights and the RMSE history.
 
     Step t records the training RMSE of the weights before update t, then sets
-    ``w ← w − rate·(G w − b)/n``; with a penalty it then subtracts
-    ``rate·penalty·w'`` where w' is w with the intercept zeroed.
+    ``w ← w − rate·((G w − b)/n + penalty·w')``, where w' is w with the
+    intercept zeroed.
     """
     if m.n == 0:
         raise ValueError("no training rows")
@@ -153,11 +153,9 @@ def gradient_descent(
     with np.errstate(over="ignore", invalid="ignore"):
         for _ in range(iterations):
             history.append(m.rmse(w))
-            w = w - rate * (G @ w - b)
-            if penalty:
-                shrink = w.copy()
-                shrink[0] = 0.0
-                w = w - rate * penalty * shrink
+            shrink = penalty * w
+            shrink[0] = 0.0
+            w = w - rate * (G @ w - b + shrink)
     return w, history
 
 
@@ -169,10 +167,6 @@ def least_squares(m: Moments, rcond: float = 1e-10) -> np.ndarray:
     return w
 
 
-def predict(df: DataFrame, weights: Sequence[float], features: str = "features", out: str = "predicted_price"):
-    return df.withColumn(out, dot_with(features, weights))
-
-
 def gradient_sums(df: DataFrame, weights: Sequence[float], features: str = "features", label: str = "price"):
     """One row: ``grad`` = Σ e·x (x prefixed by 1), ``sse`` = Σ e², ``n``.
 

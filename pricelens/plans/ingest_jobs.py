@@ -198,7 +198,7 @@ SELECT snapshot, keyword, pages_landed, pages_taken, items, stop FROM g
 )
 
 # Item price rules in SQL: a present ``price`` object gives its value (0 when
-# it has none), else the bid; an amount that is not a plain decimal drops the
+# it has none), else the bid; an amount that is not a decimal number drops the
 # item; a missing, NaN or zero price is not kept.
 _KEPT_SQL = """
 , elems AS (SELECT snapshot, keyword, json_extract(arr, '$[' || pos || ']') AS e
@@ -217,7 +217,7 @@ valued AS (
   FROM priced),
 kept AS (
   SELECT snapshot, keyword, count(*) AS kept FROM valued
-  WHERE (chosen IS NULL OR regexp_full_match(chosen, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
+  WHERE (chosen IS NULL OR regexp_full_match(chosen, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*'))
     AND price IS NOT NULL AND NOT isnan(price) AND price <> 0
   GROUP BY ALL)
 """

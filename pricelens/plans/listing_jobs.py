@@ -31,6 +31,7 @@ from pricelens.functions.title import (
 from pricelens.functions.vectors import text_to_vector, vector_to_text
 from pricelens.operators import cleaning, features, reports
 from pricelens.plans import pipeline
+from pricelens.session import materialize
 from pricelens.sources.tables import raw_listings
 
 RAW_COLS = (
@@ -149,9 +150,8 @@ PRICED_IN_RANGE_SQL = f"SELECT {RAW_COLS} FROM raw_listings WHERE {_PRICE_OK_SQL
 
 def funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts at each cleaning stage; logs them as well."""
-    funnel = pipeline.cleaning_funnel(raw_listings(spark, folder))
-    pipeline.log_funnel(funnel)
-    return funnel
+    counts = pipeline.cleaning_funnel(raw_listings(spark, folder))
+    return spark.createDataFrame(list(counts.items()), "stage string, rows bigint")
 
 
 FUNNEL_COUNTS_SQL = (
@@ -433,9 +433,13 @@ PRICE_CHANGES_SQL = (
 )
 
 
+def _cleaned_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(cleaning.clean_listings(raw_listings(spark, folder), ["price"]).select("price"), "cleaned-prices")
+
+
 def price_distribution(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
     """Equal-width histogram of processed listing prices."""
-    return reports.histogram(processed_listings(spark, folder), "price", bins)
+    return reports.histogram(_cleaned_prices(spark, folder), "price", bins)
 
 
 PRICE_DISTRIBUTION_SQL = (
@@ -449,7 +453,7 @@ PRICE_DISTRIBUTION_SQL = (
 
 def price_box(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, extremes, quartiles, whiskers and outlier count of processed prices."""
-    return reports.box_stats(processed_listings(spark, folder), "price")
+    return reports.box_stats(_cleaned_prices(spark, folder), "price")
 
 
 PRICE_BOX_SQL = (
@@ -464,14 +468,14 @@ PRICE_BOX_SQL = (
 
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlations of price and six listing features."""
-    return reports.correlation_matrix(processed_listings(spark, folder))
+    return reports.correlation_matrix(_filled(spark, folder))
 
 
 def spec_sample(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:
     """A fixed, hash-ordered sample of storage, RAM and price for the 3D view."""
-    processed = processed_listings(spark, folder)
+    listings = _filled(spark, folder)
     order = [F.md5(F.concat(F.lit("42:"), F.col("item_id"))), F.col("item_id")]
-    return processed.orderBy(*order).limit(n).select("item_id", "storage_gb", "ram_gb", "price")
+    return listings.orderBy(*order).limit(n).select("item_id", "storage_gb", "ram_gb", "price")
 
 
 SPEC_SAMPLE_SQL = (

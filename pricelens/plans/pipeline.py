@@ -8,10 +8,11 @@ would hand over through storage.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricelens import schemas
@@ -26,53 +27,57 @@ PROCESSED_COLUMNS = tuple(schemas.PROCESSED_LISTING.fieldNames())
 SPEC_SOURCE_COLUMNS = ("item_id", "title", "price", "condition")
 
 
-def cleaned_specs(raw: DataFrame, checkpoint: bool = True, accept_inch: bool = False) -> DataFrame:
+def cleaned_specs(
+    raw: DataFrame, checkpoint: bool = True, accept_inch: bool = False, counts: Observation | None = None
+) -> DataFrame:
     """Cleaned listings (one row per item) with brand and raw title specs.
 
     With ``checkpoint`` the result is written once as a Parquet table in the
     shared checkpoint folder, so the several fits that follow scan it (reading
     only the columns each needs) instead of repeating the deduplication
-    shuffle, and a lost executor does not replay it.
+    shuffle, and a lost executor does not replay it. ``counts`` observes the
+    stage counts on the way.
     """
-    clean = cleaning.clean_listings(raw, list(SPEC_SOURCE_COLUMNS)).select(*SPEC_SOURCE_COLUMNS)
-    specs = with_title_specs(clean, accept_inch=accept_inch)
+    staged = _staged_listings(raw, SPEC_SOURCE_COLUMNS)
+    if counts is not None:
+        staged = staged.observe(counts, *_stage_counts())
+    specs = with_title_specs(staged.where("_price_ok").select(*SPEC_SOURCE_COLUMNS), accept_inch=accept_inch)
     if checkpoint:
         specs = materialize(specs, "cleaned-listings")
     return specs
 
 
-def cleaning_funnel(raw: DataFrame) -> DataFrame:
-    """Rows at each stage (loaded, deduplicated, title- and price-filtered,
-    train, test) from one aggregate over the deduplicated rows.
-
-    The dedup aggregate also counts the rows it folds, so the loaded count
-    comes from the same pass.
-    """
-    # The stages need only title and price; the struct carries the column
-    # prefix through them, which picks the same values as the full row.
+def _staged_listings(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each listing's latest fetch, how many rows it stands for, and which cleaning stages keep it."""
+    # The struct carries the column prefix up to the last wanted column, which
+    # picks the same values as the full row.
     order = [c for c in raw.columns if c not in ("item_id", "fetched_at")]
-    others = order[: max(order.index("title"), order.index("price")) + 1]
+    others = order[: max(order.index(c) for c in columns if c in order) + 1]
     packed = F.struct(F.col("fetched_at").alias("fetched_at"), *[F.col(c) for c in others])
-    deduped = raw.groupBy("item_id").agg(F.max(packed).alias("_latest"), F.count(F.lit(1)).alias("_rows"))
-    flat = deduped.select("item_id", "_rows", "_latest.*")
-    flagged = cleaning.stage_flags(flat).withColumn("_split", train_test_label("item_id"))
+    latest = raw.groupBy("item_id").agg(F.max(packed).alias("_latest"), F.count(F.lit(1)).alias("_rows"))
+    flat = latest.select("item_id", "_rows", "_latest.*")
+    return cleaning.stage_flags(flat).withColumn("_split", train_test_label("item_id"))
+
+
+def _stage_counts() -> list[Column]:
     price_ok = F.col("_price_ok")
-    counts = flagged.agg(
-        F.sum("_rows").alias("loaded"),
+    return [
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("loaded"),
         F.count(F.lit(1)).alias("deduplicated"),
         F.count_if(F.col("_title_ok")).alias("title_filtered"),
         F.count_if(price_ok).alias("price_filtered"),
         F.count_if(price_ok & (F.col("_split") == "train")).alias("train"),
         F.count_if(price_ok & (F.col("_split") == "test")).alias("test"),
-    )
-    return counts.selectExpr(
-        "stack(6, 'loaded', loaded, 'deduplicated', deduplicated, 'title_filtered', title_filtered, "
-        "'price_filtered', price_filtered, 'train', train, 'test', test) as (stage, rows)"
-    ).select("stage", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
+    ]
+
+
+def cleaning_funnel(raw: DataFrame) -> dict[str, int]:
+    """Rows at each stage (loaded, deduplicated, title- and price-filtered,
+    train, test), counted in one pass and logged."""
+    return log_funnel(_staged_listings(raw, ("title", "price")).agg(*_stage_counts()).first().asDict())
 
 
-def log_funnel(funnel: DataFrame) -> dict[str, int]:
-    counts = {r["stage"]: int(r["rows"]) for r in funnel.collect()}
+def log_funnel(counts: dict[str, int]) -> dict[str, int]:
     for stage, rows in counts.items():
         log.info("cleaning funnel: %s = %d rows", stage, rows)
     return counts
@@ -107,7 +112,10 @@ def preprocess(
     feature computed from the label itself; see
     ``pricelens.operators.features``).
     """
-    specs = cleaned_specs(raw, checkpoint=checkpoint, accept_inch=accept_inch)
+    if log_counts and not checkpoint:
+        raise ValueError("stages are counted while the cleaned listings are written")
+    counts = Observation("cleaning funnel") if log_counts else None
+    specs = cleaned_specs(raw, checkpoint=checkpoint, accept_inch=accept_inch, counts=counts)
     if fit_on not in ("all", "train"):
         raise ValueError("fit_on must be 'all' or 'train'")
     fit_rows = specs if fit_on == "all" else specs.where(train_test_label("item_id") == "train")
@@ -116,7 +124,7 @@ def preprocess(
         fit_rows, approximate_medians=approximate_medians, camera=camera, condition_scores=condition_scores, **extra
     )
     processed = state.transform(specs).withColumn("split", train_test_label("item_id")).select(*PROCESSED_COLUMNS)
-    funnel = log_funnel(cleaning_funnel(raw)) if log_counts else {}
+    funnel = log_funnel(counts.get) if counts is not None else {}
     return Preprocessed(processed, state, funnel)
 
 

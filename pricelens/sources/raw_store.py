@@ -17,9 +17,14 @@ COMMITTED = "_committed"
 
 
 def write_snapshots(batch: DataFrame, store: str) -> None:
-    """Append a batch, one folder per snapshot label (JSON Lines)."""
+    """Append a batch, one folder per snapshot label (JSON Lines).
+
+    Rows are first gathered by label, in pieces of even size, so that a folder
+    gets few large files instead of one from every task.
+    """
     (
-        batch.write.mode("append")
+        batch.hint("rebalance", "snapshot")
+        .write.mode("append")
         .partitionBy("snapshot")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("ignoreNullFields", "false")

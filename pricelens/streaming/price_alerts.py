@@ -8,7 +8,7 @@ folders named by batch, so a replayed batch overwrites its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,28 +23,33 @@ from pricelens.session import path_exists
 MIN_DROP_PERCENT = 10.0
 
 STATE = "times array<bigint>, prices array<double>"
-#: Times in microseconds. Each revision also has a row without a time, which stands for the item itself.
-REVISION = "item_id string, at bigint, price double, previous_at bigint, previous_price double, drop_percent double"
-
-
-def revise(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add an item's new rows to its state; give all its alerts if anything changed."""
-    known = dict(zip(*state.get, strict=True)) if state.exists else {}
-    prices = dict(known)
-    for rows in batches:
-        for at, price in rows.groupby("at")["price"].min().items():
-            prices[at] = min(price, prices.get(at, price))
-    if prices == known:
-        return
-    times = sorted(prices)
-    state.update(([int(t) for t in times], [float(prices[t]) for t in times]))
-    alerts = [(key[0], None, None, None, None, None)]
-    for before, at in zip(times, times[1:], strict=False):
-        drop = 100.0 * (prices[before] - prices[at]) / prices[before]
-        if drop >= MIN_DROP_PERCENT:
-            alerts.append((key[0], at, prices[at], before, prices[before], drop))
-    columns = ["item_id", "at", "price", "previous_at", "previous_price", "drop_percent"]
-    yield pd.DataFrame(alerts, columns=columns).astype({"at": "Int64", "previous_at": "Int64"})
+#: Times in microseconds. Each revision starts with a row that is no alert, so that it counts even without any.
+REVISION = "item_id string, alert boolean, at bigint, price double, previous_at bigint, previous_price double, drop_percent double"
+
+
+def reviser(min_drop: float) -> Callable:
+    """The function that keeps an item's state and finds its price drops of at least ``min_drop`` percent."""
+
+    def revise(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Add an item's new rows to its state; give all its alerts if anything changed."""
+        known = dict(zip(*state.get, strict=True)) if state.exists else {}
+        prices = dict(known)
+        for rows in batches:
+            for at, price in rows.groupby("at")["price"].min().items():
+                prices[at] = min(price, prices.get(at, price))
+        if prices == known:
+            return
+        times = sorted(prices)
+        state.update(([int(t) for t in times], [float(prices[t]) for t in times]))
+        alerts = [(key[0], False, 0, 0.0, 0, 0.0, 0.0)]
+        for before, at in zip(times, times[1:], strict=False):
+            drop = 100.0 * (prices[before] - prices[at]) / prices[before]
+            if drop >= min_drop:
+                alerts.append((key[0], True, at, prices[at], before, prices[before], drop))
+        columns = ["item_id", "alert", "at", "price", "previous_at", "previous_price", "drop_percent"]
+        yield pd.DataFrame(alerts, columns=columns)
+
+    return revise
 
 
 def start(spark: SparkSession, source: str, state: str, out: str, max_files: int | None = None) -> StreamingQuery:
@@ -55,7 +60,7 @@ def start(spark: SparkSession, source: str, state: str, out: str, max_files: int
     phones = price_range_filter(phone_include(accessory_exclude(reader.parquet(source))))
     observed = phones.select("item_id", F.unix_micros("fetched_at").alias("at"), "price")
     revisions = observed.groupBy("item_id").applyInPandasWithState(
-        revise, REVISION, STATE, "update", GroupStateTimeout.NoTimeout
+        reviser(MIN_DROP_PERCENT), REVISION, STATE, "update", GroupStateTimeout.NoTimeout
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -77,8 +82,8 @@ def current_alerts(spark: SparkSession, out: str) -> DataFrame:
         revisions = spark.read.schema(schema).parquet(out)
     else:
         revisions = spark.createDataFrame([], schema)
-    newest = revisions.where(F.col("at").isNull()).groupBy("item_id").agg(F.max("batch").alias("batch"))
-    return revisions.where(F.col("at").isNotNull()).join(newest, ["item_id", "batch"], "left_semi").select(
+    newest = revisions.where(~F.col("alert")).groupBy("item_id").agg(F.max("batch").alias("batch"))
+    return revisions.where("alert").join(newest, ["item_id", "batch"], "left_semi").select(
         "item_id",
         F.timestamp_micros("at").alias("fetched_at"),
         "price",

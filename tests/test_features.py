@@ -38,9 +38,10 @@ def test_index_and_one_hot(spark):
 
 
 def test_scaling(spark):
-    df = spark.createDataFrame([([float(v), 7.0],) for v in range(1, 6)], "features_raw array<double>")
-    means, stds = features.fit_scaler(df, 2)
+    df = spark.createDataFrame([([float(v), 7.0], float(v), 7.0) for v in range(1, 6)], "features_raw array<double>, a double, b double")
+    n, means, stds = features.numeric_stats(df, ["a", "b"])
     first = features.scale(df, means, stds).first()["features"]
+    assert n == 5
     assert first[0] == pytest.approx(-1.2649, abs=1e-4)
     assert first[1] == 0.0
 

@@ -69,6 +69,8 @@ def test_normalize_prices_and_currency(spark):
     items = [
         {"itemId": "bid", "currentBidPrice": {"value": "80.00", "currency": "EUR"}},
         {"itemId": "novalue", "price": {}, "currentBidPrice": {"value": "80.00", "currency": "EUR"}},
+        {"itemId": "exponent", "price": {"value": " 1.5e2\n"}},
+        {"itemId": "point", "price": {"value": "."}},
         {"itemId": "comma", "price": {"value": "1,234.56", "currency": "USD"}},
         {"itemId": "nulls", "price": None, "seller": None, "itemLocation": None, "shippingOptions": [{"a": 1}]},
         {"itemId": "ok", "price": {"value": "12.5"}, "seller": {"username": "u", "feedbackScore": 7}},
@@ -77,12 +79,13 @@ def test_normalize_prices_and_currency(spark):
     rows = {r["item_id"]: r for r in ingest.normalize(ingest.stage(df)).collect()}
     assert (rows["bid"]["price"], rows["bid"]["currency"]) == (80.0, "USD")
     assert rows["novalue"]["price"] == 0.0
-    assert "comma" not in rows
+    assert "comma" not in rows and "point" not in rows
+    assert rows["exponent"]["price"] == 150.0
     assert rows["nulls"]["price"] is None and rows["nulls"]["seller_username"] is None
     assert json.loads(rows["nulls"]["shipping_options"]) == [{"a": 1}]
     assert (rows["ok"]["price"], rows["ok"]["currency"], rows["ok"]["seller_feedback_score"]) == (12.5, "USD", 7)
     kept = {r["item_id"] for r in ingest.priced(ingest.normalize(ingest.stage(df))).collect()}
-    assert kept == {"bid", "ok"}
+    assert kept == {"bid", "ok", "exponent"}
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])

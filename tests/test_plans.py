@@ -22,8 +22,13 @@ def test_preprocess_plan_has_no_python_udf_or_global_window(spark, data_dir):
     text = plan_text(pre.processed)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "SinglePartition" not in text
-    funnel = plan_text(pipeline.cleaning_funnel(raw_listings(spark, f"{data_dir}/sf0.001")))
-    assert "Window" not in funnel
+
+
+def test_stages_are_counted_while_listings_are_written(spark, data_dir):
+    raw = raw_listings(spark, f"{data_dir}/sf0.001")
+    counted = pipeline.preprocess(raw, log_counts=True).funnel
+    assert counted == pipeline.cleaning_funnel(raw)
+    assert counted["loaded"] == raw.count() and counted["train"] + counted["test"] == counted["price_filtered"] > 0
 
 
 def test_dedup_combines_before_the_shuffle(spark):

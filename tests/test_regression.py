@@ -19,11 +19,9 @@ def textbook_gd(X, y, iterations, rate, penalty=0.0):
     for _ in range(iterations):
         e = Z @ w - y
         hist.append(np.sqrt(np.mean(e**2)))
-        w = w - rate * (Z.T @ e) / len(y)
-        if penalty:
-            p = w.copy()
-            p[0] = 0
-            w = w - rate * penalty * p
+        slopes = w.copy()
+        slopes[0] = 0
+        w = w - rate * ((Z.T @ e) / len(y) + penalty * slopes)
     return w, hist
 
 

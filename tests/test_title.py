@@ -59,6 +59,23 @@ def test_title_filters_match_hand_derived_cases(spark):
         assert (title in kept) == passes, title
 
 
+ACCESSORIES = [
+    "iPhone ADAPTER", "90% battery health", "USB Cable", "Caseless", "Chargers", "XCover", "earphones", "Headphone",
+    "holder", "Mounted", "Open Box", "Screen Protector", "Standard", "STYLUS", "tempered glass",
+]
+PHONES = [
+    "GALAXY", "Huawei", "iphones", "algae", "Mobile Phone", "motorola", "NOKIA", "OnePlus", "pixels", "samsung",
+    "Smartphone", "Sony", "xiaomi",
+]
+
+
+def test_every_accessory_and_phone_term_counts(spark):
+    accessories = spark.createDataFrame([(t,) for t in [*ACCESSORIES, "screen", "glass", ""]], "title string")
+    assert {r[0] for r in cleaning.accessory_exclude(accessories).collect()} == {"screen", "glass", ""}
+    phones = spark.createDataFrame([(t,) for t in [*PHONES, "mobile", "phone", "one plus"]], "title string")
+    assert {r[0] for r in cleaning.phone_include(phones).collect()} == set(PHONES)
+
+
 def test_inch_option(spark):
     df = spark.createDataFrame([("Pixel 6.4 inch",)], "title string")
     assert df.select(screen_inches_of("title")).first()[0] is None
