@@ -31,7 +31,7 @@ from pricelens.session import materialize
 STANDS_FOR = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
-}
+}
 #: Costs (negative log-probabilities) of channel steps. A letter is more likely to be one too many in a longer run.
 SUBSTITUTE, DROP_SIGN, DROP_DIGIT, DROP_SECOND, DROP_MORE, NEW_WORD = 1.0, 1.0, 12.0, 8.0, 0.5, 4.0
 #: A run of so many single characters is read as spaced-out words.

@@ -109,7 +109,7 @@ def test_longest_original_stays(spark):
     got = exact_dedup.choose_copies(exact_dedup.text_identities(documents, "text")).collect()
     assert {(r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in got} == {
         (5, 2, 3, False), (3, 2, 3, False), (2, 2, 3, True), (9, 9, 1, True)
-    }
+    }
 
 
 def _fingerprint(text):
@@ -173,5 +173,5 @@ def test_personal_data(spark):
     assert [(s["kind"], s["text"]) for s in rows[1]] == [
         ("email", "a.b@c.de"), ("email", "_x@y.org"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"),
         ("phone", "+49 (30) 123-45678"), ("iban", "GB82 WEST 1234 5698 7654 32"), ("ssn", "123-45-6789"),
-    ]
+    ]
     assert all(text[s["start"] : s["end"]] == s["text"] for s in rows[1])
