@@ -5,7 +5,12 @@ Both sides are rewritten as templates: numbers, units after numbers, and names
 hashed and joined. Where enough of an item's windows lie in a document in one
 line, the words behind the placeholders are compared: each number or name of
 the item must stand for the same one throughout the match. A question asked
-again with other figures keeps to that; a chance likeness doesn't.
+again with other figures keeps to that; a chance likeness doesn't, and only its
+windows that are the same word for word count.
+
+Capitals tell names only where both sides use them alike. So texts are read a
+second time in lower case, where names are words like others, and an item is
+found if either reading holds enough of it.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ WINDOW_WORDS = 8
 #: Share of an item's windows that a document must hold.
 MIN_SHARE = 0.5
 
+#: The two readings of a text: as written, and in lower case.
+WRITTEN, LOWER = "written", "lower"
 NUMBER, NAME, UNIT = "#", "@", "%"
 #: Measures that are placeholders after a number.
 UNITS = (
@@ -32,6 +39,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]++"), "")
 
 
+def _readings(text: Column) -> dict[str, Column]:
+    """The words of ``text`` in each reading."""
+    return {WRITTEN: words(text), LOWER: words(F.lower(text))}
+
+
 def template(text_words: Column) -> Column:
     """``text_words`` with numbers, units and names as placeholders.
 
@@ -52,11 +64,20 @@ def template(text_words: Column) -> Column:
     return F.transform(text_words, placed)
 
 
-def _windows(template_words: Column, size: int) -> Column:
-    """Hashes of all windows of ``size`` words, in order; none if there are fewer words."""
+def _windows(template_words: Column, size: int, reading: str) -> Column:
+    """Place and hash of every window of ``size`` words; none if there are fewer words."""
     last = F.size(template_words) - size
-    every = F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(F.slice(template_words, at + 1, F.lit(size))))
-    return F.when(last >= 0, every).otherwise(F.array().cast("array<long>"))
+
+    def window(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.xxhash64(F.lit(reading), F.slice(template_words, at + 1, F.lit(size))).alias("window"))
+
+    every = F.transform(F.sequence(F.lit(0), last), window)
+    return F.when(last >= 0, every).otherwise(F.array().cast("array<struct<at:int,window:long>>"))
+
+
+def _as_written(text_words: Column, at: Column, size: Column) -> Column:
+    """``size`` words from ``at`` on as one text, without regard to case."""
+    return F.lower(F.array_join(F.slice(text_words, at + 1, size), " "))
 
 
 def find_benchmark_items(
@@ -67,62 +88,75 @@ def find_benchmark_items(
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. Returns, per document and item found, ``doc_id``, ``text_hash``
     (rows with equal ids and texts are one document), ``item_id``, ``share`` (of
-    the item's windows) and ``changed`` (whether a number, name or unit
-    differs). Items shorter than a window are one window of their own length;
-    items without words and null texts match nothing. ``documents`` is scanned
-    twice, the second time for the documents with likely matches only.
+    the item's windows, in the reading that finds more) and ``changed`` (whether
+    a number, name or unit differs). Items shorter than a window are one window
+    of their own length; items without words and null texts match nothing.
+    ``documents`` is scanned twice, the second time for the documents with
+    likely matches only.
     """
-    items = benchmark.select("item_id", words(F.col("text")).alias("item_words")).filter(F.size("item_words") > 0)
+    read = F.array(*[F.struct(F.lit(r).alias("reading"), w.alias("item_words")) for r, w in _readings(F.col("text")).items()])
+    items = benchmark.select("item_id", F.inline(read)).filter(F.size("item_words") > 0)
     items = items.withColumn("size", F.least(F.size("item_words"), F.lit(window_words)))
-    sizes = sorted(row["size"] for row in items.select("size").distinct().collect())
-    item_template = template(F.col("item_words"))
-    by_size = F.coalesce(*[F.when(F.col("size") == size, _windows(F.col("item_template"), size)) for size in sizes or [1]])
-    item_windows = items.withColumn("item_template", item_template).select(
-        "item_id", "size", F.posexplode(by_size).alias("item_at", "window")
-    )
+    items = materialize(items.withColumn("item_template", template(F.col("item_words"))), "benchmark-items")
+    sizes = sorted(map(tuple, items.select("reading", "size").distinct().collect())) or [(LOWER, 1)]
+    of_item = [
+        F.when((F.col("reading") == reading) & (F.col("size") == size), _windows(F.col("item_template"), size, reading))
+        for reading, size in sizes
+    ]
+    item_windows = items.select("reading", "item_id", "size", F.inline(F.coalesce(*of_item)).alias("item_at", "window"))
     item_windows = materialize(item_windows, "benchmark-windows")
 
     key = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
-    texts = documents.select(*key, words(F.col("text")).alias("doc_words"))
-    templates = texts.withColumn("doc_template", template(F.col("doc_words"))).select("doc_id", "text_hash", "doc_template")
-    matches = None
-    for size in sizes or [1]:
-        found = (
-            templates.select("doc_id", "text_hash", F.posexplode(_windows(F.col("doc_template"), size)).alias("doc_at", "window"))
-            .join(item_windows.filter(F.col("size") == size), "window")
-            .select("doc_id", "text_hash", "item_id", "size", "item_at", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-        )
-        matches = found if matches is None else matches.unionByName(found)
-    lines = matches.groupBy("doc_id", "text_hash", "item_id", "size", "shift").agg(F.collect_set("item_at").alias("at"))
+    texts = documents.select(*key, *[w.alias(f"{r}_words") for r, w in _readings(F.col("text")).items()])
+    templates = texts.select("doc_id", "text_hash", *[template(F.col(f"{r}_words")).alias(r) for r in (WRITTEN, LOWER)])
+    of_document = F.concat(*[_windows(F.col(reading), size, reading) for reading, size in sizes])
+    lines = (
+        templates.select("doc_id", "text_hash", F.inline(of_document).alias("doc_at", "window"))
+        .join(item_windows, "window")
+        .groupBy("reading", "doc_id", "text_hash", "item_id", "size", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+        .agg(F.collect_set("item_at").alias("at"))
+    )
     lines = materialize(lines, "benchmark-matches")
 
-    counts = item_windows.groupBy("item_id").agg(F.count("*").alias("windows"))
-    likely = lines.groupBy("doc_id", "text_hash", "item_id").agg(F.sum(F.size("at")).alias("found"))
-    likely = likely.join(counts, "item_id").filter(F.col("found") >= min_share * F.col("windows")).select("doc_id", "text_hash", "item_id")
-    likely = materialize(likely, "benchmark-likely")
+    counts = item_windows.groupBy("reading", "item_id").agg(F.count("*").alias("windows"))
+    likely = lines.groupBy("reading", "doc_id", "text_hash", "item_id").agg(F.sum(F.size("at")).alias("found"))
+    likely = likely.join(counts, ["reading", "item_id"]).filter(F.col("found") >= min_share * F.col("windows"))
+    likely = materialize(likely.select("reading", "doc_id", "text_hash", "item_id"), "benchmark-likely")
     same_row = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_hash") == F.col("of_text"))
     wanted = likely.select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text")).distinct()
     again = materialize(texts.join(wanted, same_row, "left_semi").distinct(), "benchmark-texts")
-    again = again.select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "doc_words")
+    again = again.withColumnsRenamed({"doc_id": "of_doc", "text_hash": "of_text"})
 
     covered = F.array_distinct(F.flatten(F.transform("at", lambda at: F.sequence(at, at + F.col("size") - 1))))
     slots = F.filter(covered, lambda at: F.get("item_template", at).isin(NUMBER, NAME, UNIT))
     pairs = F.transform(
         slots, lambda at: F.struct(F.get("item_words", at).alias("item"), F.get("doc_words", at + F.col("shift")).alias("doc"))
     )
+    consistent = F.size("pairs") == F.size(F.array_distinct("pairs.item"))
+
+    def same_words(at: Column) -> Column:
+        return _as_written(F.col("item_words"), at, F.col("size")) == _as_written(F.col("doc_words"), at + F.col("shift"), F.col("size"))
+
+    def distinct_places(column: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(column))))
+
     checked = (
-        lines.join(likely.withColumnRenamed("doc_id", "likely_doc"), ["text_hash", "item_id"])
+        lines.join(likely.withColumnRenamed("doc_id", "likely_doc"), ["reading", "text_hash", "item_id"])
         .filter(F.col("doc_id").eqNullSafe(F.col("likely_doc")))
-        .join(items.select("item_id", "item_words", item_template.alias("item_template")), "item_id")
+        .join(items.drop("size"), ["reading", "item_id"])
         .join(again, same_row)
+        .withColumn("doc_words", F.when(F.col("reading") == WRITTEN, F.col("written_words")).otherwise(F.col("lower_words")))
         .withColumn("pairs", F.array_distinct(pairs))
-        .filter(F.size("pairs") == F.size(F.array_distinct("pairs.item")))
-        .select("doc_id", "text_hash", "item_id", "at", F.exists("pairs", lambda p: p["item"] != p["doc"]).alias("changed"))
+        .withColumn("same", F.filter("at", same_words))
+        .withColumn("at", F.when(consistent, F.col("at")).otherwise(F.col("same")))
     )
-    return (
-        checked.groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("found"), F.min("changed").alias("changed"))
-        .join(counts, "item_id")
-        .select("doc_id", "text_hash", "item_id", (F.col("found") / F.col("windows")).alias("share"), "changed")
+    by_reading = (
+        checked.groupBy("reading", "doc_id", "text_hash", "item_id")
+        .agg(distinct_places("at").alias("found"), distinct_places("same").alias("same"))
+        .join(counts, ["reading", "item_id"])
+        .withColumn("share", F.col("found") / F.col("windows"))
         .filter(F.col("share") >= min_share)
     )
+    best = F.max(F.struct("share", (F.col("same") == F.col("found")).alias("same")))
+    found = by_reading.groupBy("doc_id", "text_hash", "item_id").agg(best.alias("best"))
+    return found.select("doc_id", "text_hash", "item_id", "best.share", (~F.col("best.same")).alias("changed"))

@@ -158,11 +158,25 @@ def test_benchmark_items_are_found_also_with_other_figures(spark):
     documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(1, QUESTION), (2, "short item"), (3, None), (4, "")], "item_id long, text string")
     got = decontamination.find_benchmark_items(documents, benchmark).collect()
-    assert {(r["doc_id"], r["item_id"], r["changed"]) for r in got} == {(0, 1, False), (1, 1, True)}
+    assert {(r["doc_id"], r["item_id"], r["changed"]) for r in got} == {(0, 1, False), (1, 1, True), (6, 2, False)}
     assert decontamination.find_benchmark_items(documents, benchmark.limit(0)).count() == 0
     assert decontamination.find_benchmark_items(documents.limit(0), benchmark).count() == 0
 
 
+def _found_items(spark, texts, items):
+    """The numbers of the texts and items that match, and whether figures or names differ."""
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"], r["changed"]) for r in decontamination.find_benchmark_items(documents, benchmark).collect()}
+
+
+def test_benchmark_items_are_found_in_capitals_and_in_lower_case(spark):
+    texts = ["BEFORE IT " + QUESTION.upper(), QUESTION.lower(), ASKED_AGAIN.upper().replace("CARLA", "ANNA").replace("DORA", "BEN")]
+    # Names in every window of a made-up question.
+    named = "Did Anna meet Ben or Carla in Rome before Dora saw Emil and Fritz in Paris?"
+    assert _found_items(spark, [*texts, named.lower()], [QUESTION, named]) == {(0, 0, False), (1, 0, False), (2, 0, True), (3, 1, False)}
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers; the card and account numbers are published test values.
     text = "é mail a.b@c.de_x@y.org, 10.0.0.256 1.2.3.4, card 4111 1111 1111 1111 or 4111 1111 1111 1112, +49 (30) 123-45678, "
