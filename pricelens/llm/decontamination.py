@@ -34,14 +34,25 @@ UNITS = (
 ).split()
 
 
-def words(text: Column) -> Column:
-    """Runs of letters and digits, case kept; none for null."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]++"), "")
+#: Numbers with groups of three digits, or with one decimal point or comma. Longer rows such as 1,2,3 are several numbers.
+GROUPED = r"\p{N}{1,3}(?:[,.'’\xA0\u202F]\p{N}{3}(?!\p{N}))++(?:[.,]\p{N}++)?+"
+DECIMAL = r"(?<!\p{N}[.,])\p{N}++[.,]\p{N}++(?![.,]\p{N})"
+WORD = rf"(?:{GROUPED}|{DECIMAL})[\p{{L}}\p{{N}}]*+|[\p{{L}}\p{{N}}]++"
+#: Capitalised words with nothing but white space, hyphens or apostrophes between them.
+NAMES = r"[A-ZÀ-ÖØ-Þ][\p{L}\p{N}]*+(?:[\s'’-]++[A-ZÀ-ÖØ-Þ][\p{L}\p{N}]*+)*+"
 
 
 def _readings(text: Column) -> dict[str, Column]:
-    """The words of ``text`` in each reading."""
-    return {WRITTEN: words(text), LOWER: words(F.lower(text))}
+    """The words of ``text`` in each reading; none for null.
+
+    A number is one word with its separators. As written, a run of capitalised
+    words is one word too, so that names of any length are one placeholder.
+    """
+    text = F.coalesce(text, F.lit(""))
+    return {
+        WRITTEN: F.regexp_extract_all(text, F.lit(f"{NAMES}|{WORD}"), F.lit(0)),
+        LOWER: F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)),
+    }
 
 
 def template(text_words: Column) -> Column:
@@ -76,8 +87,8 @@ def _windows(template_words: Column, size: int, reading: str) -> Column:
 
 
 def _as_written(text_words: Column, at: Column, size: Column) -> Column:
-    """``size`` words from ``at`` on as one text, without regard to case."""
-    return F.lower(F.array_join(F.slice(text_words, at + 1, size), " "))
+    """``size`` words from ``at`` on as one text, without regard to case and white space."""
+    return F.lower(F.regexp_replace(F.array_join(F.slice(text_words, at + 1, size), " "), r"\s+", " "))
 
 
 def find_benchmark_items(
@@ -128,7 +139,14 @@ def find_benchmark_items(
     again = again.withColumnsRenamed({"doc_id": "of_doc", "text_hash": "of_text"})
 
     covered = F.array_distinct(F.flatten(F.transform("at", lambda at: F.sequence(at, at + F.col("size") - 1))))
-    slots = F.filter(covered, lambda at: F.get("item_template", at).isin(NUMBER, NAME, UNIT))
+
+    def comparable(at: Column) -> Column:
+        """Whether ``at`` is a placeholder whose words are known: at an item's edges a name may run on into the text around it."""
+        edge = (at == 0) | (at == F.size("item_template") - 1)
+        runs_on = edge & F.get("doc_words", at + F.col("shift")).rlike(r"^\p{L}.*\s")
+        return F.get("item_template", at).isin(NUMBER, NAME, UNIT) & ~runs_on
+
+    slots = F.filter(covered, comparable)
     pairs = F.transform(
         slots, lambda at: F.struct(F.get("item_words", at).alias("item"), F.get("doc_words", at + F.col("shift")).alias("doc"))
     )

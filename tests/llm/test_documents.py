@@ -177,6 +177,28 @@ def test_benchmark_items_are_found_in_capitals_and_in_lower_case(spark):
     assert _found_items(spark, [*texts, named.lower()], [QUESTION, named]) == {(0, 0, False), (1, 0, False), (2, 0, True), (3, 1, False)}
 
 
+def test_benchmark_items_are_found_with_longer_numbers_and_names(spark):
+    # Made-up questions.
+    loaves = "A baker sells 2 loaves to each of 6 people who come in. How many are sold?"
+    trip = "On Monday Anna drives 6 miles to see Ben, and then Anna and Ben walk 2 miles to the lake"
+    texts = [
+        "Try this. " + loaves.replace("2", "2.50").replace("6", "1,200"),
+        trip.replace("Anna", "Mary Ann Smith").replace("Ben", "Jean-Luc"),
+    ]
+    assert _found_items(spark, texts, [loaves, trip]) == {(0, 0, True), (1, 1, True)}
+
+
+def test_numbers_keep_their_separators(spark):
+    want = {
+        "1,200 or 2.50kg, 1.234,5 and 7.": ["1,200", "or", "2.50kg", "1.234,5", "and", "7"],
+        "1,2,3 12.05.2024 3rd 1234,5": ["1", "2", "3", "12", "05", "2024", "3rd", "1234,5"],
+        "by Mary Ann\nSmith. Ben O'Neil, Éva 5": ["by", "Mary Ann\nSmith", "Ben O'Neil", "Éva", "5"],
+    }
+    texts = spark.createDataFrame([(text,) for text in want], "text string")
+    read = decontamination._readings(F.col("text"))[decontamination.WRITTEN]
+    assert {r["text"]: r["words"] for r in texts.select("text", read.alias("words")).collect()} == want
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers; the card and account numbers are published test values.
     text = "é mail a.b@c.de_x@y.org, 10.0.0.256 1.2.3.4, card 4111 1111 1111 1111 or 4111 1111 1111 1112, +49 (30) 123-45678, "
