@@ -23,6 +23,8 @@ from pricelens.session import materialize
 WINDOW_WORDS = 8
 #: Share of an item's windows that a document must hold.
 MIN_SHARE = 0.5
+#: Windows with fewer words besides placeholders say too little as templates and match word for word only.
+MIN_PLAIN_WORDS = 4
 
 #: The two readings of a text: as written, and in lower case.
 WRITTEN, LOWER = "written", "lower"
@@ -75,22 +77,27 @@ def template(text_words: Column) -> Column:
     return F.transform(text_words, placed)
 
 
-def _windows(template_words: Column, size: int, reading: str) -> Column:
+def _as_written(text_words: Column, at: Column, size: Column) -> Column:
+    """``size`` words from ``at`` on as one text, without regard to case and white space."""
+    return F.lower(F.regexp_replace(F.array_join(F.slice(text_words, at + 1, size), " "), r"\s+", " "))
+
+
+def _windows(text_words: Column, template_words: Column, size: int, reading: str) -> Column:
     """Place and hash of every window of ``size`` words; none if there are fewer words."""
     last = F.size(template_words) - size
 
     def window(at: Column) -> Column:
-        return F.struct(at.alias("at"), F.xxhash64(F.lit(reading), F.slice(template_words, at + 1, F.lit(size))).alias("window"))
+        part = plain = F.slice(template_words, at + 1, F.lit(size))
+        for placeholder in (NUMBER, NAME, UNIT):
+            plain = F.array_remove(plain, placeholder)
+        as_template = F.xxhash64(F.lit(reading), part)
+        word_for_word = F.xxhash64(F.lit(reading), _as_written(text_words, at, F.lit(size)))
+        return F.struct(at.alias("at"), F.when(F.size(plain) >= MIN_PLAIN_WORDS, as_template).otherwise(word_for_word).alias("window"))
 
     every = F.transform(F.sequence(F.lit(0), last), window)
     return F.when(last >= 0, every).otherwise(F.array().cast("array<struct<at:int,window:long>>"))
 
 
-def _as_written(text_words: Column, at: Column, size: Column) -> Column:
-    """``size`` words from ``at`` on as one text, without regard to case and white space."""
-    return F.lower(F.regexp_replace(F.array_join(F.slice(text_words, at + 1, size), " "), r"\s+", " "))
-
-
 def find_benchmark_items(
     documents: DataFrame, benchmark: DataFrame, *, window_words: int = WINDOW_WORDS, min_share: float = MIN_SHARE
 ) -> DataFrame:
@@ -111,7 +118,7 @@ def find_benchmark_items(
     items = materialize(items.withColumn("item_template", template(F.col("item_words"))), "benchmark-items")
     sizes = sorted(map(tuple, items.select("reading", "size").distinct().collect())) or [(LOWER, 1)]
     of_item = [
-        F.when((F.col("reading") == reading) & (F.col("size") == size), _windows(F.col("item_template"), size, reading))
+        F.when((F.col("reading") == reading) & (F.col("size") == size), _windows(F.col("item_words"), F.col("item_template"), size, reading))
         for reading, size in sizes
     ]
     item_windows = items.select("reading", "item_id", "size", F.inline(F.coalesce(*of_item)).alias("item_at", "window"))
@@ -119,8 +126,8 @@ def find_benchmark_items(
 
     key = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
     texts = documents.select(*key, *[w.alias(f"{r}_words") for r, w in _readings(F.col("text")).items()])
-    templates = texts.select("doc_id", "text_hash", *[template(F.col(f"{r}_words")).alias(r) for r in (WRITTEN, LOWER)])
-    of_document = F.concat(*[_windows(F.col(reading), size, reading) for reading, size in sizes])
+    templates = texts.withColumns({reading: template(F.col(f"{reading}_words")) for reading in (WRITTEN, LOWER)})
+    of_document = F.concat(*[_windows(F.col(f"{reading}_words"), F.col(reading), size, reading) for reading, size in sizes])
     lines = (
         templates.select("doc_id", "text_hash", F.inline(of_document).alias("doc_at", "window"))
         .join(item_windows, "window")

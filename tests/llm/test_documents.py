@@ -188,6 +188,12 @@ def test_benchmark_items_are_found_with_longer_numbers_and_names(spark):
     assert _found_items(spark, texts, [loaves, trip]) == {(0, 0, True), (1, 1, True)}
 
 
+def test_benchmark_items_with_few_plain_words_match_word_for_word_only(spark):
+    items = ["Who wrote Hamlet?", "1 2 3 5 8 13 21 34 55 89 144 233"]
+    texts = ["She wrote Letters", "rows 10 20 30 40 50 60 70 80 90 95 97 99 100", "ask who wrote\nHamlet", "so " + items[1]]
+    assert _found_items(spark, texts, items) == {(2, 0, False), (3, 1, False)}
+
+
 def test_numbers_keep_their_separators(spark):
     want = {
         "1,200 or 2.50kg, 1.234,5 and 7.": ["1,200", "or", "2.50kg", "1.234,5", "and", "7"],
