@@ -21,6 +21,18 @@ SPANS = "array<struct<start:int,end:int,text:string>>"
 CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.4
 KEEP_SCORE = 0.5
 
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBANS = "|".join(
+    rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()
+)
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -84,7 +96,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _ip, 0.6, r"\bip\b|address|host|server", basic=True, needs="."),
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){13,}+", _card, 0.7, "card|visa|master|credit|karte|tarjeta|carte", basic=True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone, 0.6, "phone|call|tel|mobile|fax", basic=True, needs="+"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", _mod_97, 0.8, "iban|account|konto|cuenta|compte"),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBANS})\b", _mod_97, 0.8, "iban|account|konto|cuenta|compte"),
     Kind("ssn", r"\b(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\b", lambda found: F.lit(True), 0.3, r"\bssn\b|social security"),
 )
 

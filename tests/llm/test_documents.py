@@ -217,3 +217,15 @@ def test_personal_data(spark):
         ("phone", "+49 (30) 123-45678"), ("iban", "GB82 WEST 1234 5698 7654 32"), ("ssn", "123-45-6789"),
     ]
     assert all(text[s["start"] : s["end"]] == s["text"] for s in rows[1])
+
+
+def _found_data(spark, texts):
+    rows = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    return {r["text"]: [(s["kind"], s["text"]) for s in r["personal_data"]] for r in rows}
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # The account number is a published test value.
+    number = "GB82WEST12345698765432"
+    texts = [f"IBAN {number}{after}" for after in (" Please pay", " BIC ABCDEF", " 2024", "")]
+    assert _found_data(spark, texts) == {text: [("iban", number)] for text in texts}
