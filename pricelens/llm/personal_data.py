@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPANS = "array<struct<start:int,end:int,text:string>>"
-#: How many characters before a span are searched for a context word, and what one adds.
+#: How many characters on each side of a span are searched for a context word, and what one adds.
 CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.4
 KEEP_SCORE = 0.5
 
@@ -125,7 +125,9 @@ def _confirmed(text: Column, proposed: Column, rank: int, kind: Kind) -> Column:
 
     def scored(span: Column) -> Column:
         from_char = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        nearby = F.lower(F.substr(text, from_char + 1, span["start"] - from_char))
+        before = F.substr(text, from_char + 1, span["start"] - from_char)
+        after = F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+        nearby = F.lower(F.concat(before, F.lit("\n"), after))
         score = F.lit(kind.score) + F.when(nearby.rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
         return F.struct(
             span["start"].alias("start"),

@@ -229,3 +229,10 @@ def test_account_numbers_end_where_their_country_says(spark):
     number = "GB82WEST12345698765432"
     texts = [f"IBAN {number}{after}" for after in (" Please pay", " BIC ABCDEF", " 2024", "")]
     assert _found_data(spark, texts) == {text: [("iban", number)] for text in texts}
+
+
+def test_context_words_count_on_both_sides(spark):
+    # Made-up numbers.
+    far = "123-45-6789 is a number that stands a long way before SSN"
+    want = {"123-45-6789 is my SSN": [("ssn", "123-45-6789")], "my SSN is 123-45-6789": [("ssn", "123-45-6789")], far: []}
+    assert _found_data(spark, list(want)) == want
