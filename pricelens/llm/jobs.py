@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm import personal_data as pii
-from pricelens.llm import decontamination, exact_dedup, mixing, sharding, simhash, token_counts, token_records, toxicity
+from pricelens.llm import decontamination, exact_dedup, manifest, mixing, sharding, simhash, token_counts, token_records, toxicity
 from pricelens.llm.text import without_white_space, word_count
 from pricelens.session import materialize, run_dir
 from pricelens.sources.tables import read_table
@@ -127,3 +127,21 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def audited_documents(documents: DataFrame) -> DataFrame:
+    """Prove every document against the root of all, and check what was received in its place.
+
+    ``received_text`` holds the text as it arrived. A row is verified if its
+    proof leads from the received document to the root of the original ones.
+    """
+    digests = {
+        name: manifest.leaf_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)])
+        for name, text in (("leaf", "text"), ("received", "received_text"))
+    }
+    proved = manifest.prove_rows(documents.select("doc_id", "source", *[d.alias(n) for n, d in digests.items()]), "leaf", "source", ["doc_id"])
+    checked = proved.withColumn("folded_root", manifest.folded_root(F.col("received"), F.col("path")))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
