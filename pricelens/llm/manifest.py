@@ -55,7 +55,7 @@ def prove_rows(rows: DataFrame, leaf: str, group: str, order: Sequence[str]) ->
     gives an empty result. Pass only the columns that are needed.
     """
     order = [*order, leaf]
-    packed = rows.select(
+    packed = materialize(rows, "manifest-digests").select(
         F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree"),
         F.struct(*order).alias("order"),
         F.col(leaf).alias("node"),
