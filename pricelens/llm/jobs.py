@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm import personal_data as pii
-from pricelens.llm import decontamination, divergence, exact_dedup, manifest, mixing, sharding, simhash, token_counts, token_records, toxicity
+from pricelens.llm import decontamination, divergence, exact_dedup, manifest, mixing, ngram_join, sharding, simhash, token_counts, token_records, toxicity
 from pricelens.llm.text import without_white_space, word_count
 from pricelens.session import materialize, run_dir
 from pricelens.sources.tables import read_table
@@ -150,3 +150,9 @@ def audited_documents(documents: DataFrame) -> DataFrame:
 def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the words of each source are from those of the others, and the terms that set it apart."""
     return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share four fifths of their five-word shingles."""
+    linked = ngram_join.linked_documents(read_table(spark, folder, "documents"))
+    return linked.select("doc_id", F.col("n_ngrams").alias("n_shingles"), "component_id")
