@@ -15,9 +15,12 @@ found if either reading holds enough of it.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.text import WHITE_SPACE
 from pricelens.session import materialize
 
 WINDOW_WORDS = 8
@@ -28,6 +31,8 @@ MIN_PLAIN_WORDS = 4
 
 #: The two readings of a text: as written, and in lower case.
 WRITTEN, LOWER = "written", "lower"
+#: The two ways to compare a window.
+TEMPLATE, VERBATIM = "template", "verbatim"
 NUMBER, NAME, UNIT = "#", "@", "%"
 #: Measures that are placeholders after a number.
 UNITS = (
@@ -82,20 +87,70 @@ def _as_written(text_words: Column, at: Column, size: Column) -> Column:
     return F.lower(F.regexp_replace(F.array_join(F.slice(text_words, at + 1, size), " "), r"\s+", " "))
 
 
-def _windows(text_words: Column, template_words: Column, size: int, reading: str) -> Column:
-    """Place and hash of every window of ``size`` words; none if there are fewer words."""
-    last = F.size(template_words) - size
+def _word_hashes(text_words: Column, template_words: Column) -> dict[str, Column]:
+    """A hash of each word, as a template and as it stands, without regard to case and white space.
+
+    Only names, which start with a capital, can hold white space. The functions
+    look at nothing but the word: another column inside them might be worked
+    out again for every word.
+    """
+
+    def as_it_stands(word: Column) -> Column:
+        may_be_name = (word < "[") | (word >= "À")
+        return F.xxhash64(F.lower(F.when(may_be_name, F.translate(word, WHITE_SPACE, "")).otherwise(word)))
+
+    return {TEMPLATE: F.transform(template_words, lambda word: F.xxhash64(word)), VERBATIM: F.transform(text_words, as_it_stands)}
+
+
+def _window(hashes: Column, at: Column, size: int, reading: str, kind: str) -> Column:
+    return F.xxhash64(F.lit(f"{reading} {kind} {size}"), F.slice(hashes, at + 1, F.lit(size)))
+
+
+def _document_windows(texts: DataFrame, wanted: list[tuple[str, int, str, int]]) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``doc_at`` and hash ``window`` of the windows of every text.
+
+    ``wanted`` lists reading, size, kind and stride; texts of fewer words than the size have no window.
+    """
+    of_words = texts.withColumns({reading: template(F.col(f"{reading}_words")) for reading in (WRITTEN, LOWER)})
+    hashes = {
+        f"{reading}_{kind}": column
+        for reading in (WRITTEN, LOWER)
+        for kind, column in _word_hashes(F.col(f"{reading}_words"), F.col(reading)).items()
+        if any((reading, kind) == (r, k) for r, _, k, _ in wanted)
+    }
+    of_words = of_words.select("doc_id", "text_hash", *[column.alias(name) for name, column in hashes.items()])
+    none = F.array().cast("array<struct<at:int,window:long>>")
+
+    def windows(reading: str, size: int, kind: str, stride: int) -> Column:
+        hashes = F.col(f"{reading}_{kind}")
+        last = F.size(hashes) - size
+        every = F.transform(
+            F.sequence(F.lit(0), last, F.lit(stride)), lambda at: F.struct(at.alias("at"), _window(hashes, at, size, reading, kind).alias("window"))
+        )
+        return F.when(last >= 0, every).otherwise(none)
+
+    return of_words.select("doc_id", "text_hash", F.inline(F.concat(none, *[windows(*w) for w in wanted])).alias("doc_at", "window"))
+
 
-    def window(at: Column) -> Column:
-        part = plain = F.slice(template_words, at + 1, F.lit(size))
-        for placeholder in (NUMBER, NAME, UNIT):
-            plain = F.array_remove(plain, placeholder)
-        as_template = F.xxhash64(F.lit(reading), part)
-        word_for_word = F.xxhash64(F.lit(reading), _as_written(text_words, at, F.lit(size)))
-        return F.struct(at.alias("at"), F.when(F.size(plain) >= MIN_PLAIN_WORDS, as_template).otherwise(word_for_word).alias("window"))
+def _stride(size: int, fewest: int, min_share: float) -> int:
+    """How far apart windows may be looked at without missing a document that holds enough of an item.
 
-    every = F.transform(F.sequence(F.lit(0), last), window)
-    return F.when(last >= 0, every).otherwise(F.array().cast("array<struct<at:int,window:long>>"))
+    A changed, added or missing word spoils ``size - 1`` windows or more in a
+    row. With ``r`` runs of sound windows at least ``(r - 1) * (size - 1)`` are
+    spoilt, and the sound ones are a given share of all, so the longest run has
+    at least half of ``size - 1`` times the odds of that share. A single run
+    has the share itself of the ``fewest`` windows of an item.
+    """
+    odds = min_share / (1 - min_share) if min_share < 1 else size
+    return max(1, min(ceil((size - 1) * odds / 2), ceil(fewest * min_share)))
+
+
+def _says_enough(template_words: Column, at: Column, size: int) -> Column:
+    """Whether a window has enough words besides placeholders to be compared as a template."""
+    plain = F.slice(template_words, at + 1, F.lit(size))
+    for placeholder in (NUMBER, NAME, UNIT):
+        plain = F.array_remove(plain, placeholder)
+    return F.size(plain) >= MIN_PLAIN_WORDS
 
 
 def find_benchmark_items(
@@ -109,41 +164,58 @@ def find_benchmark_items(
     the item's windows, in the reading that finds more) and ``changed`` (whether
     a number, name or unit differs). Items shorter than a window are one window
     of their own length; items without words and null texts match nothing.
-    ``documents`` is scanned twice, the second time for the documents with
-    likely matches only.
+    ``documents`` is scanned twice: first every few words for any window of an
+    item, then whole for the documents that have one.
     """
     read = F.array(*[F.struct(F.lit(r).alias("reading"), w.alias("item_words")) for r, w in _readings(F.col("text")).items()])
     items = benchmark.select("item_id", F.inline(read)).filter(F.size("item_words") > 0)
     items = items.withColumn("size", F.least(F.size("item_words"), F.lit(window_words)))
     items = materialize(items.withColumn("item_template", template(F.col("item_words"))), "benchmark-items")
-    sizes = sorted(map(tuple, items.select("reading", "size").distinct().collect())) or [(LOWER, 1)]
-    of_item = [
-        F.when((F.col("reading") == reading) & (F.col("size") == size), _windows(F.col("item_words"), F.col("item_template"), size, reading))
-        for reading, size in sizes
-    ]
-    item_windows = items.select("reading", "item_id", "size", F.inline(F.coalesce(*of_item)).alias("item_at", "window"))
+    sizes = sorted(map(tuple, items.select("reading", "size").distinct().collect()))
+    hashed = items.withColumns(_word_hashes(F.col("item_words"), F.col("item_template")))
+
+    def of_item(reading: str, size: int) -> Column:
+        def window(at: Column) -> Column:
+            kinds = {kind: F.struct(F.lit(kind).alias("kind"), _window(F.col(kind), at, size, reading, kind).alias("hash")) for kind in (TEMPLATE, VERBATIM)}
+            return F.when(_says_enough(F.col("item_template"), at, size), kinds[TEMPLATE]).otherwise(kinds[VERBATIM])
+
+        mine = (F.col("reading") == reading) & (F.col("size") == size)
+        last = F.size("item_words") - size
+        return F.when(mine, F.transform(F.sequence(F.lit(0), last), lambda at: F.struct(at.alias("at"), window(at).alias("window"))))
+
+    def anchor(reading: str, size: int) -> Column:
+        return F.when((F.col("reading") == reading) & (F.col("size") == size), _window(F.col(TEMPLATE), F.col("item_at"), size, reading, TEMPLATE))
+
+    no_window = F.array().cast("array<struct<at:int,window:struct<kind:string,hash:long>>>")
+    windows = F.coalesce(*[of_item(*size) for size in sizes], no_window)
+    item_windows = hashed.select("reading", "item_id", "size", TEMPLATE, F.inline(windows).alias("item_at", "window"))
+    anchors = F.coalesce(*[anchor(*size) for size in sizes], F.lit(None).cast("long")).alias("anchor")
+    item_windows = item_windows.select("reading", "item_id", "size", "item_at", "window.kind", F.col("window.hash").alias("window"), anchors)
     item_windows = materialize(item_windows, "benchmark-windows")
+    wanted_kinds = [(*wanted, 1) for wanted in sorted(map(tuple, item_windows.select("reading", "size", "kind").distinct().collect()))]
+    counts = item_windows.groupBy("reading", "item_id", "size").agg(F.count("*").alias("windows"))
+    fewest = counts.groupBy("reading", "size").agg(F.min("windows")).collect()
+    strides = sorted((reading, size, TEMPLATE, _stride(size, windows, min_share)) for reading, size, windows in fewest)
+    counts = counts.drop("size")
 
     key = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
     texts = documents.select(*key, *[w.alias(f"{r}_words") for r, w in _readings(F.col("text")).items()])
-    templates = texts.withColumns({reading: template(F.col(f"{reading}_words")) for reading in (WRITTEN, LOWER)})
-    of_document = F.concat(*[_windows(F.col(f"{reading}_words"), F.col(reading), size, reading) for reading, size in sizes])
+    same_row = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_hash") == F.col("of_text"))
+    met = _document_windows(texts, strides).join(item_windows.select(F.col("anchor").alias("window")), "window", "left_semi")
+    met = materialize(met.select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text")).distinct(), "benchmark-met")
+    texts = materialize(texts.join(met, same_row, "left_semi").distinct(), "benchmark-texts")
     lines = (
-        templates.select("doc_id", "text_hash", F.inline(of_document).alias("doc_at", "window"))
+        _document_windows(texts, wanted_kinds)
         .join(item_windows, "window")
         .groupBy("reading", "doc_id", "text_hash", "item_id", "size", (F.col("doc_at") - F.col("item_at")).alias("shift"))
         .agg(F.collect_set("item_at").alias("at"))
     )
     lines = materialize(lines, "benchmark-matches")
 
-    counts = item_windows.groupBy("reading", "item_id").agg(F.count("*").alias("windows"))
     likely = lines.groupBy("reading", "doc_id", "text_hash", "item_id").agg(F.sum(F.size("at")).alias("found"))
     likely = likely.join(counts, ["reading", "item_id"]).filter(F.col("found") >= min_share * F.col("windows"))
     likely = materialize(likely.select("reading", "doc_id", "text_hash", "item_id"), "benchmark-likely")
-    same_row = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_hash") == F.col("of_text"))
-    wanted = likely.select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text")).distinct()
-    again = materialize(texts.join(wanted, same_row, "left_semi").distinct(), "benchmark-texts")
-    again = again.withColumnsRenamed({"doc_id": "of_doc", "text_hash": "of_text"})
+    again = texts.withColumnsRenamed({"doc_id": "of_doc", "text_hash": "of_text"})
 
     covered = F.array_distinct(F.flatten(F.transform("at", lambda at: F.sequence(at, at + F.col("size") - 1))))
 

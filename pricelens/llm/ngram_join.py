@@ -42,6 +42,8 @@ NGRAM_WORDS = 5
 MIN_PERCENT = 80
 #: Percent of a row's columns that the first sample must find shared, beyond what a partner may lack.
 SAMPLE_PERCENT = 10
+#: Bits that hashes lose in the sample. Chance likenesses let a few more rows pass there, and rows get shorter.
+SAMPLE_CUT = 16
 #: Texts are read in pieces of about so many bytes, and tiles have about so many entries on either side.
 PIECE_BYTES, TILE_ENTRIES = 1 << 20, 1 << 18
 
@@ -85,7 +87,9 @@ def _at_least(percent: int, size: Column | np.ndarray | int):
 
 
 def _hashed(documents: DataFrame, words: int, taken: int | None) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``node`` (of the n-gram set), its ``size`` and its n-grams ``grams`` of every row.
+    """``row`` (a number), ``doc_id``, ``text_hash``, ``node`` (a hash of the n-gram set), ``size`` and ``grams`` of every row.
+
+    The numbers hold only within what is written in one go.
 
     ``taken`` is the percentage of n-grams wanted, plus one, smallest first; all if it is None.
     """
@@ -96,7 +100,7 @@ def _hashed(documents: DataFrame, words: int, taken: int | None) -> DataFrame:
             cuts = np.flatnonzero(np.diff(np.cumsum([len(t) for t in texts]) // PIECE_BYTES)) + 1 if texts else []
             for a, b in zip([0, *cuts], [*cuts, len(texts)], strict=True):
                 sets = ngram_sets(texts[a:b], words)
-                grams = sets if taken is None else [s[: _at_least(taken, len(s)) + 1] for s in sets]
+                grams = sets if taken is None else [s[: _at_least(taken, len(s)) + 1] >> SAMPLE_CUT for s in sets]
                 offsets = pa.array(np.cumsum([0, *map(len, grams)]), pa.int32())
                 arrays = [pa.array(map(_set_hash, sets), pa.int64()), pa.array(map(len, sets), pa.int64())]
                 arrays.append(pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *grams])))
@@ -106,7 +110,8 @@ def _hashed(documents: DataFrame, words: int, taken: int | None) -> DataFrame:
     names = ["doc_id", "text_hash", "node", "size", "grams"]
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(run, f"doc_id {kind}, text_hash long, node long, size long, grams array<long>")
+    hashed = texts.mapInArrow(run, f"doc_id {kind}, text_hash long, node long, size long, grams array<long>")
+    return hashed.withColumn("row", F.monotonically_increasing_id())
 
 
 def _promising(hashed: DataFrame, min_percent: int) -> DataFrame:
@@ -115,32 +120,29 @@ def _promising(hashed: DataFrame, min_percent: int) -> DataFrame:
     Linked sets share their common n-grams with the smallest hashes, and of
     these as many as ``SAMPLE_PERCENT`` of the smaller set lie in both samples.
     """
-    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
-    sets = materialize(hashed.dropna(subset=["node"]).groupBy("node").agg(first), "ngram-distinct")
-    one = hashed.join(sets, "node").filter(F.struct("doc_id", "text_hash").eqNullSafe(F.col("first")))
-    sampled = materialize(one.dropDuplicates(["node"]).select("node", "size", "grams"), "ngram-samples")
-    entries = sampled.select("node", "size", F.explode("grams").alias("gram"))
+    entries = hashed.select("row", F.explode("grams").alias("gram"))
     shared = entries.groupBy("gram").agg(F.count("*").alias("rows")).filter("rows > 1").select("gram")
-    found = entries.join(shared, "gram").groupBy("node", "size").agg(F.count("*").alias("found"))
+    found = entries.join(shared, "gram").groupBy("row").agg(F.count("*").alias("found"))
     least = F.greatest(F.lit(1), F.floor(F.col("size") * min_percent * SAMPLE_PERCENT / 10_000))
-    return found.filter(F.col("found") >= least).select("node").join(sets, "node").select("first.*")
+    rows = hashed.select("row", "doc_id", "text_hash", "node", "size").join(found, "row").filter(F.col("found") >= least)
+    return rows.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
 
 
-def _incidence(documents: DataFrame, words: int, min_percent: int) -> DataFrame:
-    """The matrix: ``node``, ``size``, its shared ``columns``, rarest first, and how many of them are ``leading``."""
-    grams = materialize(_hashed(documents, words, None).dropna(subset=["node"]), "ngram-sets")
-    entries = grams.select("node", "size", F.explode("grams").alias("gram"))
+def _incidence(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The matrix: ``row``, ``size``, its shared ``columns``, rarest first, and how many of them are ``leading``."""
+    entries = sets.select("row", F.explode("grams").alias("gram"))
     frequency = entries.groupBy("gram").agg(F.count("*").alias("rows")).filter("rows > 1")
-    gathered = entries.join(frequency, "gram").groupBy("node", "size").agg(F.array_sort(F.collect_set(F.struct("rows", "gram"))).alias("columns"))
+    gathered = entries.join(frequency, "gram").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("rows", "gram"))).alias("columns"))
     leading = (F.size("columns") - _at_least(min_percent, F.col("size")) + 1).cast("int").alias("leading")
-    return gathered.select("node", "size", F.col("columns.gram").alias("columns"), leading).filter("leading > 0")
+    matrix = gathered.join(sets.select("row", "size"), "row").select("row", "size", F.col("columns.gram").alias("columns"), leading)
+    return matrix.filter("leading > 0")
 
 
 def _blocks(matrix: DataFrame) -> DataFrame:
-    """Rows that share a leading column: ``block`` (the least such row) and ``node``, each pair once."""
-    leading = matrix.select("node", F.explode(F.slice("columns", F.lit(1), F.col("leading"))).alias("column"))
-    owners = leading.groupBy("column").agg(F.min("node").alias("block"), F.max("node").alias("last")).filter("block <> last")
-    return leading.join(owners.drop("last"), "column").select("block", "node").distinct()
+    """Rows that share a leading column: ``block`` (the least such row) and ``row``, each pair once."""
+    leading = matrix.select("row", F.explode(F.slice("columns", F.lit(1), F.col("leading"))).alias("column"))
+    owners = leading.groupBy("column").agg(F.min("row").alias("block"), F.max("row").alias("last")).filter("block <> last")
+    return leading.join(owners.drop("last"), "column").select("block", "row").distinct()
 
 
 def _linked(overlap: Column, size: Column, other: Column, min_percent: int) -> Column:
@@ -152,8 +154,8 @@ def _links_in_tile(tile: pa.Table, min_percent: int) -> pa.Table:
 
     Overlaps with all right rows of a fitting size are accumulated at once.
     """
-    tile = tile.sort_by([("size", "ascending"), ("node", "ascending")])
-    nodes, sizes, is_left = (tile[c].to_numpy() for c in ("node", "size", "is_left"))
+    tile = tile.sort_by([("size", "ascending"), ("row", "ascending")])
+    names, sizes, is_left = (tile[c].to_numpy() for c in ("row", "size", "is_left"))
     _, component = np.unique(tile["component"].to_numpy(), return_inverse=True)
     columns = tile["columns"].combine_chunks()
     counts = columns.value_lengths().to_numpy()
@@ -176,9 +178,9 @@ def _links_in_tile(tile: pa.Table, min_percent: int) -> pa.Table:
         marked[own] = 0
         near = right[low:high][overlap * 100 >= (sizes[row] + right_sizes[low:high] - overlap) * min_percent]
         touched, example = np.unique(component[near], return_index=True)
-        for other, node in zip(touched, nodes[near[example]], strict=True):
+        for other, name in zip(touched, names[near[example]], strict=True):
             if other != component[row]:
-                links.append((nodes[row], node))
+                links.append((names[row], name))
                 component[component == other] = component[row]
     a, b = zip(*links, strict=True) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -186,7 +188,7 @@ def _links_in_tile(tile: pa.Table, min_percent: int) -> pa.Table:
 
 def _remaining_links(matrix: DataFrame, blocks: DataFrame, min_percent: int) -> DataFrame:
     """Links between rows of a block that are in different components. ``blocks`` has the rows' ``component``."""
-    rows = blocks.join(matrix.select("node", "size", "columns"), "node")
+    rows = blocks.join(matrix.select("row", "size", "columns"), "row")
     parts = rows.groupBy("block", "component").agg(F.count("*").alias("rows"), F.sum(F.size("columns")).alias("entries"))
     main = F.max(F.struct("rows", "component", "entries")).alias("main")
     stats = parts.groupBy("block").agg(main, F.count("*").alias("parts"), F.sum("entries").alias("entries")).filter("parts > 1")
@@ -195,9 +197,9 @@ def _remaining_links(matrix: DataFrame, blocks: DataFrame, min_percent: int) ->
     mixed = rows.join(stats, "block")
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        tile = F.pmod(F.xxhash64("node"), F.col(own)).cast("int")
+        tile = F.pmod(F.xxhash64("row"), F.col(own)).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        kept = ["block", "node", "size", "component", "columns"]
+        kept = ["block", "row", "size", "component", "columns"]
         return side.select(*kept, F.lit(own == "left").alias("is_left"), tile.alias(f"{own}_tile"), every.alias(f"{other}_tile"))
 
     tiled = dealt(mixed.filter("component <> main"), "left", "right").unionByName(dealt(mixed, "right", "left"))
@@ -216,24 +218,26 @@ def linked_documents(documents: DataFrame, *, words: int = NGRAM_WORDS, min_perc
     """
     sample = 100 - min_percent + SAMPLE_PERCENT
     hashed = materialize(_hashed(documents, words, sample), "ngram-documents")
-    wanted = materialize(_promising(hashed, min_percent), "ngram-promising").toDF("wanted_id", "wanted_hash")
+    wanted = materialize(_promising(hashed.dropna(subset=["node"]), min_percent), "ngram-promising").toDF("wanted_id", "wanted_hash")
     same_row = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_hash"))
-    likely = documents.select("doc_id", "text").join(wanted, same_row, "left_semi")
-    matrix = materialize(_incidence(likely, words, min_percent), "ngram-matrix")
+    likely = documents.select("doc_id", "text").join(wanted, same_row, "left_semi").dropDuplicates()
+    sets = materialize(_hashed(likely, words, None), "ngram-sets")
+    matrix = materialize(_incidence(sets, min_percent), "ngram-matrix")
     blocks = materialize(_blocks(matrix), "ngram-blocks")
 
-    one, other = (matrix.select(F.col("node").alias(n), F.struct("size", "columns").alias(f"row_{n}")) for n in "ab")
-    pairs = blocks.filter("block <> node").toDF("a", "b").join(one, "a").join(other, "b")
+    one, other = (matrix.select(F.col("row").alias(n), F.struct("size", "columns").alias(f"row_{n}")) for n in "ab")
+    pairs = blocks.filter("block <> row").toDF("a", "b").join(one, "a").join(other, "b")
     overlap = F.size(F.array_intersect("row_a.columns", "row_b.columns"))
     links = pairs.filter(_linked(overlap, F.col("row_a.size"), F.col("row_b.size"), min_percent)).select("a", "b")
     labels = component_labels(links)
 
-    labelled = blocks.join(labels, "node", "left").select("block", "node", F.coalesce("component", "node").alias("component"))
+    labelled = blocks.join(labels.toDF("row", "component"), "row", "left").select("block", "row", F.coalesce("component", "row").alias("component"))
     more = materialize(_remaining_links(matrix, materialize(labelled, "ngram-labelled"), min_percent), "ngram-links")
     if not more.isEmpty():
         labels = component_labels(more.unionByName(labels.toDF("a", "b")))
 
-    smallest = hashed.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(labels, "node", "left")
+    known = labels.toDF("row", "of").join(sets.select("row", "node"), "row").join(sets.select(F.col("row").alias("of"), F.col("node").alias("component")), "of")
+    smallest = hashed.dropna(subset=["node"]).groupBy("node").agg(F.min("doc_id").alias("first_id")).join(known.select("node", "component"), "node", "left")
     smallest = materialize(smallest.select("node", "first_id", F.coalesce("component", "node").alias("component")), "ngram-smallest")
     groups = smallest.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = materialize(smallest.join(groups, "component").select("node", "component_id"), "ngram-groups")
