@@ -114,19 +114,20 @@ def choose_copies(rows: DataFrame) -> DataFrame:
 
     The row with the most characters (``n_chars``) stays, of those the one with
     the smallest ``doc_id`` (null last). Adds ``keep_id``, ``group_size`` and
-    ``kept``. Rows that also share their ``doc_id`` are not told apart. The
+    ``kept``. Of rows that also share their ``doc_id`` any one stays. The
     groups are counted before the shuffle and joined back from a stored table,
-    so Spark can split a hot group.
+    so Spark can split a hot group. ``rows`` is written once.
     """
-    best = F.max(F.struct(F.col("n_chars"), (-F.col("doc_id")).alias("id"))).alias("best")
+    rows = materialize(rows.withColumn("__row", F.monotonically_increasing_id()), "dedup-rows")
+    best = F.max(F.struct(F.col("n_chars"), (-F.col("doc_id")).alias("id"), F.col("__row").alias("row"))).alias("best")
     groups = materialize(
         rows.groupBy("identity.levels", "identity.name")
         .agg(F.count("*").alias("group_size"), best)
-        .select(F.struct("levels", "name").alias("group"), (-F.col("best.id")).alias("keep_id"), "group_size"),
+        .select(F.struct("levels", "name").alias("group"), (-F.col("best.id")).alias("keep_id"), F.col("best.row").alias("keep_row"), "group_size"),
         "dedup-groups",
     )
     return (
         rows.join(groups, F.col("identity") == F.col("group"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
-        .drop("group")
+        .withColumn("kept", F.col("__row") == F.col("keep_row"))
+        .drop("group", "__row", "keep_row")
     )

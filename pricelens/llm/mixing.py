@@ -85,14 +85,16 @@ def source_shares(
 def with_repetitions(documents: DataFrame, shares: DataFrame) -> DataFrame:
     """Add ``source_size``, ``target`` and ``times``: how often each document enters the mix.
 
-    ``documents`` may have any columns besides ``doc_id`` and ``source``. Rows
+    ``documents`` may have any columns besides ``doc_id`` and ``source``; those
+    with the names of the three new ones are replaced. Rows
     with equal ``doc_id`` and source are taken alike, and every run with the
     same seed takes the same.
     """
-    extra = (_ticket(F.col("doc_id"), F.col("seed")) < F.col("cut")).cast("long")
-    times = (F.col("whole") + F.coalesce(extra, F.lit(0))).cast("long")
-    joined = documents.join(shares, F.col("source").eqNullSafe(F.col("of")))
-    return joined.select(*[documents[c] for c in documents.columns], "source_size", "target", times.alias("times"))
+    share = shares.select(F.struct("*").alias("__share"))
+    extra = (_ticket(F.col("doc_id"), F.col("__share.seed")) < F.col("__share.cut")).cast("long")
+    times = (F.col("__share.whole") + F.coalesce(extra, F.lit(0))).cast("long")
+    joined = documents.drop("source_size", "target", "times").join(share, F.col("source").eqNullSafe(F.col("__share.of")))
+    return joined.select("*", "__share.source_size", "__share.target", times.alias("times")).drop("__share")
 
 
 def _cuts(documents: DataFrame, shares: DataFrame, seed: int) -> DataFrame:

@@ -17,7 +17,9 @@ each record lies, for reading in any order.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -33,6 +35,16 @@ from pricelens.llm.batches import in_pieces
 
 #: Encoded words that a worker remembers, before it starts afresh.
 REMEMBERED_WORDS = 250_000
+#: How a tokenizer of this kind splits words, as its file states it, and the mark on a word's last piece.
+SPLIT_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_END = "</w>"
+#: The same rule for lower-cased words of ASCII and the accented letters of Latin-1.
+LATIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+LATIN_RUN = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+#: Runs encoded at a time.
+RUNS_TOGETHER = 1000
+#: Bytes of text for one file. Its ids take less, so every file can be read as a whole.
+FILE_BYTES = 1 << 28
 #: Stands for a null doc_id in a file.
 NO_ID = -(2**63)
 
@@ -70,37 +82,57 @@ def frames(content: memoryview) -> Iterator[tuple[int, memoryview]]:
         at += HEAD_BYTES + length + TAIL_BYTES
 
 
+def _is_latin(word: str) -> bool:
+    """Whether ``LATIN_RUN`` splits a word as the tokenizer does; special tokens in it must stay whole."""
+    return (word.isalpha() and word.isascii() or LATIN_WORD.fullmatch(word) is not None) and "<|" not in word
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering words.
 
     For tokenizers that never merge across white space, as those that drop it.
     A text's ids are then its words' ids in a row, and a frequent word is
-    encoded once. Closing full stops and commas are encoded apart from their
-    word, which such a tokenizer does as well.
+    encoded once. A tokenizer with ``SPLIT_RULE`` also cuts words into runs of
+    letters or signs and single digits. For words of Latin letters the runs are
+    remembered, which are fewer than the words with all their punctuation, and
+    new ones are encoded many at a time: the last id of each tells where it ends.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {"": b""}
+        self.runs: dict[str, bytes] = {}
+        rules = json.loads(self.tokenizer.to_str())
+        self.in_runs = json.dumps(SPLIT_RULE) in json.dumps(rules["pre_tokenizer"]) and rules["model"].get("end_of_word_suffix") == WORD_END
+        self.is_last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.is_last[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith(WORD_END)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``width`` bytes."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        known = self.known
-        parts = {}
-        for word in {word for words in split for word in words if word not in known}:
-            stem = word.rstrip(".,")
-            parts[word] = (stem, word[len(stem) :]) if stem[-1:].isalnum() else (word, "")
-        new = list({part for pair in parts.values() for part in pair if part not in known})
-        kind = f"<u{self.width}"
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, kind).tobytes()
-        for word, (stem, end) in parts.items():
-            known[word] = known[stem] + known[end]
-        return [b"".join([known[word] for word in words]) for words in split]
+        if len(self.runs) > REMEMBERED_WORDS:
+            self.runs = {}
+        known, runs = self.known, self.runs
+        new = set().union(*split).difference(known)
+        latin = {word: LATIN_RUN.findall(word.lower()) for word in new if self.in_runs and _is_latin(word)}
+        self._learn_runs(list(set().union(*latin.values()).difference(runs)))
+        for word, found in latin.items():
+            known[word] = runs[found[0]] if len(found) == 1 else b"".join([runs[run] for run in found])
+        other = list(new.difference(latin))
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            known[word] = np.array(found.ids, f"<u{self.width}").tobytes()
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    def _learn_runs(self, new: list[str]) -> None:
+        parts = [new[at : at + RUNS_TOGETHER] for at in range(0, len(new), RUNS_TOGETHER)]
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, f"<u{self.width}")
+            ends = ((np.flatnonzero(self.is_last[ids]) + 1) * self.width).tolist()
+            content = ids.tobytes()
+            self.runs.update((run, content[a:b]) for run, a, b in zip(part, [0, *ends[:-1]], ends, strict=True))
 
 
 @lru_cache(1)
@@ -113,7 +145,7 @@ def write_records(documents: DataFrame, path: str, tokenizer_path: str, end_id:
     """Encode ``documents`` (``doc_id``, ``text``) to record files under ``path``; return the index.
 
     Each sequence closes with ``end_id``. Records lie in ascending ``doc_id``
-    order, through the files in order of their names; a null ``doc_id`` comes
+    order, through the files in order of their numbers; a null ``doc_id`` comes
     first, and rows with equal ``doc_id`` are in any order. Null text counts as
     empty. ``tokenizer_path`` is read on every executor.
     """
@@ -128,7 +160,9 @@ def write_records(documents: DataFrame, path: str, tokenizer_path: str, end_id:
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
     order = [F.col("doc_id").asc(), F.xxhash64("text").asc()]
-    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    files = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // FILE_BYTES))
+    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange(files, *order).sortWithinPartitions(*order)
     records = ordered.mapInArrow(run, "record binary")
     records.select(F.col("record").cast("string").alias("value")).write.text(path)
     return write_index(documents.sparkSession, path, _encoder(tokenizer_path).width)
@@ -166,7 +200,8 @@ def write_index(spark: SparkSession, path: str, width: int) -> DataFrame:
 
 def with_starts(index: DataFrame) -> DataFrame:
     """Add ``start`` to the index: the number of ids in all records before this one."""
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.regexp_extract("file", r".*part-(\d+)", 1).cast("long")
+    earlier = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
     files = files.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("file_start"))
     return index.join(files, "file").withColumn("start", F.col("file_start") + F.col("tokens_before")).drop("file_start")

@@ -35,7 +35,7 @@ STANDS_FOR = {
 #: Costs (negative log-probabilities) of channel steps. A letter is more likely to be one too many in a longer run.
 SUBSTITUTE, DROP_SIGN, DROP_DIGIT, DROP_SECOND, DROP_MORE, NEW_WORD = 1.0, 1.0, 12.0, 8.0, 0.5, 4.0
 #: A run of so many single characters is read as spaced-out words.
-SPACED_RUN = 4
+SPACED_RUN = 3
 #: Lengths of word beginnings that are features, besides whole words.
 BEGINNINGS = (3, 4, 5)
 
@@ -53,6 +53,8 @@ _TO_CODE = bytes(
 )
 _EDGES = " .,;:?\"'`´“”„«»#%&*-_=~/\\<>[]{}()^"
 _TRAILING_SIGNS = re.compile(r"([^\w\s])\1{2,}$")
+#: A letter, or a sign in the place of one.
+_LETTER_LIKE = re.compile(r"[^\W\d_]|[@$!|+(](?=.)")
 _DRAWN_OUT = re.compile(r"(.)\1\1")
 
 
@@ -93,33 +95,42 @@ class Decoder:
         self.costs = (-np.log(smooth)).tolist()
 
     def restore(self, written: str) -> str:
-        """The most likely intended text; words are set apart by single spaces."""
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        """The most likely intended text; words are set apart by single spaces.
+
+        Each path keeps its last letters and the path before them, so the time
+        grows in proportion to the length.
+        """
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         run = 0
         for at, character in enumerate(written):
             run = run + 1 if at and written[at - 1] == character else 1
             drawn_out = run > 2 or written[at + 1 : at + 2] == character == written[at - 1 : at]
             letters = [(character, 0.0)] if character.isalpha() else []
             letters += [(letter, SUBSTITUTE) for letter in STANDS_FOR.get(character, "")]
-            following: dict[tuple[int, int], tuple[float, str]] = {}
+            following: dict[tuple[int, int], tuple[float, tuple]] = {}
 
-            def reach(state: tuple[int, int], cost: float, text: str, following: dict = following) -> None:
-                if state not in following or (cost, text) < following[state]:
-                    following[state] = (cost, text)
+            def reach(state: tuple[int, int], cost: float, path: tuple, following: dict = following) -> None:
+                if state not in following or cost < following[state][0]:
+                    following[state] = (cost, path)
 
-            for (first, second), (cost, text) in paths.items():
+            for (first, second), (cost, path) in paths.items():
                 if not character.isalpha():
-                    reach((first, second), cost + (DROP_DIGIT if character.isdigit() else DROP_SIGN), text)
-                elif text.endswith(character):
-                    reach((first, second), cost + (DROP_MORE if drawn_out else DROP_SECOND), text)
+                    reach((first, second), cost + (DROP_DIGIT if character.isdigit() else DROP_SIGN), path)
+                elif path and path[1][-1] == character:
+                    reach((first, second), cost + (DROP_MORE if drawn_out else DROP_SECOND), path)
                 for letter, price in letters:
                     code = _code(letter)
-                    reach((second, code), cost + price + self.costs[first][second][code], text + letter)
+                    reach((second, code), cost + price + self.costs[first][second][code], (path, letter))
                     if second:
                         gap = cost + price + NEW_WORD + self.costs[first][second][0] + self.costs[second][0][code]
-                        reach((0, code), gap, text + " " + letter)
+                        reach((0, code), gap, (path, " " + letter))
             paths = following or paths
-        return min((cost + self.costs[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
+        _, path = min(((cost + self.costs[a][b][0], path) for (a, b), (cost, path) in paths.items()), key=lambda found: found[0])
+        found = []
+        while path:
+            path, letters = path
+            found.append(letters)
+        return "".join(reversed(found))
 
 
 def _code(letter: str) -> int:
@@ -138,8 +149,8 @@ class Reader:
         word = _TRAILING_SIGNS.sub("", word.lower()).rstrip("!").strip(_EDGES)
         if word.isalpha() and not _DRAWN_OUT.search(word):
             return [word]
-        if sum(map(str.isalpha, word)) * 3 < len(word) or "@" in word[1:-1] and "." in word:
-            return []  # numbers, codes and addresses are no disguised words
+        if not _LETTER_LIKE.search(word) or "@" in word[1:-1] and "." in word:
+            return []  # numbers and addresses are no disguised words
         return self.decoder.restore(word).split()
 
     def features(self, word: str) -> tuple:
@@ -246,8 +257,10 @@ def _logistic_regression(marks: list[list[int]], toxic: np.ndarray, n_features:
     return weights * scale, float(bias)
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` of every row, and its ``toxicity`` (0 to 1).
+def score_toxicity(
+    documents: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",), score: str = "toxicity"
+) -> DataFrame:
+    """The columns ``keep`` of every row, and its toxicity (0 to 1) in a column named ``score``.
 
     Only the column ``text`` is looked at; null counts as empty.
     """
@@ -261,7 +274,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[st
         for batch in batches:
             raw = [bias + sum(weights[f] for f in reader.text_features(t or "")) for t in batch.column(0).to_pylist()]
             scores = 1 / (1 + np.exp(-np.clip(np.array(raw, float), -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores)], [*kept, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores)], [*kept, score])
 
-    schema = documents.select(*kept).schema.add("toxicity", "double")
+    schema = documents.select(*kept).schema.add(score, "double")
     return documents.select(F.col("text").alias("__text"), *kept).mapInArrow(run, schema)

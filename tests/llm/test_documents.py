@@ -110,6 +110,8 @@ def test_longest_original_stays(spark):
     assert {(r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in got} == {
         (5, 2, 3, False), (3, 2, 3, False), (2, 2, 3, True), (9, 9, 1, True)
     }
+    twice = exact_dedup.choose_copies(exact_dedup.text_identities(documents.union(documents), "text")).collect()
+    assert sorted(r["doc_id"] for r in twice if r["kept"]) == [2, 9] and len(twice) == 8
 
 
 def _fingerprint(text):

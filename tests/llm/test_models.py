@@ -1,14 +1,16 @@
 """Token files, token counts, chat formatting and toxicity, on small rows made up for the tests."""
 
 import os
+import zlib
 from functools import lru_cache
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from pricelens.llm import chat, token_counts, token_records, toxicity
 
-TEXTS = ["The cat, the CAT.\nsat.", None, "", "x" * 3000, "naïve 12.5% — <|endoftext|> \x1c\x85 it's..", "The cat, the CAT.\nsat."]
+TEXTS = ["The cat, the CAT.\nsat.", None, "", "x" * 3000, "naïve 12.5% — <|endoftext|> \x1c\x85 it's..", "The cat, the CAT.\nsat.", "don'T rock'n'roll x²3 Straße ÷×a«b» é’s"]
 
 
 def test_token_files_round_trip(spark, tmp_path):
@@ -19,6 +21,8 @@ def test_token_files_round_trip(spark, tmp_path):
     tokenizer = Tokenizer.from_file(path)
     want = {k: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for k, t, _ in rows}
     assert {r["doc_id"]: r["ids"] for r in token_records.read_records(index, 2).collect()} == want
+    checks = {k: zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids)) for k, ids in want.items()}
+    assert {r["doc_id"]: r["ids_crc32"] for r in index.collect()} == checks
     before = 0
     for row in token_records.with_starts(index).orderBy("start").collect():
         assert (row["start"], row["n_tokens"]) == (before, len(want[row["doc_id"]]))
@@ -92,3 +96,17 @@ def test_toxicity_sees_through_disguise(spark):
     assert min(scores[:4]) > 0.5 > max(scores[4:])
     none = toxicity.fit_toxicity(table.select("doc_id", "text").limit(0), table.select("doc_id", "toxic").limit(0))
     assert toxicity.score_toxicity(probe, none).count() == 7
+
+
+def test_words_of_mostly_signs_and_digits_are_restored():
+    # Made-up insults in disguised spelling, and a model that has seen them plain.
+    words = ["idiot", "shit", "asshole"]
+    counts = np.zeros(toxicity.CODES**3, np.int64)
+    for word in words:
+        codes = [0, 0, *(toxicity._code(letter) for letter in word), 0]
+        for a, b, c in zip(codes, codes[1:], codes[2:]):
+            counts[a << 10 | b << 5 | c] += 1000
+    reader = toxicity.Reader(toxicity.Decoder(counts))
+    assert [reader.plain_words(w) for w in ("1d!07", "1d107", "5h17", "4$$h0l3")] == [["idiot"], ["idiot"], ["shit"], ["asshole"]]
+    assert reader.plain_words("2024") == reader.plain_words("12,5") == reader.plain_words("a.b@c.de") == []
+    assert len(reader.decoder.restore("a1" * 20_000)) > 20_000
