@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pricelens import schemas
+from pricelens.session import path_exists
 
 COMMITTED = "_committed"
 
@@ -42,11 +43,15 @@ def read_snapshots(
     """Read every snapshot folder matching ``pattern`` with a declared schema.
 
     ``layout`` is ``lines`` (JSON Lines, splittable) or ``array`` (one JSON
-    array per file, read whole-file). The label comes from the folder name.
+    array per file, read whole-file). The label comes from the folder name. A
+    store without a matching folder, such as one that only got empty batches,
+    gives an empty table.
     """
     if layout not in ("lines", "array"):
         raise ValueError("layout must be 'lines' or 'array'")
     root = store.rstrip("/")
+    if not path_exists(spark, f"{root}/snapshot={pattern}"):
+        return spark.createDataFrame([], schema)
     reader = (
         spark.read.schema(schema)
         .option("basePath", root)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelens import schemas
+from pricelens.session import path_exists
 from pricelens.streaming import ingest_stream
 
 
@@ -73,6 +74,9 @@ def _newest(partials: DataFrame, emitted: str) -> DataFrame:
 
 
 def current_counts(spark: SparkSession, emitted: str, state: str) -> DataFrame:
+    """Listings and pages per keyword and hour so far; none before the first batch."""
+    if not path_exists(spark, f"{state}/partials"):
+        return roll_up(spark.createDataFrame([], PARTIAL))
     return roll_up(_newest(spark.read.schema(PARTIAL).parquet(f"{state}/partials/batch=*"), emitted))
 
 
