@@ -8,6 +8,7 @@ import pytest
 from pricelens.plans import ingest_jobs as I
 from pricelens.plans import listing_jobs as L
 from pricelens.plans import market_jobs as M
+from pricelens.plans import offer_jobs as O
 
 CASES = [
     (L.latest_listings, L.LATEST_LISTINGS_SQL),
@@ -42,6 +43,9 @@ CASES = [
     (M.keyword_quality, M.KEYWORD_QUALITY_SQL),
     (M.listing_context, M.LISTING_CONTEXT_SQL),
     (M.seller_advice, M.SELLER_ADVICE_SQL),
+    (O.relisted_phones, O.RELISTED_PHONES_SQL),
+    (O.listing_survival, O.LISTING_SURVIVAL_SQL),
+    (O.price_cube, O.PRICE_CUBE_SQL),
 ]
 
 # Where tied latest fetches differ, any survivor is right; compare keys only.
