@@ -73,11 +73,15 @@ def prove_rows(rows: DataFrame, leaf: str, group: str, order: Sequence[str]) ->
 
 
 def _placed(nodes: DataFrame, order: list[str]) -> DataFrame:
-    """Number the nodes of each tree by ``order``; add how many ``levels`` are above them."""
-    placed = materialize(with_slots(nodes.repartitionByRange(*order), "tree", ["order"], "place").drop("order"), "manifest-leaves")
+    """Number the nodes of each tree by ``order``; add how many ``levels`` are above them.
+
+    The result is written, so that later steps deal it out by subtree and not by tree as the join did.
+    """
+    placed = materialize(with_slots(nodes.repartitionByRange(*order), "tree", ["order"], "place").drop("order"), "manifest-places")
     powers = F.array(*[F.lit(RUN**i).cast("long") for i in range(40)])
     sizes = placed.groupBy("tree").agg(F.count("*").alias("size"))
-    return placed.join(sizes.select("tree", F.size(F.filter(powers, lambda p: p < F.col("size"))).alias("levels")), "tree")
+    levels = sizes.select("tree", F.size(F.filter(powers, lambda p: p < F.col("size"))).alias("levels"))
+    return materialize(placed.join(levels, "tree"), "manifest-leaves")
 
 
 def _next_level(nodes: Column) -> Column:
