@@ -292,18 +292,19 @@ def prediction_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def error_cdf(scored: DataFrame, buckets: int = 64, chunk: int = 1_000_000) -> DataFrame:
+def error_cdf(scored: DataFrame, range_values: int = 1_000_000, chunk: int = 1_000_000) -> DataFrame:
     """Position i of the sorted absolute errors with cum_percent = 100·i/n.
 
     Positions are assigned without a global sort: rows are first reduced to
     distinct error values with counts, those values are cut into ranges by
-    approximate bounds, each range gets its row offset from the range totals,
+    approximate bounds (about ``range_values`` in each), each range gets its row offset from the range totals,
     and a window within each range numbers its values. A value shared by many
     rows is expanded in chunks of ``chunk`` positions so no task builds more.
     """
     spark = scored.sparkSession
     errs = scored.select(F.col("error").cast("double").alias("e")).where(F.col("e").isNotNull())
     distinct = materialize(errs.groupBy("e").agg(F.count(F.lit(1)).alias("c")), "error-values")
+    buckets = distinct.count() // range_values + 2
     splits = [i / buckets for i in range(1, buckets)]
     row = distinct.agg(F.percentile_approx("e", splits, 10000).alias("b"), F.sum("c").alias("n")).first()
     n = int(row["n"] or 0)

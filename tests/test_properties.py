@@ -71,7 +71,7 @@ def test_bucket_and_histogram_counts_add_up(spark, errors):
     df = spark.createDataFrame([(f"i{k}", 100.0, e) for k, e in enumerate(errors)], "item_id string, actual_price double, error double")
     assert sum(r["count"] for r in reports.error_buckets(df).collect()) == len(errors)
     assert sum(r["count"] for r in reports.histogram(df, "error", 7).collect()) == len(errors)
-    cdf = reports.error_cdf(df, buckets=3, chunk=4).orderBy("position").collect()
+    cdf = reports.error_cdf(df, range_values=2, chunk=4).orderBy("position").collect()
     assert [r["error"] for r in cdf] == sorted(errors)
     assert sum(r["is_median"] for r in cdf) == 1 and sum(r["is_p90"] for r in cdf) == 1
 

@@ -56,7 +56,7 @@ def test_error_cdf_with_heavy_ties(spark):
     # 700 tied errors and 300 distinct ones, expanded in small chunks.
     errs = [5.0] * 700 + [float(k) for k in range(300)]
     df = spark.createDataFrame([(f"i{k}", e) for k, e in enumerate(errs)], "item_id string, error double")
-    out = reports.error_cdf(df, buckets=4, chunk=64).orderBy("position").collect()
+    out = reports.error_cdf(df, range_values=100, chunk=64).orderBy("position").collect()
     assert [r["position"] for r in out] == list(range(1, 1001))
     assert [r["error"] for r in out] == sorted(errs)
     assert [r["position"] for r in out if r["is_median"]] == [501]
@@ -79,3 +79,26 @@ def test_bands_and_buckets_list_empty_ranges(spark):
     assert [r["count"] for r in reports.error_buckets(df).collect()] == [1, 0, 0, 0, 0, 0]
     graded = {r["metric"]: (r["band"], r["delta"]) for r in reports.metric_bands(df.withColumn("predicted_price", F.col("predicted_price"))).collect()}
     assert graded["rmse"] == ("good", 30.0 - 500.0) and graded["mae"][1] is None
+
+
+@pytest.mark.parametrize(
+    "error, rmse, mae", [(149.5, "good", "good"), (150.0, "good", "fair"), (299.5, "good", "fair"), (300.0, "fair", "poor"), (599.5, "fair", "poor"), (600.0, "poor", "poor")]
+)
+def test_error_grades_at_their_edges(spark, error, rmse, mae):
+    rows = spark.createDataFrame([(0.0, error), (1000.0, 1000.0 - error)], "actual_price double, predicted_price double")
+    graded = {r["metric"]: r["band"] for r in reports.metric_bands(rows.withColumn("error", F.lit(error))).collect()}
+    assert (graded["rmse"], graded["mae"]) == (rmse, mae)
+
+
+@pytest.mark.parametrize("off, band", [((8, 8, 0, 0), "good"), ((8, 8, 1, 0), "fair"), ((8, 8, 8, 8), "fair"), ((8, 8, 8, 9), "poor")])
+def test_fit_grades_at_their_edges(spark, off, band):
+    # Squared errors of 128 out of 256 give exactly one half, 256 give 0.
+    rows = [(float(a), float(a + o), float(o)) for a, o in zip((0, 0, 16, 16), off)]
+    scored = spark.createDataFrame(rows, "actual_price double, predicted_price double, error double")
+    assert {r["metric"]: r["band"] for r in reports.metric_bands(scored).collect()}["r2"] == band
+
+
+def test_error_positions_do_not_depend_on_the_ranges(spark):
+    errors = spark.createDataFrame([(float(i * 7 % 50),) for i in range(300)], "error double")
+    few, many = (sorted(map(tuple, reports.error_cdf(errors, range_values=n).collect())) for n in (1_000_000, 3))
+    assert few == many and [r[1] for r in few] == sorted(float(i * 7 % 50) for i in range(300))

@@ -9,7 +9,7 @@ from pricelens import schemas
 from pricelens.operators import merge
 from pricelens.operators.cleaning import listing_dedup
 from pricelens.session import run_dir
-from pricelens.sources import model_store, predictions_store, raw_store, training_text
+from pricelens.sources import model_store, predictions_store, processed_store, raw_store, training_text
 
 
 def rows_of(df):
@@ -122,3 +122,20 @@ def test_rows_appended_to_a_merged_snapshot_are_merged(spark, odd_raw):
     merge.merge_snapshots_in_order(some, table)
     merged = merge.merge_snapshots_in_order(odd_raw, table)
     assert rows_of(merged.select("item_id", "fetched_at")) == rows_of(listing_dedup(odd_raw).select("item_id", "fetched_at"))
+
+
+def test_empty_batch_leaves_an_empty_store(spark, tmp_path):
+    store = f"{tmp_path}/raw"
+    raw_store.write_snapshots(spark.createDataFrame([], schemas.RAW_LISTING), store)
+    assert raw_store.read_snapshots(spark, store).schema.fieldNames() == schemas.RAW_LISTING.fieldNames()
+    assert raw_store.read_snapshots(spark, store).count() == raw_store.read_snapshots(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_second_write_replaces_both_splits(spark, tmp_path):
+    path = f"{tmp_path}/processed"
+    rows = [("a", [1.0], 60.0, "train"), ("b", [2.0], 70.0, "test"), ("c", [3.0], 80.0, "train")]
+    listings = spark.createDataFrame(rows, "item_id string, features array<double>, price double, split string")
+    processed_store.write_splits(listings, path)
+    processed_store.write_splits(listings.filter("item_id <> 'a'"), path)
+    assert [r["item_id"] for r in processed_store.read_split(spark, path, "train").collect()] == ["c"]
+    assert [r["item_id"] for r in processed_store.read_split(spark, path, "test").collect()] == ["b"]
