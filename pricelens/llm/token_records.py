@@ -33,8 +33,8 @@ from tokenizers import Tokenizer
 
 from pricelens.llm.batches import in_pieces
 
-#: Encoded words that a worker remembers, before it starts afresh.
-REMEMBERED_WORDS = 250_000
+#: Encoded words, and runs of letters, that a worker remembers before it starts afresh: some 300 MB.
+REMEMBERED_WORDS = 1_000_000
 #: How a tokenizer of this kind splits words, as its file states it, and the mark on a word's last piece.
 SPLIT_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
