@@ -219,3 +219,22 @@ def metric_aggs(actual: str = "actual_price", predicted: str = "predicted_price"
 
 def regression_metrics(scored: DataFrame) -> DataFrame:
     return scored.agg(*metric_aggs())
+
+
+def contributions(df: DataFrame, weights, slots: list[str], label_features=()) -> DataFrame:
+    """One row per listing and feature: what the feature adds to the predicted price.
+
+    The slots of one feature are named after it, up to an equals sign, and lie
+    side by side; their products with the weights are added up.
+    ``label_features`` without any slot contribute 0.
+    """
+    names = [slot.split("=", 1)[0] for slot in slots]
+    parts = []
+    for name in dict.fromkeys([*names, *label_features]):
+        width = names.count(name)
+        at = names.index(name) if width else 0
+        added = dot_with(F.slice("features", at + 1, width), [0.0, *weights[at + 1 : at + 1 + width]])
+        parts.append(F.struct(F.lit(name).alias("feature"), added.alias("contribution")))
+    return df.select(
+        "item_id", F.inline(F.array(*parts)), F.lit(float(weights[0])).alias("base_price"), dot_with("features", weights).alias("predicted_price")
+    )

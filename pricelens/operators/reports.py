@@ -80,6 +80,14 @@ def error_buckets(scored: DataFrame, buckets=ERROR_BUCKETS) -> DataFrame:
     )
 
 
+def price_band(price: Column) -> Column:
+    """The label of the band that a price lies in; null below the lowest."""
+    label = F.lit(None).cast("string")
+    for name, low in PRICE_BANDS:
+        label = F.when(price >= low, name).otherwise(label)
+    return label
+
+
 def error_by_price_band(scored: DataFrame, bands=PRICE_BANDS) -> DataFrame:
     """Mean absolute error per band of actual price (lower edge included)."""
     a = F.col("actual_price")

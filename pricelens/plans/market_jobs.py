@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.times import utc_day
-from pricelens.functions.title import brand_of, storage_gb_of
-from pricelens.operators import advice, cleaning, history, ingest, regression
+from pricelens.functions.title import brand_of, ram_gb_of, storage_gb_of
+from pricelens.operators import advice, cleaning, drift, history, ingest, regression, reports, title_words
 from pricelens.operators.features import SPEC_COLUMNS, ListingFeatures, with_title_specs
-from pricelens.plans.listing_jobs import _BRAND_SQL, _CLEAN_CTE, _PRICE_OK_SQL, _TITLE_OK_SQL
+from pricelens.plans.listing_jobs import _BRAND_SQL, _CLEAN_CTE, _PRICE_OK_SQL, _RAM_SQL, _STORAGE_SQL, _TITLE_OK_SQL
 from pricelens.plans.ingest_jobs import _PAGE_DECISIONS_SQL
 from pricelens.session import materialize, run_dir
 from pricelens.sources import model_store
@@ -156,3 +156,50 @@ def daily_backtest(spark: SparkSession, folder: str, models: str | None = None)
     return spark.createDataFrame(
         results, "day date, n_train bigint, n_test bigint, rmse double, mae double, r2 double, mean_residual double"
     )
+
+
+def snapshot_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each snapshot's phones and prices differ from all earlier ones; warns where a price model may no longer fit."""
+    raw = raw_listings(spark, folder)
+    latest = raw.groupBy("snapshot", "item_id").agg(F.max(F.struct("fetched_at", "title", "price", "condition")).alias("latest"))
+    phones = latest.select("snapshot", "latest.*")
+    phones = cleaning.price_range_filter(cleaning.phone_include(cleaning.accessory_exclude(phones)))
+    features = {
+        "brand": brand_of("title"), "condition": F.col("condition"), "storage_gb": storage_gb_of("title"),
+        "ram_gb": ram_gb_of("title"), "price": reports.price_band(F.col("price")),
+    }
+    rows = phones.select("snapshot", *[value.alias(name) for name, value in features.items()])
+    report = materialize(drift.snapshot_drift(rows, list(features)), "snapshot-drift")
+    for row in report.where("drifted").orderBy("snapshot", "feature").toLocalIterator():
+        log.warning("snapshot %s: %s differs from earlier snapshots (index %.3f)", row["snapshot"], row["feature"], row["psi"])
+    return report
+
+
+SNAPSHOT_DRIFT_SQL = f"""
+WITH l AS (SELECT * FROM raw_listings QUALIFY row_number() OVER (PARTITION BY snapshot, item_id
+  ORDER BY fetched_at DESC, title DESC NULLS LAST, price DESC NULLS LAST, condition DESC NULLS LAST) = 1),
+c AS (SELECT * FROM l WHERE {_TITLE_OK_SQL} AND {_PRICE_OK_SQL}),
+f AS (SELECT snapshot, 'brand' AS feature, {_BRAND_SQL} AS value FROM c UNION ALL SELECT snapshot, 'condition', condition FROM c
+  UNION ALL SELECT snapshot, 'storage_gb', ({_STORAGE_SQL})::VARCHAR FROM c UNION ALL SELECT snapshot, 'ram_gb', ({_RAM_SQL})::VARCHAR FROM c
+  UNION ALL SELECT snapshot, 'price', CASE WHEN price < 200 THEN 'a' WHEN price < 400 THEN 'b' WHEN price < 600 THEN 'c'
+    WHEN price < 1000 THEN 'd' ELSE 'e' END FROM c),
+v AS (SELECT s.snapshot, f.feature, value, count(*) FILTER (WHERE f.snapshot = s.snapshot) AS now, count(*) FILTER (WHERE f.snapshot < s.snapshot) AS before
+  FROM (SELECT DISTINCT snapshot FROM c) s JOIN f ON f.snapshot <= s.snapshot GROUP BY ALL),
+t AS (SELECT *, sum(now) OVER w AS n, sum(before) OVER w AS n_before, count(*) OVER w AS k FROM v WINDOW w AS (PARTITION BY snapshot, feature)),
+p AS (SELECT *, (now + 0.5::DOUBLE) / (n + 0.5 * k) AS p, (before + 0.5::DOUBLE) / (n_before + 0.5 * k) AS q FROM t WHERE n_before > 0)
+SELECT snapshot, feature, n::BIGINT AS n, n_before::BIGINT AS n_before, sum((p - q) * ln(p / q)) AS psi, psi > 0.2 AS drifted FROM p GROUP BY snapshot, feature, n, n_before
+"""
+
+
+def title_word_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Title words, and how much dearer phones with them are than comparable ones."""
+    listings = cleaning.clean_listings(raw_listings(spark, folder), ["item_id", "condition"])
+    specs = listings.select("title", "price", "condition", brand_of("title").alias("brand"), storage_gb_of("title").alias("storage_gb"))
+    return title_words.word_prices(specs, ["brand", "condition", "storage_gb"])
+
+
+TITLE_WORD_PRICES_SQL = rf"""
+WITH {_CLEAN_CTE}, r AS (SELECT title, ln(price) - avg(ln(price)) OVER (PARTITION BY brand, condition, storage_gb) AS relative FROM specs),
+w AS (SELECT unnest(list_distinct(regexp_extract_all(lower(title), '[\p{{L}}\p{{N}}]+'))) AS word, relative FROM r)
+SELECT word, count(*) AS listings, exp(avg(relative)) AS price_ratio FROM w GROUP BY word
+"""

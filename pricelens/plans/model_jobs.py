@@ -26,6 +26,8 @@ log = logging.getLogger("pricelens")
 
 SWEEP_RATES = (0.001, 0.003, 0.01, 0.03, 0.1)
 CV_FOLDS = 5
+#: Features with one slot per label; they count as features even without any label.
+LABEL_FEATURES = ("brand", "condition")
 CV_SEED = "cv"
 
 
@@ -157,6 +159,13 @@ def all_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return pre.processed.select("item_id", "split", dot_with("features", model.weights).alias("predicted_price"))
 
 
+def explained_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many dollars each feature adds to a test listing's predicted price, or takes from it."""
+    pre, model = _trained(spark, folder)
+    test = pre.processed.where(F.col("split") == "test")
+    return regression.contributions(test, model.weights, pre.features.slots, LABEL_FEATURES)
+
+
 def clipped_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions clamped to 50..5000 for display."""
     return all_predictions(spark, folder).select("item_id", clip_price("predicted_price").alias("clipped_price"))

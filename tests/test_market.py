@@ -162,3 +162,31 @@ def test_streamed_scores_equal_the_model_in_batch(spark, data_dir):
     assert got.count() == want.count() > 0
     both = got.join(want.withColumnRenamed("predicted_price", "expected"), ["page_id", "position"])
     assert both.where(F.abs(F.col("predicted_price") - F.col("expected")) < 1e-6).count() == want.count()
+
+
+def test_later_snapshots_never_change_the_drift_report(spark, tmp_path, caplog):
+    # Made-up snapshots: the third one has only phones that weren't on offer before.
+    def snapshot(label, titles):
+        return [at(0, snapshot=label, item_id=f"{label}-{i}", title=t, price=300.0 + i) for i, t in enumerate(titles)]
+
+    rows = snapshot("1", ["iPhone 64GB", "Galaxy phone"] * 10) + snapshot("2", ["iPhone 64GB", "Galaxy phone"] * 10)
+    listings(spark, rows).write.parquet(f"{tmp_path}/two/raw_listings.parquet")
+    listings(spark, rows + snapshot("3", ["Pixel phone 1TB"] * 20)).write.parquet(f"{tmp_path}/three/raw_listings.parquet")
+    two = market_jobs.snapshot_drift(spark, f"{tmp_path}/two").collect()
+    assert {r["feature"] for r in two} == {"brand", "condition", "storage_gb", "ram_gb", "price"}
+    assert not any(r["drifted"] for r in two) and not caplog.records
+    three = market_jobs.snapshot_drift(spark, f"{tmp_path}/three").collect()
+    assert sorted(r for r in three if r["snapshot"] == "2") == sorted(two)
+    assert {r["feature"] for r in three if r["drifted"]} == {"brand", "storage_gb"}
+    assert len(caplog.records) == 2
+
+
+def test_a_word_that_every_title_has_makes_no_difference(spark, tmp_path):
+    rows = [
+        at(0, item_id="a", title="Apple iPhone Gold", price=200.0),
+        at(0, item_id="b", title="iphone APPLE apple", price=800.0),
+        at(0, item_id="c", title="Apple iPhone 64GB Gold", price=900.0),  # nothing to compare it with
+    ]
+    listings(spark, rows).write.parquet(f"{tmp_path}/raw_listings.parquet")
+    got = {r["word"]: (r["listings"], round(r["price_ratio"], 9)) for r in market_jobs.title_word_prices(spark, str(tmp_path)).collect()}
+    assert got == {"apple": (3, 1.0), "iphone": (3, 1.0), "gold": (2, round(0.5**0.5, 9)), "64gb": (1, 1.0)}

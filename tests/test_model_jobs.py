@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pricelens.operators import regression
 from pricelens.plans import listing_jobs, model_jobs
 
 
@@ -153,3 +154,24 @@ def test_approximate_quantiles_are_within_one_percent_of_rank(spark, folder, exp
         for share, value in ((0.25, r["q1"]), (0.5, r["median"]), (0.75, r["q3"])):
             low, high = np.searchsorted(prices, value), np.searchsorted(prices, value, "right")
             assert low - 1 <= share * len(prices) + 0.01 * len(prices) and high + 1 >= share * len(prices) - 0.01 * len(prices)
+
+
+def test_contributions_add_up_to_the_prediction(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    rows = model_jobs.explained_predictions(spark, folder).collect()
+    predicted = {r["item_id"]: r["predicted_price"] for r in model_jobs.all_predictions(spark, folder).where("split = 'test'").collect()}
+    by_item = {}
+    for r in rows:
+        by_item.setdefault(r["item_id"], {})[r["feature"]] = r["contribution"]
+    assert len(rows) == 9 * len(predicted) and by_item.keys() == predicted.keys()
+    base = {r["base_price"] for r in rows}
+    assert len(base) == 1
+    for item, parts in by_item.items():
+        assert len(parts) == 9 and next(iter(base)) + sum(parts.values()) == pytest.approx(predicted[item])
+
+
+def test_each_slot_counts_for_its_feature(spark):
+    df = spark.createDataFrame([("a", [1.0, 2.0, 3.0])], "item_id string, features array<double>")
+    got = regression.contributions(df, [10.0, 1.0, 10.0, 100.0], ["size", "brand=x", "brand=y=z"], ("brand", "condition")).collect()
+    assert {r["feature"]: r["contribution"] for r in got} == {"size": 1.0, "brand": 320.0, "condition": 0.0}
+    assert {(r["base_price"], r["predicted_price"]) for r in got} == {(10.0, 331.0)}

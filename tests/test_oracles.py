@@ -9,6 +9,8 @@ from pricelens.plans import ingest_jobs as I
 from pricelens.plans import listing_jobs as L
 from pricelens.plans import market_jobs as M
 from pricelens.plans import offer_jobs as O
+from pricelens.plans import search_jobs
+from pricelens.plans import stream_jobs as S
 
 CASES = [
     (L.latest_listings, L.LATEST_LISTINGS_SQL),
@@ -43,9 +45,15 @@ CASES = [
     (M.keyword_quality, M.KEYWORD_QUALITY_SQL),
     (M.listing_context, M.LISTING_CONTEXT_SQL),
     (M.seller_advice, M.SELLER_ADVICE_SQL),
+    (M.snapshot_drift, M.SNAPSHOT_DRIFT_SQL),
+    (M.title_word_prices, M.TITLE_WORD_PRICES_SQL),
     (O.relisted_phones, O.RELISTED_PHONES_SQL),
     (O.listing_survival, O.LISTING_SURVIVAL_SQL),
     (O.price_cube, O.PRICE_CUBE_SQL),
+    (search_jobs.keyword_overlap, search_jobs.KEYWORD_OVERLAP_SQL),
+    (search_jobs.pages_to_refetch, search_jobs.PAGES_TO_REFETCH_SQL),
+    (S.streamed_stale_listings, S.STALE_LISTINGS_SQL),
+    (S.streamed_seller_sessions, S.SELLER_SESSIONS_SQL),
 ]
 
 # Where tied latest fetches differ, any survivor is right; compare keys only.
