@@ -53,11 +53,14 @@ def text_to_vector(text: Column | str, mode: str = "strict") -> Column:
     return F.when(t == "", F.array().cast("array<double>")).otherwise(parsed)
 
 
-def dot_with(features: Column | str, weights: Sequence[float]) -> Column:
-    """``w[0] + sum(w[j] * features[j-1])`` with the weights as literals.
+def dot_with(features: Column | str, weights: Sequence[float] | Column) -> Column:
+    """``w[0] + sum(w[j] * features[j-1])`` with the weights as literals, or from a column of arrays.
 
     Runs as a JVM higher-order function, so no Python is involved per row.
     """
+    if isinstance(weights, Column):
+        of_features = F.slice(weights, F.lit(2), F.size(weights) - 1)
+        return F.aggregate(F.zip_with(_col(features), of_features, lambda a, b: a * b), weights[0], lambda acc, x: acc + x)
     w = [float(x) for x in weights]
     v = _col(features)
     if len(w) == 1:

@@ -187,7 +187,7 @@ def gradient_sums(df: DataFrame, weights: Sequence[float], features: str = "feat
     )
 
 
-def score(df: DataFrame, weights: Sequence[float], keep: Sequence[str] = ()) -> DataFrame:
+def score(df: DataFrame, weights: Sequence[float] | Column, keep: Sequence[str] = ()) -> DataFrame:
     """Prediction records: actual, unclamped prediction, absolute and percent error."""
     pred = dot_with("features", weights)
     scored = df.select("item_id", *keep, F.col("price").alias("actual_price"), pred.alias("predicted_price"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.times import utc_day
 from pricelens.functions.title import brand_of, ram_gb_of, storage_gb_of
-from pricelens.operators import advice, cleaning, drift, history, ingest, regression, reports, title_words
-from pricelens.operators.features import SPEC_COLUMNS, ListingFeatures, with_title_specs
+from pricelens.operators import advice, backtest, cleaning, drift, history, ingest, regression, reports, title_words
+from pricelens.operators.features import fit_labels, with_title_specs
 from pricelens.plans.listing_jobs import _BRAND_SQL, _CLEAN_CTE, _PRICE_OK_SQL, _RAM_SQL, _STORAGE_SQL, _TITLE_OK_SQL
 from pricelens.plans.ingest_jobs import _PAGE_DECISIONS_SQL
 from pricelens.session import materialize, run_dir
@@ -133,26 +133,30 @@ def daily_backtest(spark: SparkSession, folder: str, models: str | None = None)
     """Error of the price model on each day's listings when it is trained on the days before.
 
     Each day's weights and feature state are kept under ``models``, one folder
-    per day. A day costs one training over all earlier days.
+    per day. The listings are read a fixed number of times, however many days there are.
     """
     models = models or run_dir(spark, "daily-models")
     raw = raw_listings(spark, folder).withColumn("day", utc_day("fetched_at"))
     newest = F.max(F.struct("fetched_at", "title", "price", "condition")).alias("_newest")
     daily = raw.groupBy("item_id", "day").agg(newest).select("item_id", "day", "_newest.*")
     kept = cleaning.price_range_filter(cleaning.phone_include(cleaning.accessory_exclude(daily)))
-    listings = materialize(with_title_specs(kept), "daily-listings")
-    results = []
-    for (day,) in listings.select("day").distinct().orderBy("day").collect()[1:]:
-        earlier, today = listings.where(F.col("day") < F.lit(day)), listings.where(F.col("day") == F.lit(day))
-        state = ListingFeatures.fit(earlier, median_fallback=dict.fromkeys(SPEC_COLUMNS, 0.0))
-        training = regression.moments(state.transform(earlier), state.width)[None]
-        weights, _ = regression.gradient_descent(training)
+    together = kept.repartitionByRange("day", "item_id").sortWithinPartitions("day")
+    listings = materialize(with_title_specs(together), "daily-listings")
+    labels = fit_labels(listings)
+    parts = backtest.with_parts(listings, labels)
+    trained, by_day = {}, []
+    for day, n, state, weights, of_parts in backtest.daily_models(listings, parts, labels):
         model_store.save_model(spark, weights, state.slots, f"{models}/{day}/weights")
         model_store.save_feature_state(spark, state, f"{models}/{day}/features")
-        residual = F.avg(F.col("predicted_price") - F.col("actual_price")).alias("mean_residual")
-        errors = regression.score(state.transform(today), weights).agg(*regression.metric_aggs(), residual).first()
-        log.info("model of %s: rmse %.2f over %d listings", day, errors["rmse"], errors["n"])
-        results.append((day, training.n, errors["n"], errors["rmse"], errors["mae"], errors["r2"], errors["mean_residual"]))
+        trained[day] = n
+        by_day.append((day, of_parts.tolist()))
+    scored = parts.join(F.broadcast(spark.createDataFrame(by_day, "day date, weights array<double>")), "day")
+    residual = F.avg(F.col("predicted_price") - F.col("actual_price")).alias("mean_residual")
+    errors = regression.score(scored, F.col("weights"), ["day"]).groupBy("day").agg(*regression.metric_aggs(), residual)
+    results = []
+    for e in errors.orderBy("day").collect():
+        log.info("model of %s: rmse %.2f over %d listings", e["day"], e["rmse"], e["n"])
+        results.append((e["day"], trained[e["day"]], e["n"], e["rmse"], e["mae"], e["r2"], e["mean_residual"]))
     return spark.createDataFrame(
         results, "day date, n_train bigint, n_test bigint, rmse double, mae double, r2 double, mean_residual double"
     )

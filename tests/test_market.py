@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens import schemas
-from pricelens.functions.times import utc_week
-from pricelens.operators import history
+from pricelens.functions.times import utc_day, utc_week
+from pricelens.operators import history, regression
 from pricelens.operators.advice import price_advice
 from pricelens.operators.cleaning import accessory_exclude, phone_include, price_range_filter
+from pricelens.operators.features import SPEC_COLUMNS, ListingFeatures, with_title_specs
 from pricelens.plans import market_jobs, pipeline, stream_jobs
 from pricelens.session import run_dir
 from pricelens.sources import model_store
@@ -111,6 +112,44 @@ def test_backtest_models_see_only_earlier_days(spark, tmp_path):
     assert first[1]["mean_residual"] > second[1]["mean_residual"]
 
 
+def test_backtest_equals_training_each_day_anew_without_doing_so(spark, tmp_path):
+    # Made-up listings: specs, brands and conditions come and go, and some features are constant at first.
+    rng = np.random.default_rng(4)
+    titles = ["Apple iPhone {}GB", "Samsung Galaxy phone", "Apple iPhone {}GB 8GB RAM", "Google Pixel phone {}GB 48MP", "Xiaomi phone 6.1\" {}GB"]
+
+    def rows(days):
+        return [
+            at(day, item_id=f"i{i}", price=float(rng.integers(100, 900)), title=titles[rng.integers(0, min(day + 1, 5))].format(64 << int(rng.integers(0, 3))),
+               condition=[None, "New", "Used", f"Grade {day % 3}"][rng.integers(0, 4)])
+            for day in range(days) for i in range(30)
+        ]
+
+    jobs = []
+    for days in (3, 9):
+        folder = f"{tmp_path}/{days}"
+        listings(spark, rows(days)).write.parquet(f"{folder}/raw_listings.parquet")
+        spark.sparkContext.setJobGroup(folder, "backtest")
+        got = market_jobs.daily_backtest(spark, folder, f"{folder}/models").orderBy("day").collect()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder)))
+        spark.sparkContext.setJobGroup("", "")
+    assert jobs[1] - jobs[0] <= 3 * (9 - 3)  # only what saves a day's model
+
+    table = with_title_specs(spark.read.parquet(f"{folder}/raw_listings.parquet").withColumn("day", utc_day("fetched_at"))).cache()
+    for r in got[::3]:
+        earlier, today = table.where(F.col("day") < F.lit(r["day"])), table.where(F.col("day") == F.lit(r["day"]))
+        state = ListingFeatures.fit(earlier, median_fallback=dict.fromkeys(SPEC_COLUMNS, 0.0))
+        state.stds = [s if s > 1e-9 else 0.0 for s in state.stds]  # a constant's deviation may be a rounding error
+        weights, _ = regression.gradient_descent(regression.moments(state.transform(earlier), state.width)[None])
+        want = regression.score(state.transform(today), weights).agg(*regression.metric_aggs()).first()
+        assert (r["n_train"], r["n_test"]) == (earlier.count(), want["n"])
+        assert (r["rmse"], r["mae"], r["r2"]) == pytest.approx((want["rmse"], want["mae"], want["r2"]))
+        saved = model_store.load_feature_state(spark, f"{folder}/models/{r['day']}/features")
+        assert (saved.medians, saved.labels) == (state.medians, state.labels)
+        assert saved.means == pytest.approx(state.means) and saved.stds == pytest.approx(state.stds)
+        assert model_store.load_weights(spark, f"{folder}/models/{r['day']}/weights") == pytest.approx(list(weights))
+    assert len(got) == 8
+
+
 def expected_drops(rows):
     prices = {}
     for r in rows:
