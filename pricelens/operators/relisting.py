@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.session import materialize
@@ -19,9 +19,10 @@ def relisted(listings: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) ->
     as sets of words; the most similar earlier listing counts, then the one
     that ended last.
 
-    A title that a seller uses again and again is handled in order of time, so
-    its listings are never paired. Only listings without such an original are
-    joined with others: two similar titles share one of their few rarest words.
+    Listings are never paired to find this. Similar titles become equal when the
+    few words that they don't share are left out, and the listings of equal
+    titles are gone through in order of time. Only titles so long that this
+    leaves too many choices are joined: they share one of their few rarest words.
     """
     words = F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))))
     offers = listings.dropna(subset=["seller_username"]).select(
@@ -51,7 +52,60 @@ def _same_words(offers: DataFrame) -> DataFrame:
 
 
 def _similar_words(offers: DataFrame, originals: DataFrame, min_percent: int) -> DataFrame:
-    """The most similar ended original of each offer, from a join on rare words."""
+    """The most similar ended original of each offer: alike but for up to two words, or with many words in common."""
+    most_common = (3 * min_percent - 1) // max(100 - min_percent, 1)
+    is_long = F.size("words") > most_common
+    few, many = _few_left_out(offers, originals, min_percent, most_common), _many_in_common(offers.filter(is_long), originals.filter(is_long), min_percent)
+    best = few.unionByName(many).groupBy("item_id").agg(F.min("best").alias("best"))
+    return offers.join(best, "item_id").select(
+        "item_id", "seller_username", "price", "first", (-F.col("best.unlike")).alias("similarity"),
+        F.struct((-F.col("best.ago")).alias("last"), "best.item_id", "best.price").alias("original"),
+    )
+
+
+def _left_out(offers: DataFrame, min_percent: int, most_common: int) -> DataFrame:
+    """Each offer with none, one or two of its words left out: how many are ``out`` and ``kept``, and a 128-bit ``key`` of seller and kept words."""
+
+    def hashed(value: Column) -> Column:
+        return F.struct(F.xxhash64(value, F.lit(1)).alias("x"), F.xxhash64(value, F.lit(2)).alias("y"))
+
+    def without(key: Column, word: Column) -> Column:
+        return F.struct(key["x"].bitwiseXOR(word["x"]).alias("x"), key["y"].bitwiseXOR(word["y"]).alias("y"))
+
+    def numbered(keys: Column, out: int) -> Column:
+        return F.transform(keys, lambda key: F.struct(F.lit(out).alias("out"), key.alias("key")))
+
+    offers = offers.withColumn("hashes", F.transform("words", hashed))
+    offers = offers.withColumn("whole", F.aggregate("hashes", hashed(F.col("seller_username")), without))
+    one = F.transform("hashes", lambda w: without(F.col("whole"), w))
+    two = F.flatten(F.transform("hashes", lambda w, i: F.transform(F.slice("hashes", i + 2, F.size("hashes")), lambda v: without(without(F.col("whole"), w), v))))
+    choices = []
+    for out, keys in enumerate((F.array("whole"), one, two)):
+        kept = F.size("words") - out
+        fits = (kept > 0) & (kept <= most_common) & (kept * 100 >= (kept + out) * min_percent)
+        choices.append(F.when(fits, numbered(keys, out)).otherwise(F.array().cast("array<struct<out:int,key:struct<x:bigint,y:bigint>>>")))
+    rows = offers.select("item_id", "price", "first", "last", F.size("words").alias("size"), F.explode(F.concat(*choices)).alias("choice"))
+    return rows.select("item_id", "price", "first", "last", "choice.*", (F.col("size") - F.col("choice.out")).alias("kept"))
+
+
+def _few_left_out(offers: DataFrame, originals: DataFrame, min_percent: int, most_common: int) -> DataFrame:
+    """The best original of each offer among those with up to ``most_common`` words in common, found in order of time."""
+    end = F.struct((-F.col("last")).alias("ago"), "item_id", "price")
+    ends = _left_out(originals, min_percent, most_common).select("key", F.col("last").alias("at"), F.lit(1).alias("is_end"), "out", end.alias("end"))
+    starts = _left_out(offers, min_percent, most_common).select("key", F.col("first").alias("at"), F.lit(0).alias("is_end"), "out", "kept", "item_id")
+    until_now = Window.partitionBy("key").orderBy("at", "is_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = {f"end_{out}": F.min(F.when(F.col("out") == out, F.col("end"))).over(until_now) for out in range(3)}
+    candidates = []
+    for out, name in enumerate(latest):
+        either = F.col("kept") + F.col("out") + out
+        candidate = F.struct((-F.col("kept") / either).alias("unlike"), f"{name}.ago", f"{name}.item_id", f"{name}.price")
+        candidates.append(F.when(F.col(name).isNotNull() & (F.col("kept") * 100 >= either * min_percent), candidate))
+    found = starts.unionByName(ends, allowMissingColumns=True).withColumns(latest).filter("is_end = 0")
+    return found.select("item_id", F.array_min(F.array(*candidates)).alias("best")).dropna(subset=["best"])
+
+
+def _many_in_common(offers: DataFrame, originals: DataFrame, min_percent: int) -> DataFrame:
+    """The best original of each offer, from a join on rare words."""
     rarity = originals.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
     placed = originals.select("item_id", F.size("words").alias("size"), F.explode("words").alias("word")).join(rarity, "word")
     by_rarity = F.array_sort(F.collect_list(F.struct("uses", "word")))["word"]
@@ -68,8 +122,4 @@ def _similar_words(offers: DataFrame, originals: DataFrame, min_percent: int) ->
     pairs = offer.join(original, ["seller_username", "word"]).filter(F.col("a.last") < F.col("b.first"))
     pairs = pairs.filter(once & (common * 100 >= either * min_percent)).withColumn("similarity", common / either)
     order = F.struct((-F.col("similarity")).alias("unlike"), (-F.col("a.last")).alias("ago"), "a.item_id", "a.price")
-    best = pairs.groupBy("b.item_id", "b.seller_username").agg(F.min(order).alias("best"), F.first("b.price").alias("price"), F.first("b.first").alias("first"))
-    return best.select(
-        "item_id", "seller_username", "price", "first", (-F.col("best.unlike")).alias("similarity"),
-        F.struct((-F.col("best.ago")).alias("last"), "best.item_id", "best.price").alias("original"),
-    )
+    return pairs.groupBy("b.item_id").agg(F.min(order).alias("best"))

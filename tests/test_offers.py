@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pricelens.operators import price_ranges, relisting
 from pricelens.operators.features import with_title_specs
 
 START = datetime(2024, 1, 1)
+OFFERS = "item_id string, seller_username string, title string, price double, first_fetch timestamp, last_fetch timestamp"
 
 
 def _want(rows):
@@ -36,12 +38,36 @@ def test_relistings_match_all_pairs(spark):
         rng.shuffle(title)
         first = START + timedelta(hours=rng.randint(0, 60))
         rows.append((f"i{i}", rng.choice(["a", "a", "a", "b", "A", None]), " ".join(title[: rng.randint(11, 14)]), float(rng.randint(50, 60)), first, first + timedelta(hours=rng.randint(0, 9))))
-    schema = "item_id string, seller_username string, title string, price double, first_fetch timestamp, last_fetch timestamp"
-    got = relisting.relisted(spark.createDataFrame(rows, schema)).collect()
+    got = relisting.relisted(spark.createDataFrame(rows, OFFERS)).collect()
     assert {(r["item_id"], r["original_item_id"], round(r["similarity"], 9), r["price_change"]) for r in got} == _want(rows)
     assert len(got) == len({r["item_id"] for r in got}) > 100
 
 
+def test_long_titles_that_lack_several_words_are_relistings(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(240):
+        words = [f"word{n}" for n in range(24)]
+        for _ in range(rng.randint(0, 3)):
+            words[rng.randrange(len(words))] = f"other{rng.randint(0, 2)}"
+        first = START + timedelta(hours=rng.randint(0, 60))
+        rows.append((f"i{i}", "a", " ".join(words[: rng.randint(15, 24)]), 60.0, first, first + timedelta(hours=rng.randint(0, 9))))
+    got = relisting.relisted(spark.createDataFrame(rows, OFFERS)).collect()
+    assert {(r["item_id"], r["original_item_id"], round(r["similarity"], 9), r["price_change"]) for r in got} == _want(rows)
+
+
+def test_similar_titles_of_one_seller_are_never_paired(spark):
+    # Each title differs from all others in one word: pairs would be 450 million.
+    number = F.col("id").cast("string")
+    titles = F.concat(F.lit("apple iphone unlocked phone with box and charger in good working order "), F.lit("n"), number)
+    times = [F.timestamp_seconds(F.col("id") * 10 + seconds) for seconds in (0, 5)]
+    offers = spark.range(30_000).select(number.alias("item_id"), F.lit("a").alias("seller_username"), titles.alias("title"), F.lit(60.0).alias("price"), times[0].alias("first_fetch"), times[1].alias("last_fetch"))
+    started = time.monotonic()
+    latest = F.col("original_item_id").cast("int") == F.col("item_id").cast("int") - 1
+    assert relisting.relisted(offers).filter(latest).count() == 29_999
+    assert time.monotonic() - started < 120
+
+
 def test_price_ranges_cover_unseen_listings_and_ignore_their_prices(spark):
     rng = random.Random(6)
 
