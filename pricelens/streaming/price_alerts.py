@@ -1,101 +1,53 @@
 """Price-drop alerts from raw listings read as a stream.
 
-The stream's state holds each item's distinct fetch times and prices. When rows
-of an item arrive, in time or late, all its alerts are worked out anew and
-written as a revision, which replaces the item's earlier ones. Revisions are
-folders named by batch, so a replayed batch overwrites its own.
+Each batch is reduced to the lowest price per item and fetch time. When rows of
+an item arrive, in time or late, all its alerts are worked out anew from these
+prices and written as a revision, which replaces the item's earlier ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pricelens import schemas
 from pricelens.operators.cleaning import accessory_exclude, phone_include, price_range_filter
-from pricelens.session import path_exists
+from pricelens.streaming import revisions
 
 MIN_DROP_PERCENT = 10.0
 
-STATE = "times array<bigint>, prices array<double>"
-#: Times in microseconds. Each revision starts with a row that is no alert, so that it counts even without any.
-REVISION = "item_id string, alert boolean, at bigint, price double, previous_at bigint, previous_price double, drop_percent double"
+ALERT = "fetched_at timestamp, price double, previous_fetched_at timestamp, previous_price double, drop_percent double"
 
 
-def reviser(min_drop: float) -> Callable:
-    """The function that keeps an item's state and finds its price drops of at least ``min_drop`` percent."""
+def lowest_prices(rows: DataFrame) -> DataFrame:
+    """The lowest price of each phone at each fetch time."""
+    phones = price_range_filter(phone_include(accessory_exclude(rows)))
+    return phones.groupBy("item_id", "fetched_at").agg(F.min("price").alias("price"))
 
-    def revise(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Add an item's new rows to its state; give all its alerts if anything changed."""
-        known = dict(zip(*state.get, strict=True)) if state.exists else {}
-        prices = dict(known)
-        for rows in batches:
-            for at, price in rows.groupby("at")["price"].min().items():
-                prices[at] = min(price, prices.get(at, price))
-        if prices == known:
-            return
-        times = sorted(prices)
-        state.update(([int(t) for t in times], [float(prices[t]) for t in times]))
-        alerts = [(key[0], False, 0, 0.0, 0, 0.0, 0.0)]
-        for before, at in zip(times, times[1:], strict=False):
-            drop = 100.0 * (prices[before] - prices[at]) / prices[before]
-            if drop >= min_drop:
-                alerts.append((key[0], True, at, prices[at], before, prices[before], drop))
-        columns = ["item_id", "alert", "at", "price", "previous_at", "previous_price", "drop_percent"]
-        yield pd.DataFrame(alerts, columns=columns)
 
-    return revise
+def revised_alerts(known: DataFrame, batch_id: int) -> DataFrame:
+    """All price drops of the items that the batch fetched."""
+    items = known.where(F.col("batch") == batch_id).select("item_id").distinct()
+    observed = known.join(items, "item_id", "left_semi").groupBy("item_id", "fetched_at").agg(F.min("price").alias("price"))
+    in_time = Window.partitionBy("item_id").orderBy("fetched_at")
+    before = {f"previous_{c}": F.lag(c).over(in_time) for c in ("fetched_at", "price")}
+    drop = 100.0 * (F.col("previous_price") - F.col("price")) / F.col("previous_price")
+    observed = observed.withColumns(before).withColumn("drop_percent", drop)
+    alert = F.struct("fetched_at", "price", "previous_fetched_at", "previous_price", "drop_percent")
+    alerts = F.collect_list(F.when(F.col("drop_percent") >= MIN_DROP_PERCENT, alert))
+    return observed.groupBy("item_id").agg(alerts.alias("results"))
 
 
 def start(spark: SparkSession, source: str, state: str, out: str, max_files: int | None = None) -> StreamingQuery:
     """Watch the raw listings that ``source`` names; write revisions to ``out``."""
-    reader = spark.readStream.schema(schemas.RAW_LISTING)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    phones = price_range_filter(phone_include(accessory_exclude(reader.parquet(source))))
-    observed = phones.select("item_id", F.unix_micros("fetched_at").alias("at"), "price")
-    revisions = observed.groupBy("item_id").applyInPandasWithState(
-        reviser(MIN_DROP_PERCENT), REVISION, STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id:08d}")
-
-    return (
-        revisions.writeStream.foreachBatch(write)
-        .outputMode("update")
-        .option("checkpointLocation", state)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return revisions.start(spark, source, state, lowest_prices, revised_alerts, max_files, out)
 
 
 def current_alerts(spark: SparkSession, out: str) -> DataFrame:
     """The alerts of each item's newest revision."""
-    schema = REVISION + ", batch string"
-    if path_exists(spark, out):
-        revisions = spark.read.schema(schema).parquet(out)
-    else:
-        revisions = spark.createDataFrame([], schema)
-    newest = revisions.where(~F.col("alert")).groupBy("item_id").agg(F.max("batch").alias("batch"))
-    return revisions.where("alert").join(newest, ["item_id", "batch"], "left_semi").select(
-        "item_id",
-        F.timestamp_micros("at").alias("fetched_at"),
-        "price",
-        F.timestamp_micros("previous_at").alias("previous_fetched_at"),
-        "previous_price",
-        "drop_percent",
-    )
+    return revisions.current(spark, out, "item_id", ALERT)
 
 
 def run_to_end(spark: SparkSession, source: str, state: str, out: str, max_files: int | None = None) -> DataFrame:
-    q = start(spark, source, state, out, max_files)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    revisions.finish(start(spark, source, state, out, max_files))
     return current_alerts(spark, out)

@@ -26,9 +26,12 @@ def start(
     reduce: Callable[[DataFrame], DataFrame],
     revise: Callable[[DataFrame, int], DataFrame],
     max_files: int | None = None,
+    out: str | None = None,
 ) -> StreamingQuery:
     """Follow the raw listings that ``source`` names; keep progress and results under ``work``.
 
+    Revisions go to ``out`` if it is given.
+
     ``reduce`` turns rows into partial results. ``revise`` gets all of them so
     far, with the ``batch`` that each came with, and the number of the newest
     batch; it returns the key and an array ``results`` for each key concerned.
@@ -42,7 +45,7 @@ def start(
         partial.write.mode("overwrite").parquet(f"{work}/partials/batch={batch_id}")
         schema = T.StructType([*partial.schema.fields, T.StructField("batch", T.LongType())])
         known = batch.sparkSession.read.schema(schema).parquet(f"{work}/partials")
-        revise(known, batch_id).write.mode("overwrite").parquet(f"{work}/revisions/batch={batch_id}")
+        revise(known, batch_id).write.mode("overwrite").parquet(f"{out or f'{work}/revisions'}/batch={batch_id}")
 
     return (
         reader.parquet(source)
@@ -53,11 +56,11 @@ def start(
     )
 
 
-def current(spark: SparkSession, work: str, key: str, fields: str) -> DataFrame:
-    """The newest results of every key, one row each; none before the first batch."""
+def current(spark: SparkSession, out: str, key: str, fields: str) -> DataFrame:
+    """The newest results of every key in the revisions under ``out``; none before the first batch."""
     schema = f"{key} string, results array<struct<{fields}>>, batch bigint"
-    if path_exists(spark, f"{work}/revisions"):
-        revisions = spark.read.schema(schema).parquet(f"{work}/revisions")
+    if path_exists(spark, out):
+        revisions = spark.read.schema(schema).parquet(out)
     else:
         revisions = spark.createDataFrame([], schema)
     return revisions.groupBy(key).agg(F.max_by("results", "batch").alias("results")).select(key, F.inline("results"))

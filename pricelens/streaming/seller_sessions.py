@@ -55,4 +55,4 @@ def revised_sessions(known: DataFrame, batch_id: int) -> DataFrame:
 def run_to_end(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Read what has landed since the last run; every session as it stands now."""
     revisions.finish(revisions.start(spark, source, work, appearances, revised_sessions, max_files))
-    return revisions.current(spark, work, "seller_username", SESSION)
+    return revisions.current(spark, f"{work}/revisions", "seller_username", SESSION)

@@ -50,4 +50,4 @@ def revised_alerts(known: DataFrame, batch_id: int) -> DataFrame:
 def run_to_end(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Read what has landed since the last run; every alert that holds now."""
     revisions.finish(revisions.start(spark, source, work, fetch_weeks, revised_alerts, max_files))
-    return revisions.current(spark, work, "item_id", ALERT)
+    return revisions.current(spark, f"{work}/revisions", "item_id", ALERT)

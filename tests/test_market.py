@@ -175,6 +175,15 @@ def test_late_rows_correct_price_alerts(spark):
         assert {tuple(r)[:5] for r in found.collect()} == expected_drops(seen)
 
 
+def test_price_alerts_hold_no_history_in_memory(spark):
+    work = run_dir(spark, "test-price-memory")
+    listings(spark, [at(0, item_id="a", price=200.0), at(4, item_id="a", price=170.0)]).write.parquet(f"{work}/src")
+    query = price_alerts.start(spark, f"{work}/src", f"{work}/state", f"{work}/out")
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+    assert [r["drop_percent"] for r in price_alerts.current_alerts(spark, f"{work}/out").collect()] == [15.0]
+
+
 def test_price_alerts_of_a_whole_table(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     raw = spark.read.parquet(f"{folder}/raw_listings.parquet")
