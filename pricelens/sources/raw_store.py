@@ -18,10 +18,11 @@ COMMITTED = "_committed"
 
 
 def write_snapshots(batch: DataFrame, store: str) -> None:
-    """Append a batch, one folder per snapshot label (JSON Lines).
+    """Append a batch, one folder per snapshot label (gzipped JSON Lines).
 
     Rows are first gathered by label, in pieces of even size, so that a folder
-    gets few large files instead of one from every task.
+    gets few large files instead of one from every task. The pieces also bound
+    what a single task reads back, since a gzipped file is never split.
     """
     (
         batch.hint("rebalance", "snapshot")
@@ -29,6 +30,7 @@ def write_snapshots(batch: DataFrame, store: str) -> None:
         .partitionBy("snapshot")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("ignoreNullFields", "false")
+        .option("compression", "gzip")
         .json(store)
     )
 
@@ -42,7 +44,7 @@ def read_snapshots(
 ) -> DataFrame:
     """Read every snapshot folder matching ``pattern`` with a declared schema.
 
-    ``layout`` is ``lines`` (JSON Lines, splittable) or ``array`` (one JSON
+    ``layout`` is ``lines`` (JSON Lines) or ``array`` (one JSON
     array per file, read whole-file). The label comes from the folder name. A
     store without a matching folder, such as one that only got empty batches,
     gives an empty table.

@@ -32,6 +32,13 @@ def test_snapshot_round_trip_is_exact(spark, odd_raw):
     assert raw_store.read_snapshots(spark, store).count() == odd_raw.count() + 10
 
 
+def test_snapshots_take_less_room_than_their_text(spark, odd_raw, tmp_path):
+    raw_store.write_snapshots(odd_raw, f"{tmp_path}/store")
+    stored = sum(f.stat().st_size for f in (tmp_path / "store").glob("snapshot=*/part-*"))
+    text = odd_raw.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    assert 0 < stored < text / 2
+
+
 def test_array_layout_scan(spark, tmp_path):
     # A hand-landed snapshot: one JSON array per file, made up for the test.
     folder = tmp_path / "store" / "snapshot=20260101_000000"
