@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import component_labels
@@ -46,6 +46,8 @@ SAMPLE_PERCENT = 10
 SAMPLE_CUT = 16
 #: Texts are read in pieces of about so many bytes, and tiles have about so many entries on either side.
 PIECE_BYTES, TILE_ENTRIES = 1 << 20, 1 << 18
+#: Bits of the filter for each text wanted, and how many bitmaps (4 KB each) it has at most.
+FILTER_BITS, FILTER_BITMAPS = 16, 4096
 
 _LOWER_AND_SPACES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
 
@@ -87,7 +89,7 @@ def _at_least(percent: int, size: Column | np.ndarray | int):
 
 
 def _hashed(documents: DataFrame, words: int, taken: int | None) -> DataFrame:
-    """``row`` (a number), ``doc_id``, ``text_hash``, ``node`` (a hash of the n-gram set), ``size`` and ``grams`` of every row.
+    """``row`` (a number), ``doc_id``, ``key`` (a hash of id and text), ``node`` (a hash of the n-gram set), ``size`` and ``grams`` of every row.
 
     The numbers hold only within what is written in one go.
 
@@ -105,34 +107,54 @@ def _hashed(documents: DataFrame, words: int, taken: int | None) -> DataFrame:
                 arrays = [pa.array(map(_set_hash, sets), pa.int64()), pa.array(map(len, sets), pa.int64())]
                 arrays.append(pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *grams])))
                 part = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"), *arrays], names)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("key"), *arrays], names)
 
-    names = ["doc_id", "text_hash", "node", "size", "grams"]
+    names = ["doc_id", "key", "node", "size", "grams"]
     kind = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-    hashed = texts.mapInArrow(run, f"doc_id {kind}, text_hash long, node long, size long, grams array<long>")
+    texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary").alias("text"))
+    hashed = texts.mapInArrow(run, f"doc_id {kind}, key long, node long, size long, grams array<long>")
     return hashed.withColumn("row", F.monotonically_increasing_id())
 
 
+def _shared(sets: DataFrame) -> DataFrame:
+    """``row`` and ``gram`` of each n-gram that several rows have, and the number of these ``rows``.
+
+    The n-grams are by far the most data here, so they are shuffled only once.
+    """
+    entries = sets.select("row", F.explode("grams").alias("gram"))
+    return entries.withColumn("rows", F.count("*").over(Window.partitionBy("gram"))).filter("rows > 1")
+
+
 def _promising(hashed: DataFrame, min_percent: int) -> DataFrame:
-    """One document for each set that may have a partner, judged by the sample of its n-grams.
+    """The ``key`` of one document for each set that may have a partner, judged by the sample of its n-grams.
 
     Linked sets share their common n-grams with the smallest hashes, and of
     these as many as ``SAMPLE_PERCENT`` of the smaller set lie in both samples.
     """
-    entries = hashed.select("row", F.explode("grams").alias("gram"))
-    shared = entries.groupBy("gram").agg(F.count("*").alias("rows")).filter("rows > 1").select("gram")
-    found = entries.join(shared, "gram").groupBy("row").agg(F.count("*").alias("found"))
+    found = _shared(hashed).groupBy("row").agg(F.count("*").alias("found"))
     least = F.greatest(F.lit(1), F.floor(F.col("size") * min_percent * SAMPLE_PERCENT / 10_000))
-    rows = hashed.select("row", "doc_id", "text_hash", "node", "size").join(found, "row").filter(F.col("found") >= least)
-    return rows.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
+    rows = hashed.select("row", "key", "node", "size").join(found, "row").filter(F.col("found") >= least)
+    return rows.groupBy("node").agg(F.min("key").alias("key")).select("key")
+
+
+def _prefiltered(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``key`` is in ``wanted``, and a few others.
+
+    A bit is set for every wanted key. The bitmaps are small enough to be sent
+    to all tasks, so that most texts that are not wanted need no shuffle.
+    """
+    bitmaps = min(FILTER_BITMAPS, wanted.count() * FILTER_BITS // (1 << 15) + 1)
+    slot = F.pmod("key", F.lit(bitmaps << 15)) + 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(slot).alias("bitmap")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
+    return documents.join(F.broadcast(bits), (F.bitmap_bucket_number(slot) == F.col("bitmap")) & is_set, "left_semi")
 
 
 def _incidence(sets: DataFrame, min_percent: int) -> DataFrame:
     """The matrix: ``row``, ``size``, its shared ``columns``, rarest first, and how many of them are ``leading``."""
-    entries = sets.select("row", F.explode("grams").alias("gram"))
-    frequency = entries.groupBy("gram").agg(F.count("*").alias("rows")).filter("rows > 1")
-    gathered = entries.join(frequency, "gram").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("rows", "gram"))).alias("columns"))
+    gathered = _shared(sets).groupBy("row").agg(F.array_sort(F.collect_list(F.struct("rows", "gram"))).alias("columns"))
     leading = (F.size("columns") - _at_least(min_percent, F.col("size")) + 1).cast("int").alias("leading")
     matrix = gathered.join(sets.select("row", "size"), "row").select("row", "size", F.col("columns.gram").alias("columns"), leading)
     return matrix.filter("leading > 0")
@@ -218,9 +240,9 @@ def linked_documents(documents: DataFrame, *, words: int = NGRAM_WORDS, min_perc
     """
     sample = 100 - min_percent + SAMPLE_PERCENT
     hashed = materialize(_hashed(documents, words, sample), "ngram-documents")
-    wanted = materialize(_promising(hashed.dropna(subset=["node"]), min_percent), "ngram-promising").toDF("wanted_id", "wanted_hash")
-    same_row = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_hash"))
-    likely = documents.select("doc_id", "text").join(wanted, same_row, "left_semi").dropDuplicates()
+    wanted = materialize(_promising(hashed.dropna(subset=["node"]), min_percent), "ngram-promising")
+    keyed = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    likely = _prefiltered(keyed, wanted).join(wanted, "key", "left_semi").dropDuplicates(["key"])
     sets = materialize(_hashed(likely, words, None), "ngram-sets")
     matrix = materialize(_incidence(sets, min_percent), "ngram-matrix")
     blocks = materialize(_blocks(matrix), "ngram-blocks")

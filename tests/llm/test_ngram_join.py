@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricelens.llm import ngram_join
 
@@ -61,3 +62,25 @@ def test_similarity_bound_is_exact(spark):
     got = ngram_join.linked_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, got)) == sorted(_want(rows))
     assert len({r["component_id"] for r in got}) == 3
+
+
+def test_ngrams_are_shuffled_once(spark, capsys):
+    documents = spark.createDataFrame(_rows(random.Random(8)), "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        for step in (ngram_join._promising, ngram_join._incidence):
+            step(ngram_join._hashed(documents, 5, None), 80).explain()
+            assert capsys.readouterr().out.count("hashpartitioning(gram#") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("bitmaps", [ngram_join.FILTER_BITMAPS, 1])
+def test_filter_keeps_all_wanted_texts_and_few_others(spark, monkeypatch, bitmaps):
+    monkeypatch.setattr(ngram_join, "FILTER_BITMAPS", bitmaps)
+    documents = spark.range(40_000).select("id", F.xxhash64("id").alias("key"))
+    wanted = documents.filter("id % 10 = 0").select("key")
+    kept = {r["id"] for r in ngram_join._prefiltered(documents, wanted).collect()}
+    assert kept >= set(range(0, 40_000, 10))
+    assert len(kept) < 10_000
