@@ -74,22 +74,25 @@ def price_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Listings, sellers and mean price by brand, condition and storage, with all subtotals.
 
     The ``all_*`` flags tell a subtotal from listings whose value is missing.
+    Prices are summed as decimals, so that a mean doesn't depend on their order.
     """
     listings = cleaning.clean_listings(raw_listings(spark, folder), ["item_id", "condition", "seller_username"])
     listings = listings.select(
         brand_of("title").alias("brand"), "condition", storage_gb_of("title").cast("int").alias("storage_gb"), "seller_username", "price"
     )
     flags = {"all_brands": "brand", "all_conditions": "condition", "all_storage": "storage_gb"}
+    mean = F.sum(F.col("price").cast("decimal(28,9)")).cast("double") / F.count("price")
     return listings.cube("brand", "condition", "storage_gb").agg(
         *[(F.grouping(column) == 1).alias(flag) for flag, column in flags.items()],
-        F.count("*").alias("listings"), F.countDistinct("seller_username").alias("sellers"), F.avg("price").alias("avg_price"),
+        F.count("*").alias("listings"), F.countDistinct("seller_username").alias("sellers"), mean.alias("avg_price"),
     )
 
 
 PRICE_CUBE_SQL = f"""
 WITH {_CLEAN_CTE}, l AS (SELECT {_BRAND_SQL} AS brand, condition, ({_STORAGE_SQL})::INT AS storage_gb, seller_username, price FROM cleaned)
 SELECT brand, condition, storage_gb, grouping(brand) = 1 AS all_brands, grouping(condition) = 1 AS all_conditions,
-  grouping(storage_gb) = 1 AS all_storage, count(*) AS listings, count(DISTINCT seller_username) AS sellers, avg(price) AS avg_price
+  grouping(storage_gb) = 1 AS all_storage, count(*) AS listings, count(DISTINCT seller_username) AS sellers,
+  sum(price::DECIMAL(28, 9))::VARCHAR::DOUBLE / count(price) AS avg_price
 FROM l GROUP BY CUBE (brand, condition, storage_gb)
 """
 
