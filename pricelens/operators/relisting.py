Relisted phones: search only titles that are alike in part

Symptom: relisted_phones shuffled 647 MB for 1.36 million raw listings; leaving words out of every title made 9.6 million rows, of which a few hundred led to a relisting.
Evidence: The stage that sends these rows wrote 350 MB, and finding equal titles sent each word list three times (133 MB in a local run).
Fix: A title is searched only if a third of its words equals that of another of the seller's listings at a fitting time, which is found from one minimum and maximum per part; equal titles are sent once, by a 128-bit key.
Effect: at 1 GB of input CPU 1329 -> 1036 s, shuffle 7.59 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.72 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6577 -> 3464 s, shuffle 46.58 -> 20.91 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 10.65 GB, longest task 95 -> 20 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1365 -> 1007 s, shuffle 7.60 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.72 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -30,8 +30,7 @@ def relisted(listings: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) ->
     )
     offers = materialize(offers.filter(F.size("words") > 0), "relisting-offers")
     same = materialize(_same_words(offers), "relisting-same")
-    others = offers.join(same.select("item_id"), "item_id", "left_anti")
-    found = same.unionByName(_similar_words(others, offers, min_percent))
+    found = same.unionByName(_similar_words(offers, same.select("item_id"), min_percent))
     return found.select(
         "item_id", "seller_username", F.col("original.item_id").alias("original_item_id"), "similarity",
         ((F.col("first") - F.col("original.last")) / MICROSECONDS_PER_DAY).alias("gap_days"),
@@ -39,23 +38,44 @@ def relisted(listings: DataFrame, min_percent: int = MIN_SIMILARITY_PERCENT) ->
     )
 
 
+def _hashed(value: Column) -> Column:
+    return F.struct(F.xxhash64(value, F.lit(1)).alias("x"), F.xxhash64(value, F.lit(2)).alias("y"))
+
+
+def _without(key: Column, word: Column) -> Column:
+    """``key`` less the hash of ``word``, or with it if it wasn't in there."""
+    return F.struct(key["x"].bitwiseXOR(word["x"]).alias("x"), key["y"].bitwiseXOR(word["y"]).alias("y"))
+
+
+def _whole(hashes: Column) -> Column:
+    """A 128-bit key of the seller and all words."""
+    return F.aggregate(hashes, _hashed(F.col("seller_username")), _without)
+
+
 def _same_words(offers: DataFrame) -> DataFrame:
-    """Offers with an ended original of exactly the same words: the latest, found in order of time."""
-    ends = offers.groupBy("seller_username", "words", "last").agg(F.min(F.struct("item_id", "price")).alias("of"))
-    ends = ends.select("seller_username", "words", F.struct("last", "of.item_id", "of.price").alias("end"), F.col("last").alias("at"), F.lit(1).alias("is_end"))
-    starts = offers.withColumns({"at": F.col("first"), "is_end": F.lit(0)})
-    until_now = Window.partitionBy("seller_username", "words").orderBy("at", "is_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ordered = starts.unionByName(ends, allowMissingColumns=True).withColumn("original", F.max("end").over(until_now))
-    return ordered.filter("is_end = 0 AND original IS NOT NULL").select(
-        "item_id", "seller_username", "price", "first", F.lit(1.0).alias("similarity"), "original"
+    """Offers with an ended original of exactly the same words: the latest, found in order of time.
+
+    Each offer is sent once to the others of its key, and only there split into its start and its end.
+    """
+    end = F.struct(F.col("last").isNull().alias("undated"), (-F.col("last")).alias("ago"), "item_id", "price")
+    keyed = offers.select("item_id", "seller_username", "price", "first", "last", _whole(F.transform("words", _hashed)).alias("key")).repartition("key")
+    events = keyed.withColumn("is_end", F.explode(F.array(F.lit(0), F.lit(1))))
+    events = events.withColumns({"at": F.when(F.col("is_end") == 1, F.col("last")).otherwise(F.col("first")), "end": F.when(F.col("is_end") == 1, end)})
+    until_now = Window.partitionBy("key").orderBy("at", "is_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return events.withColumn("latest", F.min("end").over(until_now)).filter("is_end = 0 AND latest IS NOT NULL").select(
+        "item_id", "seller_username", "price", "first", F.lit(1.0).alias("similarity"),
+        F.struct((-F.col("latest.ago")).alias("last"), "latest.item_id", "latest.price").alias("original"),
     )
 
 
-def _similar_words(offers: DataFrame, originals: DataFrame, min_percent: int) -> DataFrame:
-    """The most similar ended original of each offer: alike but for up to two words, or with many words in common."""
+def _similar_words(offers: DataFrame, settled: DataFrame, min_percent: int) -> DataFrame:
+    """The most similar ended original of each offer that isn't ``settled``: alike but for up to two words, or with many words in common."""
     most_common = (3 * min_percent - 1) // max(100 - min_percent, 1)
-    is_long = F.size("words") > most_common
-    few, many = _few_left_out(offers, originals, min_percent, most_common), _many_in_common(offers.filter(is_long), originals.filter(is_long), min_percent)
+    originals = offers.join(settled.withColumn("settled", F.lit(True)), "item_id", "left")
+    close = materialize(_alike_in_part(originals), "relisting-close")
+    long = originals.filter(F.size("words") > most_common)
+    is_open = F.col("settled").isNull()
+    few, many = _few_left_out(close.filter(is_open), close, min_percent, most_common), _many_in_common(long.filter(is_open), long, min_percent)
     best = few.unionByName(many).groupBy("item_id").agg(F.min("best").alias("best"))
     return offers.join(best, "item_id").select(
         "item_id", "seller_username", "price", "first", (-F.col("best.unlike")).alias("similarity"),
@@ -63,22 +83,36 @@ def _similar_words(offers: DataFrame, originals: DataFrame, min_percent: int) ->
     )
 
 
-def _left_out(offers: DataFrame, min_percent: int, most_common: int) -> DataFrame:
-    """Each offer with none, one or two of its words left out: how many are ``out`` and ``kept``, and a 128-bit ``key`` of seller and kept words."""
+def _alike_in_part(offers: DataFrame) -> DataFrame:
+    """The offers that may be alike but for up to two words, one of them open and the other ended before it.
+
+    Words are dealt into three parts by their hash. Two unlike words change two
+    parts at most, so one part at least is the same in both titles. Only the
+    earliest end and the latest start are kept for each part, never pairs.
+    """
 
-    def hashed(value: Column) -> Column:
-        return F.struct(F.xxhash64(value, F.lit(1)).alias("x"), F.xxhash64(value, F.lit(2)).alias("y"))
+    def part(number: int) -> Column:
+        return F.xxhash64("seller_username", F.lit(number), F.filter("words", lambda word: F.pmod(F.xxhash64(word), F.lit(3)) == number))
 
-    def without(key: Column, word: Column) -> Column:
-        return F.struct(key["x"].bitwiseXOR(word["x"]).alias("x"), key["y"].bitwiseXOR(word["y"]).alias("y"))
+    start = F.when(F.col("settled").isNull(), F.col("first"))
+    # An original without a known end counts as ended before all others.
+    end = F.coalesce("last", F.lit(-(2**63)))
+    dealt = offers.select("item_id", start.alias("start"), end.alias("end"), F.explode(F.array(*map(part, range(3)))).alias("part"))
+    shared = dealt.groupBy("part").agg(F.min("end").alias("earliest_end"), F.max("start").alias("latest_start")).filter("earliest_end < latest_start")
+    matched = dealt.join(shared, "part").filter("start > earliest_end OR end < latest_start")
+    return offers.join(matched.select("item_id").distinct(), "item_id", "left_semi")
+
+
+def _left_out(offers: DataFrame, min_percent: int, most_common: int) -> DataFrame:
+    """Each offer with none, one or two of its words left out: how many are ``out`` and ``kept``, and a 128-bit ``key`` of seller and kept words."""
 
     def numbered(keys: Column, out: int) -> Column:
         return F.transform(keys, lambda key: F.struct(F.lit(out).alias("out"), key.alias("key")))
 
-    offers = offers.withColumn("hashes", F.transform("words", hashed))
-    offers = offers.withColumn("whole", F.aggregate("hashes", hashed(F.col("seller_username")), without))
-    one = F.transform("hashes", lambda w: without(F.col("whole"), w))
-    two = F.flatten(F.transform("hashes", lambda w, i: F.transform(F.slice("hashes", i + 2, F.size("hashes")), lambda v: without(without(F.col("whole"), w), v))))
+    offers = offers.withColumn("hashes", F.transform("words", _hashed))
+    offers = offers.withColumn("whole", _whole(F.col("hashes")))
+    one = F.transform("hashes", lambda w: _without(F.col("whole"), w))
+    two = F.flatten(F.transform("hashes", lambda w, i: F.transform(F.slice("hashes", i + 2, F.size("hashes")), lambda v: _without(_without(F.col("whole"), w), v))))
     choices = []
     for out, keys in enumerate((F.array("whole"), one, two)):
         kept = F.size("words") - out

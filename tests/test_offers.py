@@ -68,6 +68,34 @@ def test_similar_titles_of_one_seller_are_never_paired(spark):
     assert time.monotonic() - started < 120
 
 
+def test_only_titles_that_are_alike_in_part_are_searched(spark):
+    stock = [(f"i{i}", "a", 60.0, i, i, [f"word{i}x{n}" for n in range(10)], None) for i in range(200)]
+    words = [f"word{n}" for n in range(10)]
+    alike = [("old", "a", 60.0, 1, 1, words, None), ("new", "a", 60.0, 2, 2, words[1:], None), ("elsewhere", "b", 60.0, 3, 3, words, None)]
+    offers = spark.createDataFrame(stock + alike, "item_id string, seller_username string, price double, first long, last long, words array<string>, settled boolean")
+    searched = {r["item_id"] for r in relisting._alike_in_part(offers).collect()}
+    # A few others have no words at all in one of the parts.
+    assert {"old", "new"} <= searched and "elsewhere" not in searched and len(searched) < 30
+
+
+def test_equal_titles_are_shuffled_once(spark):
+    offers = spark.createDataFrame([("i", "a", 60.0, 1, 2, ["phone"])], "item_id string, seller_username string, price double, first long, last long, words array<string>")
+    plan = relisting._same_words(offers)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_listings_without_fetch_times_count_as_ended_first(spark):
+    title = "apple iphone unlocked phone with box and charger"
+    day = [START + timedelta(days=n) for n in range(4)]
+    rows = [
+        ("undated", "a", title, 70.0, None, None), ("dated", "a", title, 60.0, day[0], day[0]), ("same", "a", title.upper(), 50.0, day[2], day[2]),
+        ("similar", "a", f"{title} new", 40.0, day[3], day[3]), ("undated-b", "b", title, 70.0, None, None), ("same-b", "b", title, 60.0, day[0], day[0]),
+        ("untitled", "a", None, 60.0, day[3], day[3]), ("wordless", "a", "***", 60.0, day[3], day[3]), ("unsold", None, title, 60.0, day[3], day[3]),
+    ]
+    got = {r["item_id"]: (r["original_item_id"], r["gap_days"]) for r in relisting.relisted(spark.createDataFrame(rows, OFFERS)).collect()}
+    assert got == {"dated": ("undated", None), "same": ("dated", 2.0), "similar": ("undated", None), "same-b": ("undated-b", None)}
+
+
 def test_price_ranges_cover_unseen_listings_and_ignore_their_prices(spark):
     rng = random.Random(6)
 
