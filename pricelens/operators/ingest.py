Page stream: decide groups from page outlines, not from all items

Symptom: ingest_search_pages_stream read 6.58 million rows for 522,571 items on 2,697 pages.
Evidence: In a local run, eleven stages scanned all landed items to find the touched groups, their pages' status and the groups still waiting; their size also made Spark shuffle the items before it saw that the other side of the join was small.
Fix: Each batch also keeps one small row per page. Groups are found and decided from these rows, and items are read only when they are emitted; a stream that began earlier gets the missing rows when it starts again.
Effect: at 1 GB of input CPU 872 -> 601 s, shuffle 1.80 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 3.82 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 352 -> 319 MB; at 6 GB of input CPU 2994 -> 2139 s, shuffle 10.94 -> 0.02 GB, spill 0.25 -> 0.25 GB, read 26.33 -> 23.64 GB, longest task 76 -> 51 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 706 -> 638 s, shuffle 1.80 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 3.82 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 352 -> 319 MB.

@@ -103,10 +103,14 @@ def stage(pages: DataFrame, materialize_to_work_dir: bool = True) -> DataFrame:
     return staged
 
 
+def first_rows(staged: DataFrame) -> DataFrame:
+    """The first staged row of each landed page, which is all that the stop rule needs of it."""
+    return staged.where(F.col("position").isNull() | (F.col("position") == 0))
+
+
 def staged_outline(staged: DataFrame) -> DataFrame:
     """One row per landed page, from the staging table."""
-    first = F.col("position").isNull() | (F.col("position") == 0)
-    return staged.where(first).select(*PAGE_COLUMNS)
+    return first_rows(staged).select(*PAGE_COLUMNS)
 
 
 def page_decisions(outline: DataFrame) -> DataFrame:

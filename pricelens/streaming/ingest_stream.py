@@ -3,12 +3,13 @@
 Pages arrive in any order and any batch split. The stop rule needs every page
 of a (snapshot, keyword) up to its stop point, so each micro-batch parses its
 pages once into the staging layout of ``pricelens.operators.ingest``, lands
-them in a page store, and then decides the groups it touched anew. A group
-whose stop point is known (a failed, empty or short page, or page 199, with all
-pages before it present) is emitted whole. If a later landing touches it again,
-it is emitted again, and its newest emission replaces the earlier ones. Groups
-that end at a missing page can only be decided once the input is exhausted;
-``finish`` emits them.
+them in a page store with a small outline of each page beside it, and then
+decides the groups it touched anew. Only outlines are read for that; the items
+of a group are read when it is emitted. A group whose stop point is known (a
+failed, empty or short page, or page 199, with all pages before it present) is
+emitted whole. If a later landing touches it again, it is emitted again, and its
+newest emission replaces the earlier ones. Groups that end at a missing page can
+only be decided once the input is exhausted; ``finish`` emits them.
 
 Emissions are folders named by batch, listed in ``decided`` once complete. A
 complete emission is never rewritten, so jobs may read the folders as a stream.
@@ -26,6 +27,7 @@ from pricelens.operators import ingest
 from pricelens.session import path_exists
 
 LANDED = T.StructType(ingest.STAGED.fields + [T.StructField("batch", T.StringType())])
+OUTLINE = T.StructType([f for f in LANDED.fields if f.name in (*ingest.PAGE_COLUMNS, "position", "batch")])
 
 
 def landed_pages(spark: SparkSession, state: str) -> DataFrame | None:
@@ -39,6 +41,18 @@ def landed_pages(spark: SparkSession, state: str) -> DataFrame | None:
     return spark.read.schema(LANDED).option("basePath", f"{state}/landed").parquet(f"{state}/landed")
 
 
+def _outlines(spark: SparkSession, state: str) -> DataFrame:
+    """The first staged row of every page landed so far, without its item."""
+    return spark.read.schema(OUTLINE).parquet(f"{state}/outlines")
+
+
+def _add_missing_outlines(spark: SparkSession, state: str) -> None:
+    """Outline the pages of a stream that began before outlines were kept."""
+    landed = landed_pages(spark, state)
+    if landed is not None and not path_exists(spark, f"{state}/outlines/batch=*"):
+        ingest.first_rows(landed).select(*OUTLINE.fieldNames()).write.mode("overwrite").partitionBy("batch").parquet(f"{state}/outlines")
+
+
 def newest_emissions(spark: SparkSession, out: str) -> DataFrame:
     """Which emission counts for each group emitted so far: ``snapshot``, ``keyword``, ``emit``."""
     if not path_exists(spark, f"{out}/_decided"):
@@ -64,14 +78,13 @@ def _emit(spark: SparkSession, state: str, out: str, tag: str, groups: DataFrame
     """Emit those of ``groups`` that can be decided; with ``missing`` also those that end at a missing page."""
     if path_exists(spark, f"{out}/_decided/{tag}/_SUCCESS"):
         return
-    staged = landed_pages(spark, state).join(groups, list(ingest.GROUP), "left_semi")
-    decisions = ingest.decisions_of(staged)
+    decisions = ingest.decisions_of(_outlines(spark, state).join(groups, list(ingest.GROUP), "left_semi"))
     decided = ingest.stop_table(decisions)
     if not missing:
         decided = decided.where(F.col("stop") != "missing")
     decided = decided.select(*ingest.GROUP)
     if not path_exists(spark, f"{out}/emit={tag}/_SUCCESS"):
-        rows = ingest.ingested_rows(staged.join(decided, list(ingest.GROUP), "left_semi"), decisions)
+        rows = ingest.ingested_rows(landed_pages(spark, state).join(decided, list(ingest.GROUP), "left_semi"), decisions)
         (
             rows.write.mode("overwrite")
             .partitionBy("snapshot")
@@ -90,13 +103,16 @@ def start(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     pages = reader.parquet(source)
+    _add_missing_outlines(spark, state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id:08d}"
+        tag, session = f"b{batch_id:08d}", batch.sparkSession
         staged = ingest.stage(batch, materialize_to_work_dir=False)
         staged.write.mode("overwrite").partitionBy("snapshot", "keyword").parquet(f"{state}/landed/batch={tag}")
-        touched = landed_pages(batch.sparkSession, state).where(F.col("batch") == tag).select(*ingest.GROUP).distinct()
-        _emit(batch.sparkSession, state, out, tag, touched, missing=False)
+        outline = ingest.first_rows(landed_pages(session, state).where(F.col("batch") == tag))
+        outline.select(*OUTLINE.fieldNames()).drop("batch").write.mode("overwrite").parquet(f"{state}/outlines/batch={tag}")
+        touched = _outlines(session, state).where(F.col("batch") == tag).select(*ingest.GROUP).distinct()
+        _emit(session, state, out, tag, touched, missing=False)
 
     return (
         pages.writeStream.foreachBatch(process)
@@ -112,10 +128,10 @@ def finish(spark: SparkSession, state: str, out: str) -> None:
     Those are the groups that have had pages since they were last emitted, if
     ever. Finishing again without new pages does nothing.
     """
-    landed = landed_pages(spark, state)
-    if landed is None:
+    if landed_pages(spark, state) is None:
         return
-    last = landed.groupBy(*ingest.GROUP).agg(F.max("batch").alias("batch"))
+    _add_missing_outlines(spark, state)
+    last = _outlines(spark, state).groupBy(*ingest.GROUP).agg(F.max("batch").alias("batch"))
     emitted = newest_emissions(spark, out)
     waiting = last.join(emitted, list(ingest.GROUP), "left").where(F.col("emit").isNull() | (F.col("emit") < F.col("batch")))
     if waiting.isEmpty():

@@ -106,3 +106,54 @@ def test_a_later_landing_corrects_its_group(spark):
         assert rows_of(rows, ["page_id", "item_id"]) == rows_of(batch, ["page_id", "item_id"]) == [(landings[at][0], "v1|1|0")]
         counts = hourly_counts.run_to_end(spark, out, f"{work}/counts")
         assert rows_of(counts, ["items", "pages"]) == [(1, 1)]
+
+
+def _page(page_id, keyword, page, body_items, limit=2):
+    import json
+    from datetime import datetime
+
+    # Made-up search results.
+    items = [{"itemId": f"v1|{i}|0", "title": "iPhone", "price": {"value": "10.00"}} for i in body_items or []]
+    body = None if body_items is None else json.dumps({"limit": limit, "itemSummaries": items})
+    return page_id, "s1", keyword, page, datetime(2026, 3, 1, 10, 5), body
+
+
+def _land(spark, work, pages):
+    spark.createDataFrame(pages, schemas.SEARCH_PAGE).coalesce(1).write.mode("append").parquet(f"{work}/src")
+
+
+def test_groups_are_decided_without_reading_their_items(spark, monkeypatch):
+    work, decisions_of, read = run_dir(spark, "test-outlines"), ingest.decisions_of, []
+
+    def recorded(staged, *more):
+        read.append(staged.inputFiles())
+        return decisions_of(staged, *more)
+
+    monkeypatch.setattr(ingest, "decisions_of", recorded)
+    _land(spark, work, [_page(1, "k", 0, [1, 2]), _page(2, "k", 1, [3]), _page(3, "waiting", 0, [4, 5])])
+    rows = ingest_stream.run_to_end(spark, f"{work}/src", f"{work}/state", f"{work}/out")
+    assert rows_of(rows, ["page_id", "item_id"]) == [(1, "v1|1|0"), (1, "v1|2|0"), (2, "v1|3|0"), (3, "v1|4|0"), (3, "v1|5|0")]
+    assert len(read) == 2
+    assert not [file for files in read for file in files if "/landed/" in file]
+
+
+def test_a_stream_that_began_without_outlines_goes_on(spark):
+    import shutil
+
+    work = run_dir(spark, "test-older-state")
+    _land(spark, work, [_page(1, "k", 0, [1, 2])])
+    ingest_stream.start(spark, f"{work}/src", f"{work}/new", f"{work}/out").awaitTermination()
+    for part in ("landed", "checkpoint"):
+        shutil.copytree(f"{work}/new/{part}".removeprefix("file:"), f"{work}/old/{part}".removeprefix("file:"))
+    _land(spark, work, [_page(2, "k", 1, [3])])
+    rows = ingest_stream.run_to_end(spark, f"{work}/src", f"{work}/old", f"{work}/out")
+    assert rows_of(rows, ["page_id", "item_id"]) == [(1, "v1|1|0"), (1, "v1|2|0"), (2, "v1|3|0")]
+
+
+def test_odd_pages_give_the_same_rows_streamed_as_in_one_go(spark):
+    work, repeated = run_dir(spark, "test-odd-pages"), _page(6, "repeated", 0, [8])
+    _land(spark, work, [_page(1, "k", 0, [1, 1]), _page(5, "k", 0, [9]), _page(2, "k", 1, None), _page(3, None, 0, [7]), _page(4, "none", 0, []), repeated, repeated])
+    rows = ingest_stream.run_to_end(spark, f"{work}/src", f"{work}/state", f"{work}/out")
+    batch = ingest.ingested_rows(ingest.stage(spark.read.parquet(f"{work}/src")))
+    columns = ["page_id", "position", "item_id"]
+    assert rows_of(rows, columns) == rows_of(batch, columns) == [(1, 0, "v1|1|0"), (1, 1, "v1|1|0")]
