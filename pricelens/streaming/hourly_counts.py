@@ -15,24 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelens import schemas
 from pricelens.session import path_exists
 from pricelens.streaming import ingest_stream
 
 
+#: What is counted of the emitted listings; snapshot and emission are the names of their folders.
+COUNTED = "keyword string, fetched_at timestamp, page_id bigint, snapshot string, emit string"
 PARTIAL = "snapshot string, keyword string, emit string, window_start timestamp, page_id bigint, items bigint"
 
 
 def hourly(rows: DataFrame) -> DataFrame:
-    """Partial counts per emission, window and page; emission and snapshot are in the files' paths."""
-    path = F.url_decode(F.col("_metadata.file_path"))
-    return rows.groupBy(
-        F.regexp_extract(path, "/snapshot=([^/]*)/", 1).alias("snapshot"),
-        "keyword",
-        F.regexp_extract(path, "/emit=([^/]*)/", 1).alias("emit"),
-        F.window("fetched_at", "1 hour").start.alias("window_start"),
-        "page_id",
-    ).agg(F.count(F.lit(1)).alias("items"))
+    """Partial counts per emission, window and page."""
+    window = F.window("fetched_at", "1 hour").start.alias("window_start")
+    return rows.groupBy("snapshot", "keyword", "emit", window, "page_id").agg(F.count(F.lit(1)).alias("items"))
 
 
 def roll_up(partials: DataFrame) -> DataFrame:
@@ -45,10 +40,10 @@ def roll_up(partials: DataFrame) -> DataFrame:
 def start(spark: SparkSession, emitted: str, state: str) -> StreamingQuery:
     """Count the rows that the ingestion stream emits to the folder ``emitted``."""
     rows = (
-        spark.readStream.schema(schemas.INGESTED_LISTING)
+        spark.readStream.schema(COUNTED)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
+        .option("basePath", emitted)
         .json(f"{emitted}/emit=*/snapshot=*")
-        .select("*", "_metadata")
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -157,3 +157,22 @@ def test_odd_pages_give_the_same_rows_streamed_as_in_one_go(spark):
     batch = ingest.ingested_rows(ingest.stage(spark.read.parquet(f"{work}/src")))
     columns = ["page_id", "position", "item_id"]
     assert rows_of(rows, columns) == rows_of(batch, columns) == [(1, 0, "v1|1|0"), (1, 1, "v1|1|0")]
+
+
+def test_hourly_counts_take_snapshots_of_any_name(spark):
+    work = run_dir(spark, "test-snapshot-names")
+    names = ["2026-03-01T10:05", "a+b", "50%", "a b", "é"]
+    _land(spark, work, [(page_id, name, *_page(page_id, "k", 0, [page_id])[2:]) for page_id, name in enumerate(names)])
+    ingest_stream.run_to_end(spark, f"{work}/src", f"{work}/state", f"{work}/out")
+    counts = hourly_counts.run_to_end(spark, f"{work}/out", f"{work}/counts")
+    assert rows_of(counts, ["keyword", "items", "pages"]) == [("k", len(names), len(names))]
+
+
+def test_hourly_counts_may_begin_before_the_first_emission(spark):
+    work = run_dir(spark, "test-early-counts")
+    spark.createDataFrame([], schemas.SEARCH_PAGE).write.parquet(f"{work}/src")
+    for pages, want in (([_page(1, None, 0, [1])], []), ([_page(2, "k", 0, [2])], [("k", 1, 1)])):
+        _land(spark, work, pages)
+        ingest_stream.run_to_end(spark, f"{work}/src", f"{work}/state", f"{work}/out")
+        counts = hourly_counts.run_to_end(spark, f"{work}/out", f"{work}/counts")
+        assert rows_of(counts, ["keyword", "items", "pages"]) == want
